@@ -17,13 +17,16 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Keep microseconds; zoned and zone-less timestamps are written alike.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write rows as headed CSV part files; fails if ``path`` exists unless
     ``mode`` is overwrite (or append)."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -35,7 +38,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .schema(schema)
         .csv(path)
     )
