@@ -84,9 +84,16 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     one-row-per-file table; the optimizer broadcasts it when its measured size
     is small and shuffles otherwise.
     """
-    base = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
-    headers = base.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
-    body = base.filter(F.col("line_no") != 1).join(headers, "file_name", "left")
+    if "header" in lines.columns:
+        # The caller already knows each file's first line (whole-file reads).
+        body = lines.filter(F.col("line_no") != 1).select(
+            "file_name", "line_no", _strip_cr(F.col("line")).alias("text"),
+            _strip_cr(F.col("header")).alias("header"),
+        )
+    else:
+        base = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
+        headers = base.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
+        body = base.filter(F.col("line_no") != 1).join(headers, "file_name", "left")
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD_PATTERN), 1)
     quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
@@ -144,24 +151,36 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV export files into (file_name, line_no, line) rows.
+def file_lines(files: DataFrame) -> DataFrame:
+    """Explode whole-file rows (``file_name``, ``value``) into numbered lines.
 
-    Each file is read whole so that its lines keep their numbers; a file is one
-    task, which suits exports of bounded size. Lines split at ``\\n`` only, so a
-    carriage return stays part of its line.
+    Each line also carries its file's first line as ``header``, so parsing
+    needs no join. Lines split at ``\\n`` only, so a carriage return stays part
+    of its line; the empty piece after a final newline is not a line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+    pieces = files.select(
+        "file_name",
         F.split(F.col("value"), "\n", -1).alias("pieces"),
         F.col("value").endswith("\n").alias("ends_in_newline"),
     )
-    exploded = files.select(
+    exploded = pieces.select(
         "file_name", "ends_in_newline", F.size("pieces").alias("n"),
+        F.col("pieces")[0].alias("header"),
         F.posexplode("pieces").alias("pos", "line"),
     )
-    # A file that ends in a newline leaves one empty piece after it; that is not a line.
     last_piece = F.col("ends_in_newline") & (F.col("pos") == F.col("n") - 1)
     return exploded.filter(~last_piece).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"
+    )
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw CSV export files into (file_name, line_no, line, header) rows.
+
+    Each file is read whole so that its lines keep their numbers; a file is one
+    task, which suits exports of bounded size.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
     )
+    return file_lines(files)
