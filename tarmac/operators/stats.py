@@ -13,10 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.columns import CHI_SQUARE_COLUMNS, CHI_SQUARE_TARGET, TAU_COLUMNS
 
 GRID_POINTS = 512
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _stack(df: DataFrame, cols: Sequence[str], value: str = "v", extra: Sequence[Column] = ()) -> DataFrame:
@@ -291,16 +293,19 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
     once and serves both directions; the diagonal uses the value counts.
     """
     cols = list(cols)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # Levels are compared as integers when every column is integral, else as text.
+    level = "long" if all(isinstance(types[c], _INTEGRAL) for c in cols) else "string"
+    df = df.select(*[F.col(c).cast(level).alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     items = F.array(*[
-        F.struct(F.lit(a).alias("u"), F.lit(b).alias("w"),
-                 F.col(a).cast("long").alias("uv"), F.col(b).cast("long").alias("wv"))
+        F.struct(F.lit(a).alias("u"), F.lit(b).alias("w"), F.col(a).alias("uv"), F.col(b).alias("wv"))
         for a, b in pairs
     ])
     cells = df.select(F.inline(items)).groupBy("u", "w", "uv", "wv").agg(
         F.count(F.lit(1)).cast("double").alias("o")
     )
-    margins = _stack(df, cols, "v").select("col_name", F.col("v").cast("long").alias("v")).groupBy(
+    margins = _stack(df, cols, "v").groupBy(
         "col_name", "v"
     ).agg(F.count(F.lit(1)).cast("double").alias("m"))
     total = margins.groupBy("col_name").agg(
