@@ -19,6 +19,7 @@ from tarmac.operators import cleaning
 from tarmac.sources.csv_files import read_csv, write_csv
 from tarmac.sources.export_lines import (
     TYPED_SCHEMA,
+    file_lines,
     is_plain_file,
     is_spreadsheet_file,
     parse_export_lines,
@@ -218,16 +219,12 @@ def replace_in_files(lines: DataFrame, rules: DataFrame, out_dir: str) -> Replac
 
 def read_replaced_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read the written rule outputs back as (rule_id, file_name, line_no, line)."""
-    files = spark.read.text(out_dir, wholetext=True)
-    pieces = files.select(
-        F.col("rule_id").cast("int").alias("rule_id"), F.col("file_name").cast("string").alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
-    )
-    # Every written line ends in a newline, which leaves one empty piece at the end.
-    return pieces.filter(F.col("pos") < F.col("n") - 1).select(
-        "rule_id", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    files = spark.read.text(out_dir, wholetext=True).select(
+        F.col("rule_id").cast("int").alias("rule_id"),
+        F.col("file_name").cast("string").alias("file_name"),
+        "value",
     )
+    return file_lines(files, keep=("rule_id",)).select("rule_id", "file_name", "line_no", "line")
 
 
 def run_text_replace_files(spark: SparkSession, folder: str) -> DataFrame:

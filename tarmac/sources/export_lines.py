@@ -30,9 +30,11 @@ from pyspark.sql import types as T
 from tarmac.columns import EXPORT_FIELDS, EXPORT_TEXT_FIELDS
 
 # One field after its leading comma: quoted segments or characters other than comma and quote.
-FIELD_PATTERN = r',((?:"[^"]*"|[^,"])*)'
-# A whole integer field; group 1 is the signed digits.
-INT_FIELD_PATTERN = r"^[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*$"
+FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+)'
+# A whole integer field: blanks, optional sign, digits, optional point and
+# zeros, blanks. Group 1 is the sign and group 2 the digits without leading
+# zeros; more than ten such digits can never fit an INT.
+INT_FIELD_PATTERN = r"^[ \t]*([+-]?)0*([0-9]{1,10})(?:\.0*)?[ \t]*$"
 MISSING_MARKERS = ("NA", "")
 SPREADSHEET_PREFIX = "cleanFlights"
 PLAIN_PREFIX = "flights_"
@@ -59,7 +61,16 @@ def _unquote(f: Column) -> Column:
 
 
 def _int_value(f: Column) -> Column:
-    return F.regexp_extract(f, INT_FIELD_PATTERN, 1).try_cast("int")
+    """The INT value of an integer field, or NULL when it is not one.
+
+    The pattern match bounds the significant digits, so casting the trimmed
+    text before its decimal point to BIGINT cannot fail or overflow; only the
+    INT range is left to check. (A failing cast inside ``try_cast`` costs far
+    more than this check up front.)
+    """
+    signed_digits = F.substring_index(F.trim(f, F.lit(" \t")), ".", 1)
+    as_long = F.when(f.rlike(INT_FIELD_PATTERN), signed_digits.cast("long"))
+    return F.when(as_long.between(-2147483648, 2147483647), as_long.cast("int"))
 
 
 def is_spreadsheet_file(file_name: Column | str = "file_name") -> Column:
@@ -98,27 +109,32 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD_PATTERN), 1)
     quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
     expected = F.when(is_spreadsheet_file(), F.lit(15)).otherwise(F.lit(14))
-    parsed = body.select(
-        "file_name", "line_no", "text", "header",
+    # The split is produced by a one-row generator: later filters on the
+    # outcome cannot be pushed below a generator, so each line is split once
+    # instead of once per reference to its fields.
+    split = F.inline(F.array(F.struct(
         (quotes % 2 == 1).alias("_open_quote"),
         F.transform(raw, _unquote).alias("_all"),
         expected.alias("_expected"),
-    ).withColumn(
+    )))
+    parsed = body.select("file_name", "line_no", "text", "header", split).withColumn(
         "fields",
         F.when(F.col("_expected") == 15, F.slice("_all", 2, 14)).otherwise(F.col("_all")),
     )
 
+    # Conversions sit outside conditional branches so that Spark evaluates
+    # each once and shares it between the value and the bad-number test.
     typed: list[Column] = []
     bad: list[Column] = []
     for i, name in enumerate(EXPORT_FIELDS):
         f = F.try_element_at(F.col("fields"), F.lit(i + 1))
-        missing = f.isNull() | f.isin(*MISSING_MARKERS)
+        present = f.isNotNull() & ~f.isin(*MISSING_MARKERS)
         if name in EXPORT_TEXT_FIELDS:
-            typed.append(F.when(~missing, f).alias(name))
+            typed.append(F.when(present, f).alias(name))
         else:
-            value = _int_value(f)
-            typed.append(F.when(~missing, value).alias(name))
-            bad.append(~missing & value.isNull())
+            value = _int_value(f)  # NULL for NA and empty fields too
+            typed.append(value.alias(name))
+            bad.append(value.isNull() & present)
 
     any_bad = bad[0]
     for b in bad[1:]:
@@ -132,45 +148,60 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", "text", reason.alias("reason"), "fields", *typed)
 
 
+def _where(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep rows where ``cond`` holds, without a filter the optimizer could
+    push below the parse.
+
+    A pushed-down filter would repeat every field conversion inside its
+    condition; exploding a zero- or one-element array keeps the parse in one
+    projection, evaluated once per line.
+    """
+    keep = F.when(cond, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
+
+
 def typed_rows(parsed: DataFrame) -> DataFrame:
     """Accepted lines as typed rows: file_name, line_no and the 14 columns."""
-    return parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *EXPORT_FIELDS)
+    return _where(parsed, F.col("reason").isNull()).select("file_name", "line_no", *EXPORT_FIELDS)
 
 
 def text_rows(parsed: DataFrame) -> DataFrame:
     """Accepted lines with every field kept as text: quotes removed, NA and
     empty fields left as they are, numbers not parsed."""
     cols = [F.try_element_at(F.col("fields"), F.lit(i + 1)).alias(name) for i, name in enumerate(EXPORT_FIELDS)]
-    return parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *cols)
+    return _where(parsed, F.col("reason").isNull()).select("file_name", "line_no", *cols)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Quarantined lines: file_name, line_no, the line text and why it failed."""
-    return parsed.filter(F.col("reason").isNotNull()).select(
+    return _where(parsed, F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.col("text").alias("line"), "reason"
     )
 
 
-def file_lines(files: DataFrame) -> DataFrame:
+def file_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Explode whole-file rows (``file_name``, ``value``) into numbered lines.
 
     Each line also carries its file's first line as ``header``, so parsing
     needs no join. Lines split at ``\\n`` only, so a carriage return stays part
-    of its line; the empty piece after a final newline is not a line.
+    of its line; the empty piece after a final newline is not a line. The
+    file is split once, before the explode, so the work stays linear in its size.
     """
     pieces = files.select(
-        "file_name",
+        *keep, "file_name",
         F.split(F.col("value"), "\n", -1).alias("pieces"),
         F.col("value").endswith("\n").alias("ends_in_newline"),
+    ).select(
+        *keep, "file_name", "pieces", "ends_in_newline",
+        F.size("pieces").alias("n"), F.col("pieces")[0].alias("header"),
     )
     exploded = pieces.select(
-        "file_name", "ends_in_newline", F.size("pieces").alias("n"),
-        F.col("pieces")[0].alias("header"),
+        *keep, "file_name", "ends_in_newline", "n", "header",
         F.posexplode("pieces").alias("pos", "line"),
     )
     last_piece = F.col("ends_in_newline") & (F.col("pos") == F.col("n") - 1)
     return exploded.filter(~last_piece).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"
+        *keep, "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"
     )
 
 
