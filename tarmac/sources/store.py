@@ -48,18 +48,30 @@ def upsert_by_key(
     existing = read_store(spark, path, schema)
     if existing is None:
         merged = batch if resolve is None else resolve(batch)
+        _write_partitions(merged, path, partition_by)
+        return
+    touched = batch.select(partition_by).distinct()
+    current = existing.select(*batch.columns).join(touched, partition_by, "left_semi")
+    if resolve is None:
+        kept = current.join(batch.select(*key).distinct(), list(key), "left_anti")
+        merged = kept.unionByName(batch)
     else:
-        touched = batch.select(partition_by).distinct()
-        current = existing.select(*batch.columns).join(touched, partition_by, "left_semi")
-        if resolve is None:
-            kept = current.join(batch.select(*key).distinct(), list(key), "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = resolve(current.unionByName(batch))
+        merged = resolve(current.unionByName(batch))
+    # The merge reads the partitions it replaces, so it is staged first.
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(staging)
+    _write_partitions(spark.read.parquet(staging), path, partition_by)
+
+
+def _write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions present in ``df``, leaving the others alone.
+
+    Rows are rebalanced by the partition column first, so each partition is
+    written by few tasks (adaptive execution splits an oversized one) rather
+    than every task writing a small file into every partition.
+    """
     (
-        spark.read.parquet(staging)
+        df.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
