@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import PROFILE_COLUMNS
 from tarmac.functions.scalar import delayed
+from tarmac.operators.ordering import order_small
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -54,21 +55,19 @@ def describe_columns(df: DataFrame, cols: Sequence[str] = PROFILE_COLUMNS) -> Da
 
 def avg_delay_by_carrier(df: DataFrame) -> DataFrame:
     """Mean departure and arrival delay per carrier, highest departure delay first."""
-    return (
-        df.groupBy("UniqueCarrier")
-        .agg(F.avg("DepDelay").alias("avg_dep_delay"), F.avg("ArrDelay").alias("avg_arr_delay"))
-        .orderBy(F.desc_nulls_last("avg_dep_delay"), F.asc("UniqueCarrier"))
+    means = df.groupBy("UniqueCarrier").agg(
+        F.avg("DepDelay").alias("avg_dep_delay"), F.avg("ArrDelay").alias("avg_arr_delay")
     )
+    return order_small(means, F.desc_nulls_last("avg_dep_delay"), F.asc("UniqueCarrier"))
 
 
 def severe_by_carrier(df: DataFrame, minutes: int = 60) -> DataFrame:
     """Per carrier, flights at least ``minutes`` late at both departure and arrival."""
     severe = df.filter((F.col("DepDelay") >= minutes) & (F.col("ArrDelay") >= minutes))
-    return (
-        severe.groupBy("UniqueCarrier")
-        .agg(F.count("DepDelay").alias("n_dep"), F.count("ArrDelay").alias("n_arr"))
-        .orderBy(F.desc("n_dep"), F.asc("UniqueCarrier"))
+    counts = severe.groupBy("UniqueCarrier").agg(
+        F.count("DepDelay").alias("n_dep"), F.count("ArrDelay").alias("n_arr")
     )
+    return order_small(counts, F.desc("n_dep"), F.asc("UniqueCarrier"))
 
 
 def delayed_counts(df: DataFrame, keys: Sequence[str], by_key: bool = False) -> DataFrame:
@@ -83,18 +82,17 @@ def delayed_counts(df: DataFrame, keys: Sequence[str], by_key: bool = False) ->
         .agg(F.count("DepDelay").alias("n_delayed"))
     )
     if by_key:
-        return counts.orderBy(*[F.asc(k) for k in keys])
-    return counts.orderBy(F.desc("n_delayed"), *[F.asc(k) for k in keys])
+        return order_small(counts, *[F.asc(k) for k in keys])
+    return order_small(counts, F.desc("n_delayed"), *[F.asc(k) for k in keys])
 
 
 def delayed_share(df: DataFrame, keys: Sequence[str] = ("Origin",)) -> DataFrame:
     """Fraction of each group's rows that arrived late; rows without ArrDelay
     count in the denominator only."""
-    return (
-        df.groupBy(*keys)
-        .agg((F.count_if(delayed("ArrDelay")) / F.count(F.lit(1))).alias("pct_delayed"))
-        .orderBy(F.desc("pct_delayed"), *[F.asc(k) for k in keys])
+    shares = df.groupBy(*keys).agg(
+        (F.count_if(delayed("ArrDelay")) / F.count(F.lit(1))).alias("pct_delayed")
     )
+    return order_small(shares, F.desc("pct_delayed"), *[F.asc(k) for k in keys])
 
 
 def top_departure_delays(df: DataFrame, k: int = 10) -> DataFrame:
@@ -120,7 +118,9 @@ def with_positions(report: DataFrame, order: Iterable[Column], name: str = "pos"
     """
     order = list(order)
     w = Window.orderBy(*order)
-    return report.select(F.row_number().over(w).cast("int").alias(name), *report.columns).orderBy(name)
+    # The window already gathers the rows into one partition in this order.
+    numbered = report.select(F.row_number().over(w).cast("int").alias(name), *report.columns)
+    return numbered.sortWithinPartitions(name)
 
 
 def sort_report(df: DataFrame) -> DataFrame:

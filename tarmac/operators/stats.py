@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.columns import CHI_SQUARE_COLUMNS, CHI_SQUARE_TARGET, TAU_COLUMNS
+from tarmac.operators.ordering import order_small
 
 GRID_POINTS = 512
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -80,12 +81,12 @@ def histogram(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), bin
     )
     full = scaffold.join(counts, ["col_name", "bin"], "left")
     lo_expr = F.when(w_col == 0, o_col).otherwise(o_col + F.col("bin") * w_col)
-    return full.select(
+    return order_small(full.select(
         "col_name", "bin",
         lo_expr.alias("lo"),
         (lo_expr + w_col).alias("hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n"),
-    ).orderBy("col_name", "bin")
+    ), "col_name", "bin")
 
 
 # ------------------------------------------------------------ kernel density
@@ -149,14 +150,11 @@ def _density_on_grid(points: DataFrame, params: dict[str, dict[str, float]], gri
         .select("col_name", "x", "cnt", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("i"))
         .select("col_name", "i", (F.col("cnt") * phi).alias("k"))
     )
-    return (
-        contrib.groupBy("col_name", "i").agg(F.sum("k").alias("k"))
-        .select(
-            "col_name", F.col("i").cast("int").alias("i"), g.alias("x"),
-            (F.col("k") / (n * h)).alias("density"),
-        )
-        .orderBy("col_name", "i")
+    density = contrib.groupBy("col_name", "i").agg(F.sum("k").alias("k")).select(
+        "col_name", F.col("i").cast("int").alias("i"), g.alias("x"),
+        (F.col("k") / (n * h)).alias("density"),
     )
+    return order_small(density, "col_name", "i")
 
 
 def kernel_density(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), grid: int = GRID_POINTS) -> DataFrame:
@@ -279,7 +277,7 @@ def chi_square(
         F.when(F.col("dof").isNotNull(), upper_gamma_q(F.col("dof") / 2, F.greatest(F.col("statistic"), F.lit(0.0)) / 2)),
     )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "col_name string, _pos int")
-    return names.join(result, "col_name", "left").orderBy("_pos").drop("_pos")
+    return order_small(names.join(result, "col_name", "left"), "_pos").drop("_pos")
 
 
 # ------------------------------------------------------ Goodman-Kruskal tau
@@ -289,34 +287,51 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
 
     With cells O of the (x, y) table, x totals R, y totals C and total N:
     A = sum O^2/(N*R), B = sum (C/N)^2 and tau = (A - B)/(1 - B); NULL when y
-    has one level. NULL is a level of its own. Each unordered pair is counted
-    once and serves both directions; the diagonal uses the value counts.
+    has one level. NULL is a level of its own.
+
+    One scan emits each row once per unordered pair (tagged by a small integer
+    id) and once per column for the diagonal; partial aggregation collapses
+    these to cells before the shuffle. Margins and totals come from the cells,
+    and each unordered pair serves both directions.
     """
     cols = list(cols)
+    k = len(cols)
     types = {f.name: f.dataType for f in df.schema.fields}
     # Levels are compared as integers when every column is integral, else as text.
     level = "long" if all(isinstance(types[c], _INTEGRAL) for c in cols) else "string"
-    df = df.select(*[F.col(c).cast(level).alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    items = F.array(*[
-        F.struct(F.lit(a).alias("u"), F.lit(b).alias("w"), F.col(a).alias("uv"), F.col(b).alias("wv"))
-        for a, b in pairs
-    ])
-    cells = df.select(F.inline(items)).groupBy("u", "w", "uv", "wv").agg(
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    items = F.array(
+        *[F.struct(F.lit(n).alias("p"), F.col(cols[i]).cast(level).alias("uv"),
+                   F.col(cols[j]).cast(level).alias("wv"))
+          for n, (i, j) in enumerate(pairs)],
+        # Diagonal entries (x, x) carry the value counts of each column.
+        *[F.struct(F.lit(len(pairs) + i).alias("p"), F.col(c).cast(level).alias("uv"),
+                   F.lit(None).cast(level).alias("wv"))
+          for i, c in enumerate(cols)],
+    )
+    cells = df.select(F.inline(items)).groupBy("p", "uv", "wv").agg(
         F.count(F.lit(1)).cast("double").alias("o")
     )
-    margins = _stack(df, cols, "v").groupBy(
-        "col_name", "v"
-    ).agg(F.count(F.lit(1)).cast("double").alias("m"))
+    spark = df.sparkSession
+    pair_names = spark.createDataFrame(
+        [(n, cols[i], cols[j]) for n, (i, j) in enumerate(pairs)], "p int, u string, w string"
+    )
+    diag_names = spark.createDataFrame(
+        [(len(pairs) + i, c) for i, c in enumerate(cols)], "p int, col_name string"
+    )
+    margins = cells.join(F.broadcast(diag_names), "p").select(
+        "col_name", F.col("uv").alias("v"), F.col("o").alias("m")
+    )
     total = margins.groupBy("col_name").agg(
         F.sum("m").alias("n"), F.count(F.lit(1)).alias("levels"),
         F.sum(F.col("m") * F.col("m")).alias("m2"),
     )
     mu = margins.select(F.col("col_name").alias("mu_col"), F.col("v").alias("mu_v"), F.col("m").alias("ru"))
     mw = margins.select(F.col("col_name").alias("mw_col"), F.col("v").alias("mw_v"), F.col("m").alias("rw"))
+    named = cells.join(F.broadcast(pair_names), "p")
     # Null-safe joins: NULL is a level.
     j = (
-        cells.join(mu, (F.col("u") == F.col("mu_col")) & F.col("uv").eqNullSafe(F.col("mu_v")))
+        named.join(mu, (F.col("u") == F.col("mu_col")) & F.col("uv").eqNullSafe(F.col("mu_v")))
         .join(mw, (F.col("w") == F.col("mw_col")) & F.col("wv").eqNullSafe(F.col("mw_v")))
     )
     a_sums = j.groupBy("u", "w").agg(
@@ -335,10 +350,10 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
     a = F.col("a") / F.col("n")
     tau = F.when(F.col("y_levels") > 1, (a - F.col("b")) / (1 - F.col("b")))
     order = {c: i for i, c in enumerate(cols)}
-    return joined.select(
+    return order_small(joined.select(
         "x", "y", tau.alias("tau"), F.col("x_levels").cast("long").alias("x_levels"),
         _pos(order, "x").alias("_px"), _pos(order, "y").alias("_py"),
-    ).orderBy("_px", "_py").drop("_px", "_py")
+    ), "_px", "_py").drop("_px", "_py")
 
 
 def _pos(order: dict[str, int], name: str) -> Column:
@@ -369,8 +384,7 @@ def approx_quantiles(
         [(c, i, float(p), k) for i, c in enumerate(cols) for k, p in enumerate(probs)],
         "col_name string, _c int, p double, _k int",
     )
-    return (
-        names.join(sketch, "col_name", "left")
-        .select("col_name", "p", F.col("qs")[F.col("_k")].cast("int").alias("q"), "_c", "_k")
-        .orderBy("_c", "_k").drop("_c", "_k")
+    quantiles = names.join(sketch, "col_name", "left").select(
+        "col_name", "p", F.col("qs")[F.col("_k")].cast("int").alias("q"), "_c", "_k"
     )
+    return order_small(quantiles, "_c", "_k").drop("_c", "_k")

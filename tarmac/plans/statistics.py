@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import CHI_SQUARE_COLUMNS, TAU_COLUMNS
 from tarmac.operators import cleaning, stats
+from tarmac.operators.ordering import order_small
 from tarmac.plans.records import CLEANED_FLIGHTS_SQL
 from tarmac.sources.tables import read_flights
 
@@ -127,12 +128,12 @@ def run_association_report(spark: SparkSession, folder: str) -> DataFrame:
     back = tau.filter(F.col("x") == "ArrDelay").select(
         F.col("y").alias("col_name"), F.col("tau").alias("tau_from_arr_delay")
     )
-    return (
+    report = (
         chi.join(towards, "col_name", "full").join(back, "col_name", "full")
         .filter(F.col("col_name") != "ArrDelay")
         .select("col_name", "statistic", "dof", "p_value", "tau_to_arr_delay", "tau_from_arr_delay")
-        .orderBy("col_name")
     )
+    return order_small(report, "col_name")
 
 
 def run_delay_distributions(spark: SparkSession, folder: str) -> DataFrame:
