@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.workspace import remove_own_folder
+
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The store's rows, or None when nothing has been written yet."""
@@ -61,6 +63,7 @@ def upsert_by_key(
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(staging)
     _write_partitions(spark.read.parquet(staging), path, partition_by)
+    remove_own_folder(spark, staging)
 
 
 def _write_partitions(df: DataFrame, path: str, partition_by: str) -> None:

@@ -44,3 +44,12 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     location = fresh_dir(spark, f"db-{label}")
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run
+    (such as a staging copy), through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
