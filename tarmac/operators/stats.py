@@ -240,11 +240,11 @@ def chi_square(
     cols_tot = cells.groupBy("col_name", "y").agg(F.sum("o").alias("c"))
     x_side = rows_tot.groupBy("col_name").agg(
         F.count(F.lit(1)).alias("kx"), F.sum("r").alias("n"), F.min("x").alias("x1"),
-        F.product("r").alias("r_prod"), F.min_by("r", "x").alias("r1"),
+        F.min_by("r", "x").alias("r1"),
     )
     y_side = cols_tot.groupBy("col_name").agg(
         F.count(F.lit(1)).alias("ky"), F.min("y").alias("y1"),
-        F.product("c").alias("c_prod"), F.min_by("c", "y").alias("c1"),
+        F.min_by("c", "y").alias("c1"),
     )
     joined = cells.join(rows_tot, ["col_name", "x"]).join(cols_tot, ["col_name", "y"])
     sums = joined.groupBy("col_name").agg(
@@ -263,7 +263,9 @@ def chi_square(
     plain = n * (F.col("s") - 1)
     e11 = F.col("r1") * F.col("c1") / n
     dev = F.greatest(F.abs(F.coalesce(F.col("o11"), F.lit(0.0)) - e11) - 0.5, F.lit(0.0))
-    yates = dev * dev * n * n * n / (F.col("r_prod") * F.col("c_prod"))
+    # In a 2x2 table every |O - E| is the same, and sum 1/E = N^3 / (R1 R2 C1 C2).
+    margins_product = F.col("r1") * (n - F.col("r1")) * F.col("c1") * (n - F.col("c1"))
+    yates = dev * dev * n * n * n / margins_product
     two_by_two = (F.col("kx") == 2) & (F.col("ky") == 2)
     statistic = F.when(two_by_two & F.lit(correct), yates).otherwise(plain)
     valid = (F.col("kx") >= 2) & (F.col("ky") >= 2)
