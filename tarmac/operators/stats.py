@@ -351,18 +351,16 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
     joined = directed.unionByName(diag).join(ty, "y").join(tx, "x")
     a = F.col("a") / F.col("n")
     tau = F.when(F.col("y_levels") > 1, (a - F.col("b")) / (1 - F.col("b")))
-    order = {c: i for i, c in enumerate(cols)}
-    return order_small(joined.select(
-        "x", "y", tau.alias("tau"), F.col("x_levels").cast("long").alias("x_levels"),
-        _pos(order, "x").alias("_px"), _pos(order, "y").alias("_py"),
-    ), "_px", "_py").drop("_px", "_py")
-
-
-def _pos(order: dict[str, int], name: str) -> Column:
-    expr = F.lit(None).cast("int")
-    for k, v in order.items():
-        expr = F.when(F.col(name) == k, F.lit(v)).otherwise(expr)
-    return expr
+    values = joined.select("x", "y", tau.alias("tau"), F.col("x_levels").cast("long").alias("x_levels"))
+    # Every ordered pair appears, also when the input has no rows.
+    grid = spark.createDataFrame(
+        [(a, b, i, j) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "x string, y string, _px int, _py int",
+    )
+    full = grid.join(values, ["x", "y"], "left").select(
+        "x", "y", "tau", F.coalesce(F.col("x_levels"), F.lit(0).cast("long")).alias("x_levels"), "_px", "_py"
+    )
+    return order_small(full, "_px", "_py").drop("_px", "_py")
 
 
 # ----------------------------------------------------------------- quantiles
