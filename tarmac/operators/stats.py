@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tarmac.columns import CHI_SQUARE_COLUMNS, CHI_SQUARE_TARGET, TAU_COLUMNS
 from tarmac.operators.ordering import order_small
+from tarmac.workspace import work_root
 
 GRID_POINTS = 512
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -36,6 +37,17 @@ def _case_by_column(values: dict[str, float | int], default=None) -> Column:
     return expr
 
 
+def _materialize(cells: DataFrame) -> DataFrame:
+    """Write a contingency table once to the shared checkpoint folder.
+
+    Margins, totals and joins all read the cells; materializing them means the
+    input is scanned and aggregated once, and the lineage ends there. Cells are
+    bounded by the product of the columns' distinct values, not by row count.
+    """
+    work_root(cells.sparkSession)
+    return cells.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- histogram
 
 def histogram(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), bins: int = 30) -> DataFrame:
@@ -235,7 +247,9 @@ def chi_square(
     stacked = _stack(df, cols, "x", extra=[F.col(target).alias("y")]).filter(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    cells = stacked.groupBy("col_name", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("o"))
+    cells = _materialize(
+        stacked.groupBy("col_name", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("o"))
+    )
     rows_tot = cells.groupBy("col_name", "x").agg(F.sum("o").alias("r"))
     cols_tot = cells.groupBy("col_name", "y").agg(F.sum("o").alias("c"))
     x_side = rows_tot.groupBy("col_name").agg(
@@ -311,9 +325,9 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
                    F.lit(None).cast(level).alias("wv"))
           for i, c in enumerate(cols)],
     )
-    cells = df.select(F.inline(items)).groupBy("p", "uv", "wv").agg(
+    cells = _materialize(df.select(F.inline(items)).groupBy("p", "uv", "wv").agg(
         F.count(F.lit(1)).cast("double").alias("o")
-    )
+    ))
     spark = df.sparkSession
     pair_names = spark.createDataFrame(
         [(n, cols[i], cols[j]) for n, (i, j) in enumerate(pairs)], "p int, u string, w string"
@@ -340,9 +354,11 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
         F.sum(F.col("o") * F.col("o") / F.col("ru")).alias("a_uw"),
         F.sum(F.col("o") * F.col("o") / F.col("rw")).alias("a_wu"),
     )
-    directed = a_sums.select(F.col("u").alias("x"), F.col("w").alias("y"), F.col("a_uw").alias("a")).unionByName(
-        a_sums.select(F.col("w").alias("x"), F.col("u").alias("y"), F.col("a_wu").alias("a"))
-    )
+    # Both directions of each pair come out of one pass over the sums.
+    directed = a_sums.select(F.inline(F.array(
+        F.struct(F.col("u").alias("x"), F.col("w").alias("y"), F.col("a_uw").alias("a")),
+        F.struct(F.col("w").alias("x"), F.col("u").alias("y"), F.col("a_wu").alias("a")),
+    )))
     # Diagonal: every cell of (x, x) lies on the diagonal, so sum O^2/R = N.
     diag = total.select(F.col("col_name").alias("x"), F.col("col_name").alias("y"), F.col("n").alias("a"))
     tx = total.select(F.col("col_name").alias("x"), F.col("levels").alias("x_levels"))
