@@ -111,7 +111,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     expected = F.when(is_spreadsheet_file(), F.lit(15)).otherwise(F.lit(14))
     # The split is produced by a one-row generator: later filters on the
     # outcome cannot be pushed below a generator, so each line is split once
-    # instead of once per reference to its fields.
+    # instead of once per use of its fields.
     split = F.inline(F.array(F.struct(
         (quotes % 2 == 1).alias("_open_quote"),
         F.transform(raw, _unquote).alias("_all"),

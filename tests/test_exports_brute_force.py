@@ -72,7 +72,7 @@ def parse(file_name: str, line: str, header: str):
     return None, typed, fields
 
 
-def _reference(folder):
+def _expected_by_line(folder):
     table = pq.read_table(os.path.join(folder, "flight_lines.parquet")).to_pylist()
     headers = {r["file_name"]: r["line"] for r in table if r["line_no"] == 1}
     out = {}
@@ -90,10 +90,10 @@ def _ascii(v):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, medium_dir):
     folder = os.path.join(os.path.dirname(medium_dir), request.param)
-    return folder, _reference(folder)
+    return folder, _expected_by_line(folder)
 
 
-def test_validate_matches_reference(spark, case, scratch):
+def test_validate_matches_expected_by_line(spark, case, scratch):
     folder, ref = case
     got = {(r.file_name, r.line_no): r.reason
            for r in exports.run_validate_flight_lines(spark, folder).collect()}
@@ -101,14 +101,14 @@ def test_validate_matches_reference(spark, case, scratch):
     assert got == want
 
 
-def test_csv_scan_matches_reference(spark, case):
+def test_csv_scan_matches_expected_by_line(spark, case):
     folder, ref = case
     got = {(r.file_name, r.line_no): list(r)[2:] for r in exports.run_csv_scan(spark, folder).collect()}
     want = {k: v[1] for k, v in ref.items() if v[0] is None}
     assert got == want
 
 
-def test_clean_jobs_match_reference(spark, case):
+def test_clean_jobs_match_expected_by_line(spark, case):
     folder, ref = case
     idx = {name: i for i, name in enumerate(EXPORT_FIELDS)}
     want_plain = {}
@@ -131,7 +131,7 @@ def test_clean_jobs_match_reference(spark, case):
     assert got_sheet == want_sheet
 
 
-def test_text_jobs_match_reference(spark, case):
+def test_text_jobs_match_expected_by_line(spark, case):
     folder, ref = case
     key_fields = ("ArrDelay", "DepDelay", "TaxiOut", "DepTime", "Month", "Distance")
     idx = {name: i for i, name in enumerate(EXPORT_FIELDS)}
@@ -144,7 +144,7 @@ def test_text_jobs_match_reference(spark, case):
     assert got_values == want_values
 
 
-def test_text_replace_files_matches_reference(spark, medium_dir, scratch):
+def test_text_replace_files_matches_expected_by_line(spark, medium_dir, scratch):
     lines = read_export_lines(spark, medium_dir)
     rules = read_replace_rules(spark, medium_dir)
     result = exports.replace_in_files(lines, rules, f"{scratch}/out")
