@@ -7,7 +7,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tarmac.functions.scalar import (
     ascii_or_null, delayed, hash_bucket, log_delay, magnitude, signed_log, square,

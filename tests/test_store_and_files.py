@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
 from tarmac.plans import exports, store
-from tarmac.sources.csv_files import read_csv, write_csv
+from tarmac.sources.csv_files import write_csv
 from tarmac.sources.tables import (
     read_export_lines, read_flights, read_table, save_table, write_table,
 )
