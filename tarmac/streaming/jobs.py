@@ -138,10 +138,14 @@ def stream_delayed_share_by_origin(records: DataFrame, out_path: str, checkpoint
     return run_once(writer)
 
 
+def day_cutoff(hours: int = DAY_CUTOFF_HOURS):
+    """The moment a day's counts close: its start plus ``hours``."""
+    return F.col("FlightDate").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
 def on_time_for_day(hours: int = DAY_CUTOFF_HOURS):
     """True when the record reached the store before its day's cutoff."""
-    cutoff = F.col("FlightDate").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hours))
-    return F.col("loaded_at") < cutoff
+    return F.col("loaded_at") < day_cutoff(hours)
 
 
 @dataclass
@@ -151,15 +155,17 @@ class DailyCounts:
 
 
 def stream_daily_delays_late_cutoff(records: DataFrame, out_path: str, late_path: str,
-                                    checkpoint: str, hours: int = DAY_CUTOFF_HOURS) -> DailyCounts:
+                                    checkpoint: str, hours: int = DAY_CUTOFF_HOURS,
+                                    closed_path: str | None = None) -> DailyCounts:
     """Daily flight and late-arrival counts of records that reached the store in
     time; records past their day's cutoff go to a side table instead.
 
     Whether a record is in time depends only on its own FlightDate and
     loaded_at, so the counts do not depend on arrival order or batch sizes.
-    The per-day state is one row per date, and after each batch the table of
-    all days is rewritten; a day's numbers stop changing once every record that
-    could still count for it (loaded before its cutoff) has arrived.
+    The per-day state is one row per date. After each batch the table of all
+    days is rewritten, and, when ``closed_path`` is given, so is the table of
+    days whose cutoff the stream's clock (the latest ``loaded_at`` seen) has
+    passed: those are the days a downstream reader can treat as complete.
     """
     use_rocksdb_state(records.sparkSession)
     tagged = records.withColumn("_on_time", on_time_for_day(hours))
@@ -167,10 +173,19 @@ def stream_daily_delays_late_cutoff(records: DataFrame, out_path: str, late_path
         F.count_if(F.col("_on_time")).alias("n_flights"),
         F.count_if(F.col("_on_time") & delayed("ArrDelay")).alias("n_delayed"),
         F.count_if(~F.col("_on_time")).alias("n_late"),
+        F.max("loaded_at").alias("_seen"),
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = batch.select("FlightDate", "n_flights", "n_delayed", "n_late")
+        days.write.mode("overwrite").parquet(out_path)
+        if closed_path:
+            clock = batch.agg(F.max("_seen")).first()[0]
+            closed = days.filter(day_cutoff(hours) <= F.lit(clock)) if clock else days.limit(0)
+            closed.write.mode("overwrite").parquet(closed_path)
+
     count_query = run_once(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(out_path))
+        counts.writeStream.outputMode("complete").foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint}/counts")
     )
     late_query = run_once(

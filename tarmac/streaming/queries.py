@@ -45,8 +45,8 @@ def run_stream_delayed_share_by_origin(spark: SparkSession, folder: str) -> Data
 
 def run_stream_daily_delays_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     out, late = fresh_dir(spark, "stream_daily"), fresh_dir(spark, "stream_daily_late")
-    ck = fresh_dir(spark, "stream_daily_ck")
-    jobs.stream_daily_delays_late_cutoff(_records(spark, folder), out, late, ck)
+    ck, closed = fresh_dir(spark, "stream_daily_ck"), fresh_dir(spark, "stream_daily_closed")
+    jobs.stream_daily_delays_late_cutoff(_records(spark, folder), out, late, ck, closed_path=closed)
     return spark.read.parquet(out).select("FlightDate", "n_flights", "n_delayed", "n_late")
 
 

@@ -63,8 +63,13 @@ def test_stream_share_equals_batch(spark, flights, split_files, scratch):
 
 def test_stream_daily_counts(spark, flights, split_files, scratch):
     jobs.stream_daily_delays_late_cutoff(
-        _stream(spark, flights, split_files), f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck")
+        _stream(spark, flights, split_files), f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck",
+        closed_path=f"{scratch}/closed")
     days = spark.read.parquet(f"{scratch}/out")
+    closed = spark.read.parquet(f"{scratch}/closed")
+    clock = flights.agg(F.max("loaded_at")).first()[0]
+    assert closed.count() == days.filter(jobs.day_cutoff() <= F.lit(clock)).count()
+    assert closed.exceptAll(days).count() == 0
     late = spark.read.parquet(f"{scratch}/late")
     per_day = flights.groupBy("FlightDate").count()
     joined = days.join(per_day, "FlightDate")
