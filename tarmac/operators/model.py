@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import MODEL_INPUTS, MODEL_LABEL, MODEL_PREDICTORS
 from tarmac.functions.scalar import hash_bucket, magnitude, signed_log
+from tarmac.sources.tables import spread
 
 TRAIN_PERCENT = 70
 SPLIT_SALT = "42"
@@ -85,7 +86,7 @@ def features_as_array(assembled: DataFrame, output: str = "features") -> Column:
 
 def fit_linear(train: DataFrame, predictors: Sequence[str] = MODEL_PREDICTORS, label: str = MODEL_LABEL) -> LinearRegressionModel:
     """Unregularised least squares with an intercept (normal equations)."""
-    assembled = assemble_features(train.select(*predictors, label), predictors)
+    assembled = assemble_features(spread(train.select(*predictors, label)), predictors)
     lr = LinearRegression(
         featuresCol="features", labelCol=label, solver="normal",
         regParam=0.0, elasticNetParam=0.0, fitIntercept=True,

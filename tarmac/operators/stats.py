@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tarmac.columns import CHI_SQUARE_COLUMNS, CHI_SQUARE_TARGET, TAU_COLUMNS
 from tarmac.operators.ordering import order_small
+from tarmac.sources.tables import spread
 from tarmac.workspace import work_root
 
 GRID_POINTS = 512
@@ -244,7 +245,7 @@ def chi_square(
     table uses Yates' correction when ``correct``. The p value is
     Q(dof/2, statistic/2). Fewer than two levels on a side gives NULLs.
     """
-    stacked = _stack(df, cols, "x", extra=[F.col(target).alias("y")]).filter(
+    stacked = _stack(spread(df), cols, "x", extra=[F.col(target).alias("y")]).filter(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
     cells = _materialize(
@@ -325,7 +326,7 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
                    F.lit(None).cast(level).alias("wv"))
           for i, c in enumerate(cols)],
     )
-    cells = _materialize(df.select(F.inline(items)).groupBy("p", "uv", "wv").agg(
+    cells = _materialize(spread(df).select(F.inline(items)).groupBy("p", "uv", "wv").agg(
         F.count(F.lit(1)).cast("double").alias("o")
     ))
     spark = df.sparkSession

@@ -28,7 +28,7 @@ from tarmac.sources.export_lines import (
     typed_rows,
 )
 from tarmac.sources.store import upsert_by_key
-from tarmac.sources.tables import read_export_lines, read_replace_rules
+from tarmac.sources.tables import read_export_lines, read_replace_rules, spread
 from tarmac.workspace import fresh_dir
 
 EXPORT_KEY = ("file_name", "line_no")
@@ -178,6 +178,7 @@ def replace_in_files(lines: DataFrame, rules: DataFrame, out_dir: str) -> Replac
         else:
             slow.append(r)
 
+    lines = spread(lines)
     parts: list[DataFrame] = []
     if fast:
         out = F.col("line")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.columns import EXPORT_FIELDS, EXPORT_TEXT_FIELDS
+from tarmac.sources.tables import spread
 
 # One field after its leading comma: quoted segments or characters other than comma and quote.
 FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+)'
@@ -95,6 +96,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     one-row-per-file table; the optimizer broadcasts it when its measured size
     is small and shuffles otherwise.
     """
+    lines = spread(lines)
     if "header" in lines.columns:
         # The caller already knows each file's first line (whole-file reads).
         body = lines.filter(F.col("line_no") != 1).select(

@@ -68,3 +68,16 @@ def run_sql(df: DataFrame, sql: str, view: str = "flight_view") -> DataFrame:
     """Register ``df`` as ``view`` and answer ``sql`` over it."""
     register_view(df, view)
     return df.sparkSession.sql(sql)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer
+    pieces than there are cores (for example one small file with a single row
+    group), so CPU-heavy steps run in parallel. Inputs that already come in
+    enough pieces are returned unchanged, without a shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
