@@ -38,7 +38,8 @@ def upsert_by_key(
 ) -> None:
     """Merge ``batch`` into the store at ``path``.
 
-    Without ``resolve`` a key in the batch replaces the stored row. With
+    Without ``resolve`` a key in the batch replaces the stored row (a key
+    repeated within the batch is kept once). With
     ``resolve``, stored and new rows of the touched partitions are combined and
     ``resolve`` picks one row per key (for example, the latest delivery).
     ``partition_by`` must be part of ``key`` so a key never spans partitions.
@@ -47,6 +48,9 @@ def upsert_by_key(
         raise ValueError("the partition column must be part of the key")
     spark = batch.sparkSession
     schema = batch.schema
+    if resolve is None:
+        # Replacing by key needs one row per key in the batch itself.
+        batch = batch.dropDuplicates(list(key))
     existing = read_store(spark, path, schema)
     if existing is None:
         merged = batch if resolve is None else resolve(batch)
