@@ -139,7 +139,8 @@ def load_flights_store(lines: DataFrame, store_path: str) -> DataFrame:
     """
     cleaned = clean_export_rows(lines)
     upsert_by_key(cleaned, store_path, key=EXPORT_KEY, partition_by="file_name")
-    return lines.sparkSession.read.parquet(store_path).select("file_name", "line_no", *EXPORT_FIELDS)
+    stored = lines.sparkSession.read.schema(cleaned.schema).parquet(store_path)
+    return stored.select("file_name", "line_no", *EXPORT_FIELDS)
 
 
 def run_load_flights_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,4 +89,4 @@ def run_upsert_flights_store(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_dir(spark, "legs")
     flights = read_flights(spark, folder)
     merge_latest_legs(flights, store)
-    return spark.read.parquet(store).select(*flights.columns)
+    return spark.read.schema(flights.schema).parquet(store).select(*flights.columns)

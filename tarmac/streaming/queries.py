@@ -54,7 +54,7 @@ def run_stream_upsert_flights(spark: SparkSession, folder: str) -> DataFrame:
     store, ck = fresh_dir(spark, "stream_legs"), fresh_dir(spark, "stream_legs_ck")
     records = _records(spark, folder)
     jobs.stream_upsert_flights(records, store, ck)
-    return spark.read.parquet(store).select(*records.columns)
+    return spark.read.schema(records.schema).parquet(store).select(*records.columns)
 
 
 # Final tables the stream jobs converge to, as SQL over the store.
