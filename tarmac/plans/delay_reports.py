@@ -103,34 +103,42 @@ FROM flights GROUP BY Origin, Dest
 
 
 def run_describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of the profiled numeric columns."""
     return reports.describe_columns(read_flights(spark, folder))
 
 
 def run_avg_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean departure and arrival delay per carrier, highest departure delay first."""
     return reports.avg_delay_by_carrier(read_flights(spark, folder))
 
 
 def run_severe_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights at least an hour late at both ends, per carrier, most first."""
     return reports.severe_by_carrier(read_flights(spark, folder), 60)
 
 
 def run_delayed_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per day of the week, Monday first."""
     return reports.delayed_counts(read_flights(spark, folder), ["DayOfWeek"], by_key=True)
 
 
 def run_delayed_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per origin airport, busiest first."""
     return reports.delayed_counts(read_flights(spark, folder), ["Origin"])
 
 
 def run_delayed_by_dest(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per destination airport, busiest first."""
     return reports.delayed_counts(read_flights(spark, folder), ["Dest"])
 
 
 def run_delayed_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per directed origin-destination route, busiest first."""
     return reports.delayed_counts(read_flights(spark, folder), ["Origin", "Dest"])
 
 
 def run_delayed_share_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each origin airport's flights that arrived late, highest first."""
     return reports.delayed_share(read_flights(spark, folder), ["Origin"])
 
 
@@ -141,10 +149,12 @@ def run_flagship_delayed_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_top_departure_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten longest departure delays with their carriers, ranked."""
     return reports.top_departure_delays(read_flights(spark, folder), 10)
 
 
 def run_sort_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per route with explicit positions, busiest first."""
     return reports.sort_report(read_flights(spark, folder))
 
 

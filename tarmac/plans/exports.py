@@ -109,6 +109,7 @@ def clean_flights_job(lines: DataFrame, out_dir: str, mode: str = "error") -> Da
 
 
 def run_clean_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the plain exports into headed CSV under a fresh folder and return the written rows."""
     return clean_flights_job(read_export_lines(spark, folder), fresh_dir(spark, "clean_flights"))
 
 
@@ -125,6 +126,7 @@ def clean_tail_numbers_job(lines: DataFrame, out_dir: str, mode: str = "error")
 
 
 def run_clean_tail_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the spreadsheet-style exports by tail number into headed CSV and return the written rows."""
     return clean_tail_numbers_job(read_export_lines(spark, folder), fresh_dir(spark, "clean_tail_numbers"))
 
 
@@ -144,6 +146,7 @@ def load_flights_store(lines: DataFrame, store_path: str) -> DataFrame:
 
 
 def run_load_flights_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cleaned plain exports into a fresh keyed store and return its content."""
     return load_flights_store(read_export_lines(spark, folder), fresh_dir(spark, "flights_store"))
 
 
@@ -230,6 +233,7 @@ def read_replaced_files(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_text_replace_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every runnable replacement rule to every export line, write the results as files and return the lines."""
     result = replace_in_files(
         read_export_lines(spark, folder), read_replace_rules(spark, folder), fresh_dir(spark, "replaced")
     )

@@ -109,6 +109,7 @@ def run_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of records in the store, repeats counted."""
     return reports.row_count(read_flights(spark, folder))
 
 
@@ -118,50 +119,61 @@ def run_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with missing integers set to 0 and missing text to '0'."""
     return cleaning.fill_nulls(read_flights(spark, folder))
 
 
 def run_fill_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with only a missing ArrDelay filled with 0."""
     return cleaning.fill_columns(read_flights(spark, folder), {"ArrDelay": 0})
 
 
 def run_ascii_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose carrier, tail number and airport codes are all plain ASCII (or missing)."""
     return cleaning.ascii_filter(read_flights(spark, folder))
 
 
 def run_delayed_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's arrival delay and whether it arrived late."""
     return cleaning.with_delayed(read_flights(spark, folder).select("record_id", "ArrDelay"))
 
 
 def run_filter_delayed(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that arrived late."""
     return cleaning.filter_delayed(read_flights(spark, folder))
 
 
 def run_filter_severe(spark: SparkSession, folder: str) -> DataFrame:
+    """Records at least an hour late at both departure and arrival."""
     return cleaning.filter_severe(read_flights(spark, folder), 60)
 
 
 def run_select_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven time, delay and distance columns used by the association tests."""
     cols = ["DepTime", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "DepDelay", "ArrDelay", "Distance"]
     return read_flights(spark, folder).select(*cols)
 
 
 def run_cast_double(spark: SparkSession, folder: str) -> DataFrame:
+    """Both delays of each record as doubles."""
     df = read_flights(spark, folder)
     return df.select("record_id", *[F.col(c).cast("double").alias(c) for c in ("ArrDelay", "DepDelay")])
 
 
 def run_log_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural log of both delays of each record, NULL where not positive."""
     df = read_flights(spark, folder)
     return df.select("record_id", log_delay("DepDelay").alias("dep_log"), log_delay("ArrDelay").alias("arr_log"))
 
 
 def run_signed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed log of both delays of each record."""
     df = read_flights(spark, folder)
     return df.select("record_id", signed_log("DepDelay").alias("DepDelayT"), signed_log("ArrDelay").alias("ArrDelayT"))
 
 
 def run_magnitude(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute taxi-out time, delays and scheduled time of each record."""
     df = read_flights(spark, folder)
     return df.select(
         "record_id",
@@ -173,11 +185,13 @@ def run_magnitude(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Both delays of each record squared, as BIGINT."""
     df = read_flights(spark, folder)
     return df.select("record_id", square("DepDelay").alias("dep_delay_sq"), square("ArrDelay").alias("arr_delay_sq"))
 
 
 def run_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The model columns derived from each record."""
     return model.feature_table(read_flights(spark, folder))
 
 

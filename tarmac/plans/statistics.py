@@ -88,6 +88,7 @@ GK_TAU_SQL = _tau_sql()
 
 
 def run_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width bins of both delays over the zero-filled records."""
     filled = read_flights(spark, folder).select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in DELAY_COLUMNS]
     )
@@ -95,23 +96,28 @@ def run_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_kernel_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Gaussian density of the log delays of late flights on a 512-point grid."""
     return stats.kernel_density(read_flights(spark, folder), DELAY_COLUMNS)
 
 
 def run_kernel_density_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-delay density by linear binning, for inputs too large for the exact sum."""
     return stats.kernel_density_binned(read_flights(spark, folder), DELAY_COLUMNS)
 
 
 def run_delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of both delays from mergeable sketches."""
     return stats.approx_quantiles(read_flights(spark, folder), DELAY_COLUMNS)
 
 
 def run_chi_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square tests of arrival delay against six columns on the cleaned records."""
     cleaned = cleaning.clean_records(read_flights(spark, folder))
     return stats.chi_square(cleaned, CHI_SQUARE_COLUMNS, "ArrDelay")
 
 
 def run_gk_tau_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Goodman-Kruskal tau for every ordered pair of the seven columns on the cleaned records."""
     cleaned = cleaning.clean_records(read_flights(spark, folder))
     return stats.gk_tau_matrix(cleaned, TAU_COLUMNS)
 

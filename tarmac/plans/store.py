@@ -42,6 +42,7 @@ def csv_round_trip(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
 
 
 def run_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every record as headed CSV under a fresh folder and return the rows read back."""
     return csv_round_trip(read_flights(spark, folder), fresh_dir(spark, "csv_sink"))
 
 
@@ -64,6 +65,7 @@ def publish_flagged_flights(flights: DataFrame, table: str = "flightsoriginal",
 
 
 def run_publish_flagged_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag late arrivals, publish the records as table flightsoriginal and view flight_view, and return the table."""
     db = fresh_database(spark, "published")
     return publish_flagged_flights(read_flights(spark, folder), f"{db}.flightsoriginal")
 
@@ -75,6 +77,7 @@ def dedupe_flight_records(flights: DataFrame, path: str, mode: str = "error") ->
 
 
 def run_dedupe_flight_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the records without exact re-deliveries as a table and return it."""
     return dedupe_flight_records(read_flights(spark, folder), fresh_dir(spark, "deduped"))
 
 
@@ -86,6 +89,7 @@ def merge_latest_legs(batch: DataFrame, store_path: str) -> None:
 
 
 def run_upsert_flights_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every record into a fresh leg table (latest delivery wins) and return it."""
     store = fresh_dir(spark, "legs")
     flights = read_flights(spark, folder)
     merge_latest_legs(flights, store)

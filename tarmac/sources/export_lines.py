@@ -75,11 +75,13 @@ def _int_value(f: Column) -> Column:
 
 
 def is_spreadsheet_file(file_name: Column | str = "file_name") -> Column:
+    """True for spreadsheet-style exports, which carry a leading row number."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return c.startswith(SPREADSHEET_PREFIX)
 
 
 def is_plain_file(file_name: Column | str = "file_name") -> Column:
+    """True for plain exports of 14 fields."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return c.startswith(PLAIN_PREFIX)
 

@@ -26,24 +26,28 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_clean_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records through cleaning into a fresh table and return it."""
     out, ck = fresh_dir(spark, "stream_clean"), fresh_dir(spark, "stream_clean_ck")
     jobs.stream_clean_flights(_records(spark, folder), out, ck)
     return spark.read.parquet(out)
 
 
 def run_stream_dedupe_flight_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records through de-duplication into a fresh table and return it."""
     out, ck = fresh_dir(spark, "stream_dedupe"), fresh_dir(spark, "stream_dedupe_ck")
     jobs.stream_dedupe_flight_records(_records(spark, folder), out, ck)
     return spark.read.parquet(out)
 
 
 def run_stream_delayed_share_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into running per-origin counts and return the final table."""
     out, ck = fresh_dir(spark, "stream_share"), fresh_dir(spark, "stream_share_ck")
     jobs.stream_delayed_share_by_origin(_records(spark, folder), out, ck)
     return spark.read.parquet(out)
 
 
 def run_stream_daily_delays_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into daily counts with the arrival cutoff and return the table of all days."""
     out, late = fresh_dir(spark, "stream_daily"), fresh_dir(spark, "stream_daily_late")
     ck, closed = fresh_dir(spark, "stream_daily_ck"), fresh_dir(spark, "stream_daily_closed")
     jobs.stream_daily_delays_late_cutoff(_records(spark, folder), out, late, ck, closed_path=closed)
@@ -51,6 +55,7 @@ def run_stream_daily_delays_late_cutoff(spark: SparkSession, folder: str) -> Dat
 
 
 def run_stream_upsert_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into a fresh leg table, batch by batch, and return it."""
     store, ck = fresh_dir(spark, "stream_legs"), fresh_dir(spark, "stream_legs_ck")
     records = _records(spark, folder)
     jobs.stream_upsert_flights(records, store, ck)
