@@ -35,6 +35,9 @@ EXPORT_KEY = ("file_name", "line_no")
 # Rules become literal expressions on the driver; a rule table is a short,
 # hand-written configuration, and this bound keeps it that way.
 MAX_RULES = 1000
+# Lines per written text chunk: each task writes whole chunks, so one very
+# large export file is spread over many tasks instead of landing in one.
+FILE_CHUNK_LINES = 100_000
 
 
 # ------------------------------------------------------------------ parsing
@@ -158,15 +161,23 @@ class ReplacedFiles:
     unrunnable: DataFrame
 
 
-def replace_in_files(lines: DataFrame, rules: DataFrame, out_dir: str) -> ReplacedFiles:
+def replace_in_files(
+    lines: DataFrame, rules: DataFrame, out_dir: str, chunk_lines: int = FILE_CHUNK_LINES,
+) -> ReplacedFiles:
     """Apply each runnable rule to every line until no match is left, and write
     each rule's lines as text files named after the original files.
 
     The rule table is small by nature (a handful of hand-written rules), so it
     is read to the driver; each rule then becomes literal expressions. Rules
     whose single replace-all pass is provably the fixed point stay on the JVM;
-    the others go through an Arrow-batched UDF. Output lands under
-    ``out_dir/rule_id=R/file_name=F/``, each file's lines in order.
+    the others go through an Arrow-batched UDF.
+
+    The replaced lines are written once as Parquet under ``out_dir/lines``,
+    which cuts the lineage (the UDF runs once) and is what the job returns.
+    The text files go under ``out_dir/files/rule_id=R/file_name=F/chunk=C/``:
+    chunk C holds lines C * chunk_lines + 1 onwards, in order, so reading
+    the chunk folders of a file in ascending C gives the file's text. Chunks
+    bound the lines any one task writes, however large a single file is.
     """
     spark = lines.sparkSession
     rule_rows = rules.select("rule_id", "old_text", "new_text").limit(MAX_RULES + 1).collect()
@@ -213,23 +224,38 @@ def replace_in_files(lines: DataFrame, rules: DataFrame, out_dir: str) -> Replac
     replaced = parts[0]
     for p in parts[1:]:
         replaced = replaced.unionByName(p)
+    lines_path = f"{out_dir}/lines"
+    replaced.write.parquet(lines_path)
+    result = spark.read.parquet(lines_path)
+    chunk = F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("int").alias("chunk")
     (
-        replaced.repartition("rule_id", "file_name")
-        .sortWithinPartitions("rule_id", "file_name", "line_no")
-        .select("rule_id", "file_name", F.col("line").alias("value"))
-        .write.partitionBy("rule_id", "file_name").text(out_dir)
+        result.select("rule_id", "file_name", chunk, "line_no", "line")
+        .repartition("rule_id", "file_name", "chunk")
+        .sortWithinPartitions("rule_id", "file_name", "chunk", "line_no")
+        .select("rule_id", "file_name", "chunk", F.col("line").alias("value"))
+        .write.partitionBy("rule_id", "file_name", "chunk").text(f"{out_dir}/files")
     )
-    return ReplacedFiles(read_replaced_files(spark, out_dir), unrunnable)
+    return ReplacedFiles(result, unrunnable)
 
 
-def read_replaced_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read the written rule outputs back as (rule_id, file_name, line_no, line)."""
-    files = spark.read.text(out_dir, wholetext=True).select(
+def read_replaced_files(spark: SparkSession, out_dir: str, chunk_lines: int = FILE_CHUNK_LINES) -> DataFrame:
+    """Read the written text files back as (rule_id, file_name, line_no, line).
+
+    Lines are numbered from each chunk's first line number, so a file's lines
+    keep their numbers even when it was written as several chunks.
+    """
+    files = spark.read.text(f"{out_dir}/files", wholetext=True).select(
         F.col("rule_id").cast("int").alias("rule_id"),
         F.col("file_name").cast("string").alias("file_name"),
+        F.col("chunk").cast("int").alias("chunk"),
         "value",
     )
-    return file_lines(files, keep=("rule_id",)).select("rule_id", "file_name", "line_no", "line")
+    numbered = file_lines(files, keep=("rule_id", "chunk"))
+    return numbered.select(
+        "rule_id", "file_name",
+        (F.col("chunk") * F.lit(chunk_lines) + F.col("line_no")).cast("int").alias("line_no"),
+        "line",
+    )
 
 
 def run_text_replace_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -106,3 +108,18 @@ def test_replace_in_files(spark, scratch):
     assert got[(1, "flights_a.csv", 1)] == "h,h"
     assert len(got) == 9
     assert sorted(r.rule_id for r in result.unrunnable.collect()) == [3, 4, 5]
+
+
+def test_replace_in_files_splits_large_files_into_ordered_chunks(spark, scratch):
+    # Invented lines: one file long enough to span several chunks, one short file.
+    rows = [("big.csv", i, f"{i},a b") for i in range(1, 26)] + [("small.csv", 1, "x y")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    rules = spark.createDataFrame([(7, " ", "")], "rule_id int, old_text string, new_text string")
+    out = f"{scratch}/chunked"
+    result = exports.replace_in_files(lines, rules, out, chunk_lines=10)
+    want = {(7, f, n): line.replace(" ", "") for f, n, line in rows}
+    assert {(r.rule_id, r.file_name, r.line_no): r.line for r in result.lines.collect()} == want
+    chunks = sorted(p.name for p in (Path(out) / "files" / "rule_id=7" / "file_name=big.csv").iterdir())
+    assert chunks == ["chunk=0", "chunk=1", "chunk=2"]
+    back = exports.read_replaced_files(spark, out, chunk_lines=10)
+    assert {(r.rule_id, r.file_name, r.line_no): r.line for r in back.collect()} == want
