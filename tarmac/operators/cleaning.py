@@ -109,9 +109,16 @@ def filter_severe(df: DataFrame, minutes: int = 60) -> DataFrame:
     return df.filter((F.col("DepDelay") >= minutes) & (F.col("ArrDelay") >= minutes))
 
 
-def dedupe_records(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per delivered record: exact re-deliveries share ``key`` and every column."""
-    return df.dropDuplicates([key])
+def dedupe_records(df: DataFrame) -> DataFrame:
+    """One row per delivered record.
+
+    Re-deliveries of a record share its record_id and every other column, so
+    whole-row ``distinct`` keeps exactly one row per record_id. Grouping on
+    the columns themselves needs no aggregate buffer, so Spark uses the hash
+    aggregation with a partial step; keeping the first row per record_id
+    instead would buffer text columns and fall back to sorting every row.
+    """
+    return df.distinct()
 
 
 def latest_per_leg(df: DataFrame, key: Iterable[str] = LEG_KEY) -> DataFrame:
