@@ -233,6 +233,47 @@ def upper_gamma_q(a: Column, x: Column) -> Column:
     ).cast("double")
 
 
+def _level_type(df: DataFrame, cols: Sequence[str]) -> str:
+    """Levels are compared as integers when every column is integral, else as text."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return "long" if all(isinstance(types[c], _INTEGRAL) for c in cols) else "string"
+
+
+def pair_cells(df: DataFrame, pairs: Sequence[tuple[str, str | None]]) -> DataFrame:
+    """Sparse contingency cells (p, uv, wv, o) of several column pairs from one scan.
+
+    Pair ``p`` is ``pairs[p]`` = (u, w): uv is the value of u, wv that of w, and
+    o the number of rows with both. A pair (u, None) gives the value counts of
+    u alone (wv is NULL). NULL is a level of its own. Each row is emitted once
+    per pair and partial aggregation collapses these to cells before the
+    shuffle; the cells are written once, so every later step reads them and
+    not the input.
+    """
+    used = sorted({c for pair in pairs for c in pair if c is not None})
+    level = _level_type(df, used)
+    items = F.array(*[
+        F.struct(
+            F.lit(n).alias("p"),
+            F.col(u).cast(level).alias("uv"),
+            (F.col(w).cast(level) if w is not None else F.lit(None).cast(level)).alias("wv"),
+        )
+        for n, (u, w) in enumerate(pairs)
+    ])
+    return _materialize(spread(df).select(F.inline(items)).groupBy("p", "uv", "wv").agg(
+        F.count(F.lit(1)).cast("double").alias("o")
+    ))
+
+
+def _chi_pairs(cols: Sequence[str], target: str) -> list[tuple[str, str | None]]:
+    return [(c, target) for c in cols]
+
+
+def _tau_pairs(cols: Sequence[str]) -> list[tuple[str, str | None]]:
+    """Each unordered pair once, then each column alone for its value counts."""
+    k = len(cols)
+    return [(cols[i], cols[j]) for i in range(k) for j in range(i + 1, k)] + [(c, None) for c in cols]
+
+
 def chi_square(
     df: DataFrame, cols: Sequence[str] = CHI_SQUARE_COLUMNS, target: str = CHI_SQUARE_TARGET,
     correct: bool = True,
@@ -245,12 +286,29 @@ def chi_square(
     table uses Yates' correction when ``correct``. The p value is
     Q(dof/2, statistic/2). Fewer than two levels on a side gives NULLs.
     """
-    stacked = _stack(spread(df), cols, "x", extra=[F.col(target).alias("y")]).filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
-    )
-    cells = _materialize(
-        stacked.groupBy("col_name", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("o"))
+    pairs = _chi_pairs(cols, target)
+    cells = pair_cells(df, pairs)
+    return chi_square_from_cells(cells, {c: (n, False) for n, (c, _) in enumerate(pairs)}, cols, correct)
+
+
+def chi_square_from_cells(
+    cells: DataFrame, pair_of: dict[str, tuple[int, bool]], cols: Sequence[str], correct: bool = True,
+) -> DataFrame:
+    """Chi-square tests from ``pair_cells`` output.
+
+    ``pair_of`` maps each tested column to its pair id and whether the pair
+    holds the target first (then uv and wv swap roles).
+    """
+    spark = cells.sparkSession
+    ids = spark.createDataFrame(
+        [(n, c, swapped) for c, (n, swapped) in pair_of.items()], "p int, col_name string, swapped boolean"
     )
+    cells = cells.join(F.broadcast(ids), "p").select(
+        "col_name",
+        F.when(F.col("swapped"), F.col("wv")).otherwise(F.col("uv")).alias("x"),
+        F.when(F.col("swapped"), F.col("uv")).otherwise(F.col("wv")).alias("y"),
+        "o",
+    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     rows_tot = cells.groupBy("col_name", "x").agg(F.sum("o").alias("r"))
     cols_tot = cells.groupBy("col_name", "y").agg(F.sum("o").alias("c"))
     x_side = rows_tot.groupBy("col_name").agg(
@@ -293,7 +351,7 @@ def chi_square(
         "p_value",
         F.when(F.col("dof").isNotNull(), upper_gamma_q(F.col("dof") / 2, F.greatest(F.col("statistic"), F.lit(0.0)) / 2)),
     )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "col_name string, _pos int")
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "col_name string, _pos int")
     return order_small(names.join(result, "col_name", "left"), "_pos").drop("_pos")
 
 
@@ -312,29 +370,21 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
     and each unordered pair serves both directions.
     """
     cols = list(cols)
-    k = len(cols)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    # Levels are compared as integers when every column is integral, else as text.
-    level = "long" if all(isinstance(types[c], _INTEGRAL) for c in cols) else "string"
-    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    items = F.array(
-        *[F.struct(F.lit(n).alias("p"), F.col(cols[i]).cast(level).alias("uv"),
-                   F.col(cols[j]).cast(level).alias("wv"))
-          for n, (i, j) in enumerate(pairs)],
-        # Diagonal entries (x, x) carry the value counts of each column.
-        *[F.struct(F.lit(len(pairs) + i).alias("p"), F.col(c).cast(level).alias("uv"),
-                   F.lit(None).cast(level).alias("wv"))
-          for i, c in enumerate(cols)],
-    )
-    cells = _materialize(spread(df).select(F.inline(items)).groupBy("p", "uv", "wv").agg(
-        F.count(F.lit(1)).cast("double").alias("o")
-    ))
-    spark = df.sparkSession
+    return gk_tau_from_cells(pair_cells(df, _tau_pairs(cols)), cols)
+
+
+def gk_tau_from_cells(cells: DataFrame, cols: Sequence[str], first_id: int = 0) -> DataFrame:
+    """The tau matrix from ``pair_cells`` output whose pairs ``first_id``
+    onwards are ``_tau_pairs(cols)``; cells of other pairs are ignored."""
+    cols = list(cols)
+    pairs = _tau_pairs(cols)
+    spark = cells.sparkSession
     pair_names = spark.createDataFrame(
-        [(n, cols[i], cols[j]) for n, (i, j) in enumerate(pairs)], "p int, u string, w string"
+        [(first_id + n, u, w) for n, (u, w) in enumerate(pairs) if w is not None], "p int, u string, w string"
     )
+    # Diagonal entries (x, x) carry the value counts of each column.
     diag_names = spark.createDataFrame(
-        [(len(pairs) + i, c) for i, c in enumerate(cols)], "p int, col_name string"
+        [(first_id + n, u) for n, (u, w) in enumerate(pairs) if w is None], "p int, col_name string"
     )
     margins = cells.join(F.broadcast(diag_names), "p").select(
         "col_name", F.col("uv").alias("v"), F.col("o").alias("m")
@@ -380,6 +430,33 @@ def gk_tau_matrix(df: DataFrame, cols: Sequence[str] = TAU_COLUMNS) -> DataFrame
     return order_small(full, "_px", "_py").drop("_px", "_py")
 
 
+def association_tests(
+    df: DataFrame, chi_cols: Sequence[str] = CHI_SQUARE_COLUMNS, target: str = CHI_SQUARE_TARGET,
+    tau_cols: Sequence[str] = TAU_COLUMNS, correct: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """The chi-square tests and the tau matrix from one scan of ``df``.
+
+    One cells table holds every tau pair plus the chi-square pairs that the
+    tau pairs do not already contain; a chi-square test whose pair is a tau
+    pair reads those cells (without their NULL levels). Returns (chi, tau).
+    """
+    tau_cols = list(tau_cols)
+    pairs = _tau_pairs(tau_cols)
+    position = {pair: n for n, pair in enumerate(pairs)}
+    pair_of: dict[str, tuple[int, bool]] = {}
+    for c in chi_cols:
+        if (c, target) in position:
+            pair_of[c] = (position[(c, target)], False)
+        elif (target, c) in position:
+            pair_of[c] = (position[(target, c)], True)
+        else:
+            pair_of[c] = (len(pairs), False)
+            pairs.append((c, target))
+    cells = pair_cells(df, pairs)
+    chi = chi_square_from_cells(cells, pair_of, chi_cols, correct)
+    return chi, gk_tau_from_cells(cells, tau_cols)
+
+
 # ----------------------------------------------------------------- quantiles
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)

@@ -126,8 +126,7 @@ def run_association_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns go with arrival delay: the six chi-square tests and the
     tau of each column towards ArrDelay and back, one row per column."""
     cleaned = cleaning.clean_records(read_flights(spark, folder))
-    chi = stats.chi_square(cleaned, CHI_SQUARE_COLUMNS, "ArrDelay")
-    tau = stats.gk_tau_matrix(cleaned, TAU_COLUMNS)
+    chi, tau = stats.association_tests(cleaned, CHI_SQUARE_COLUMNS, "ArrDelay", TAU_COLUMNS)
     towards = tau.filter(F.col("y") == "ArrDelay").select(
         F.col("x").alias("col_name"), F.col("tau").alias("tau_to_arr_delay")
     )

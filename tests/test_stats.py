@@ -192,3 +192,28 @@ def test_approx_quantiles_rank_error(spark):
         ranks = np.nonzero(s == r.q)[0] + 1
         assert np.min(np.abs(ranks - r.p * n)) <= 0.01 * n
     assert all(r.q is None for r in rows if r.col_name == "ArrDelay")
+
+
+def _rows(df):
+    def norm(v):
+        return round(v, 9) if isinstance(v, float) else v
+    return [tuple(norm(v) for v in r) for r in df.collect()]
+
+
+def test_association_tests_equal_separate_tests(spark):
+    rng = np.random.default_rng(11)
+    n = 500
+    t = rng.integers(0, 3, n)
+    a = (t + rng.integers(0, 2, n)) % 4
+    b = (2 * t + rng.integers(0, 3, n)) % 5
+    z = rng.integers(0, 2, n)
+    rows = [(int(x), int(y), int(w), int(v)) for x, y, w, v in zip(a, t, b, z)]
+    # Made-up odd rows: NULLs on either side of a pair and a repeated row.
+    rows += [(None, 1, 2, 0), (3, None, None, 1), (0, 2, None, None), rows[0], rows[0]]
+    df = spark.createDataFrame(rows, "a int, t int, b int, z int")
+    # b follows the target in the tau columns, so its pair is stored swapped;
+    # z is not a tau column and gets a pair of its own.
+    chi, tau = stats.association_tests(df, ["a", "b", "z"], "t", ["a", "t", "b"])
+    assert _rows(chi) == _rows(stats.chi_square(df, ["a", "b", "z"], "t"))
+    assert _rows(tau) == _rows(stats.gk_tau_matrix(df, ["a", "t", "b"]))
+    assert chi.columns == ["col_name", "statistic", "dof", "p_value"]
