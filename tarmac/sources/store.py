@@ -1,8 +1,8 @@
 """A keyed table store on Parquet: merge batches of rows by key, idempotently.
 
 The store is a partitioned Parquet folder. A merge reads only the partitions
-the batch touches (a semi-join on the partition column, which Spark prunes),
-resolves each key, stages the merged partitions and then swaps them in with a
+the batch touches (their values are listed first and filter the store read,
+so Spark prunes the folders statically), resolves each key, stages the merged partitions and then swaps them in with a
 dynamic partition overwrite. Applying the same batch again gives the same
 content, so a job that stops part-way can simply be run again.
 """
@@ -14,9 +14,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.workspace import remove_own_folder
 
+# Most partition values a merge lists to prune the store read statically.
+MAX_LISTED_PARTITIONS = 10_000
+
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The store's rows, or None when nothing has been written yet."""
@@ -56,8 +60,7 @@ def upsert_by_key(
         merged = batch if resolve is None else resolve(batch)
         _write_partitions(merged, path, partition_by)
         return
-    touched = batch.select(partition_by).distinct()
-    current = existing.select(*batch.columns).join(touched, partition_by, "left_semi")
+    current = touched_partitions(existing.select(*batch.columns), batch, partition_by)
     if resolve is None:
         kept = current.join(batch.select(*key).distinct(), list(key), "left_anti")
         merged = kept.unionByName(batch)
@@ -70,6 +73,28 @@ def upsert_by_key(
     remove_own_folder(spark, staging)
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
+    """The stored rows in partitions that ``batch`` has rows for.
+
+    The batch's partition values (days, for a store partitioned by date) are
+    listed first, so the store read carries a static partition filter and
+    only those folders are scanned, whatever the size estimates say. Past
+    ``MAX_LISTED_PARTITIONS`` values the list is not built; a semi-join on
+    the partition column is used instead, which Spark prunes dynamically
+    when it can broadcast the batch's values.
+    """
+    touched = batch.select(partition_by).distinct()
+    values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return stored.join(touched, partition_by, "left_semi")
+    col = F.col(partition_by)
+    present = [v for v in values if v is not None]
+    keep = col.isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        keep = keep | col.isNull()
+    return stored.filter(keep)
+
+
 def _write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions present in ``df``, leaving the others alone.
 

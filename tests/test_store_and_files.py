@@ -123,3 +123,27 @@ def test_replace_in_files_splits_large_files_into_ordered_chunks(spark, scratch)
     assert chunks == ["chunk=0", "chunk=1", "chunk=2"]
     back = exports.read_replaced_files(spark, out, chunk_lines=10)
     assert {(r.rule_id, r.file_name, r.line_no): r.line for r in back.collect()} == want
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch):
+    from tarmac.sources.store import touched_partitions
+
+    # Invented rows over three days; the batch touches one of them.
+    rows = [(i, f"2025-01-0{d}") for i, d in enumerate([1, 1, 2, 3, 3, 3])]
+    df = spark.createDataFrame(rows, "record_id long, d string").select(
+        "record_id", F.to_date("d").alias("FlightDate"))
+    path = f"{scratch}/days"
+    df.write.partitionBy("FlightDate").parquet(path)
+    stored = spark.read.parquet(path)
+    batch = df.filter(F.col("record_id") == 2)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = touched_partitions(stored, batch, "FlightDate")
+        plan = current._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "2025-01-02" in partition_filters
+    assert "Join" not in plan
+    assert sorted(r.record_id for r in current.collect()) == [2]
