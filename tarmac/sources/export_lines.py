@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tarmac.columns import EXPORT_FIELDS, EXPORT_TEXT_FIELDS
 from tarmac.sources.tables import spread
+from tarmac.workspace import work_root
 
 # One field after its leading comma: quoted segments or characters other than comma and quote.
 FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+)'
@@ -41,6 +42,8 @@ SPREADSHEET_PREFIX = "cleanFlights"
 PLAIN_PREFIX = "flights_"
 
 REASONS = ("header", "empty", "field_count", "bad_number")
+# Most distinct header texts listed to find repeated header lines without a join.
+MAX_HEADER_TEXTS = 1000
 
 TYPED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -86,6 +89,28 @@ def is_plain_file(file_name: Column | str = "file_name") -> Column:
     return c.startswith(PLAIN_PREFIX)
 
 
+def _attach_headers(lines: DataFrame) -> DataFrame:
+    """Lines other than line 1, as (file_name, line_no, text, header), where
+    header is the file's first line wherever the text could equal it."""
+    base = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
+    headers = base.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
+    body = base.filter(F.col("line_no") != 1)
+    if lines.isStreaming:
+        return spread(body).join(headers, "file_name", "left")
+    # One row per file, written once: both the listing of header texts and
+    # the join of candidate lines read it instead of scanning the lines again.
+    work_root(lines.sparkSession)
+    headers = headers.checkpoint(eager=True)
+    texts = [r[0] for r in headers.select("header").distinct().limit(MAX_HEADER_TEXTS + 1).collect()]
+    if len(texts) > MAX_HEADER_TEXTS:
+        return spread(body).join(headers, "file_name", "left")
+    maybe = F.col("text").isin(texts) if texts else F.lit(False)
+    # A line unlike every header text cannot equal its own file's header.
+    plain = spread(body.filter(~maybe)).select("*", F.lit(None).cast("string").alias("header"))
+    candidates = body.filter(maybe).join(headers, "file_name", "left")
+    return plain.unionByName(candidates)
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Split and check every non-header line.
 
@@ -94,21 +119,20 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     when accepted), ``fields`` (the 14 unquoted field texts, NA kept) and the 14
     typed columns (meaningful when ``reason`` is NULL).
 
-    Each file's header is attached with an equi-join on ``file_name`` against a
-    one-row-per-file table; the optimizer broadcasts it when its measured size
-    is small and shuffles otherwise.
+    A line is a repeated header when it equals its own file's first line.
+    Exports share a handful of header texts, so only lines equal to one of
+    them are joined to their file's header; every other line is parsed where
+    it was read, without a shuffle. When the header texts are not few (more
+    than ``MAX_HEADER_TEXTS``), every line is joined on ``file_name``.
     """
-    lines = spread(lines)
     if "header" in lines.columns:
         # The caller already knows each file's first line (whole-file reads).
-        body = lines.filter(F.col("line_no") != 1).select(
+        body = spread(lines).filter(F.col("line_no") != 1).select(
             "file_name", "line_no", _strip_cr(F.col("line")).alias("text"),
             _strip_cr(F.col("header")).alias("header"),
         )
     else:
-        base = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
-        headers = base.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
-        body = base.filter(F.col("line_no") != 1).join(headers, "file_name", "left")
+        body = _attach_headers(lines)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD_PATTERN), 1)
     quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))

@@ -87,3 +87,28 @@ def test_read_export_files(spark, scratch):
     assert lines[1].line.endswith("\r") and lines[2].line == ""
     parsed = parse_export_lines(read_export_files(spark, path))
     assert [r.reason for r in parsed.orderBy("line_no").collect()] == [None, "empty"]
+
+
+def test_header_reason_uses_the_lines_own_file(spark):
+    # Invented files: one without a header whose first line is a data line,
+    # and one whose body repeats that data line and another file's header.
+    data_line = "1,2,855,900,1100,AA,N1,120,-7,-5,JFK,ORD,740,12"
+    rows = [
+        ("flights_noheader.csv", 1, data_line),
+        ("flights_noheader.csv", 2, data_line),
+        ("flights_c.csv", 1, HEADER),
+        ("flights_c.csv", 2, data_line),
+        ("flights_c.csv", 3, SHEET_HEADER),
+        ("flights_c.csv", 4, HEADER + "\r"),
+        ("flights_d.csv", 2, HEADER),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    parsed = parse_export_lines(lines)
+    reasons = {(r.file_name, r.line_no): r.reason for r in parsed.collect()}
+    assert reasons == {
+        ("flights_noheader.csv", 2): "header",
+        ("flights_c.csv", 2): None,
+        ("flights_c.csv", 3): "field_count",
+        ("flights_c.csv", 4): "header",
+        ("flights_d.csv", 2): "bad_number",
+    }
