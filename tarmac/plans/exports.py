@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.columns import EXPORT_FIELDS
@@ -32,6 +32,8 @@ from tarmac.sources.tables import read_export_lines, read_replace_rules, spread
 from tarmac.workspace import fresh_dir
 
 EXPORT_KEY = ("file_name", "line_no")
+# Partitions of the export store: a fixed number of file-name hash buckets.
+FILE_BUCKETS = 1024
 # Rules become literal expressions on the driver; a rule table is a short,
 # hand-written configuration, and this bound keeps it that way.
 MAX_RULES = 1000
@@ -135,16 +137,26 @@ def run_clean_tail_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- store load
 
-def load_flights_store(lines: DataFrame, store_path: str) -> DataFrame:
+def file_bucket(file_name: Column | str = "file_name", buckets: int = FILE_BUCKETS) -> Column:
+    """A stable bucket number in [0, buckets) for each file name."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def load_flights_store(lines: DataFrame, store_path: str, buckets: int = FILE_BUCKETS) -> DataFrame:
     """Load cleaned plain exports into a store keyed by (file_name, line_no).
 
     An existing key is replaced, so a rerun, or a restart after a stop, leaves
-    the same content. The store is partitioned by file name and only the
-    partitions of files present in the input are rewritten.
+    the same content. The store is partitioned by a fixed number of hash
+    buckets of the file name (``file_bucket``), not by file: millions of
+    export files would otherwise mean millions of folders. The bucket follows
+    from the key, so a key never spans partitions, and a load rewrites only
+    the buckets of the files it brings.
     """
     cleaned = clean_export_rows(lines)
-    upsert_by_key(cleaned, store_path, key=EXPORT_KEY, partition_by="file_name")
-    stored = lines.sparkSession.read.schema(cleaned.schema).parquet(store_path)
+    keyed = cleaned.select(file_bucket("file_name", buckets).alias("file_bucket"), *cleaned.columns)
+    upsert_by_key(keyed, store_path, key=("file_bucket", *EXPORT_KEY), partition_by="file_bucket")
+    stored = lines.sparkSession.read.schema(keyed.schema).parquet(store_path)
     return stored.select("file_name", "line_no", *EXPORT_FIELDS)
 
 

@@ -147,3 +147,15 @@ def test_merge_reads_only_touched_partitions(spark, scratch):
     assert "2025-01-02" in partition_filters
     assert "Join" not in plan
     assert sorted(r.record_id for r in current.collect()) == [2]
+
+
+def test_load_flights_store_buckets_files_and_reloads_one_file(spark, small_dir, scratch):
+    lines = read_export_lines(spark, small_dir)
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    path = f"{scratch}/bucketed"
+    # Two buckets, so files share partitions and a reload must keep the neighbours.
+    exports.load_flights_store(lines, path, buckets=2)
+    again = exports.load_flights_store(lines.filter(F.col("file_name") == files[0]), path, buckets=2)
+    assert _multiset(again) == _multiset(exports.clean_export_rows(lines))
+    folders = {p.name for p in Path(path).iterdir() if p.is_dir()}
+    assert folders <= {"file_bucket=0", "file_bucket=1"}
