@@ -27,9 +27,9 @@ from tarmac.sources.export_lines import (
     text_rows,
     typed_rows,
 )
-from tarmac.sources.store import upsert_by_key
+from tarmac.sources.store import append_partitions, read_store, touched_partitions, upsert_by_key
 from tarmac.sources.tables import read_export_lines, read_replace_rules, spread
-from tarmac.workspace import fresh_dir
+from tarmac.workspace import fresh_dir, work_root
 
 EXPORT_KEY = ("file_name", "line_no")
 # Partitions of the export store: a fixed number of file-name hash buckets.
@@ -153,10 +153,33 @@ def load_flights_store(lines: DataFrame, store_path: str, buckets: int = FILE_BU
     from the key, so a key never spans partitions, and a load rewrites only
     the buckets of the files it brings.
     """
+    spark = lines.sparkSession
     cleaned = clean_export_rows(lines)
     keyed = cleaned.select(file_bucket("file_name", buckets).alias("file_bucket"), *cleaned.columns)
-    upsert_by_key(keyed, store_path, key=("file_bucket", *EXPORT_KEY), partition_by="file_bucket")
-    stored = lines.sparkSession.read.schema(keyed.schema).parquet(store_path)
+    key = ("file_bucket", *EXPORT_KEY)
+    existing = read_store(spark, store_path, keyed.schema)
+    if existing is None:
+        upsert_by_key(keyed, store_path, key=key, partition_by="file_bucket")
+    else:
+        # The batch is used several times below; it is parsed and written once.
+        work_root(spark)
+        batch = keyed.checkpoint(eager=True)
+        files = ["file_bucket", "file_name"]
+        known = (
+            touched_partitions(existing.select(*files), batch, "file_bucket")
+            .distinct()
+            .join(batch.select(*files).distinct(), files, "left_semi")
+            # Fixed before the store changes below (one row per known file).
+            .checkpoint(eager=True)
+        )
+        # Files already in the store replace their rows; their buckets are rewritten.
+        seen = batch.join(known, files, "left_semi")
+        if not seen.isEmpty():
+            upsert_by_key(seen, store_path, key=key, partition_by="file_bucket")
+        # Files the store has never seen have nothing to replace and are appended.
+        new = batch.join(known, files, "left_anti").dropDuplicates(list(key))
+        append_partitions(new, store_path, "file_bucket")
+    stored = spark.read.schema(keyed.schema).parquet(store_path)
     return stored.select("file_name", "line_no", *EXPORT_FIELDS)
 
 

@@ -95,6 +95,12 @@ def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: str) -
     return stored.filter(keep)
 
 
+def append_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Add rows to the store's partitions without rewriting what is there;
+    rows are rebalanced by the partition column first."""
+    df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
 def _write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions present in ``df``, leaving the others alone.
 

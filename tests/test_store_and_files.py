@@ -159,3 +159,15 @@ def test_load_flights_store_buckets_files_and_reloads_one_file(spark, small_dir,
     assert _multiset(again) == _multiset(exports.clean_export_rows(lines))
     folders = {p.name for p in Path(path).iterdir() if p.is_dir()}
     assert folders <= {"file_bucket=0", "file_bucket=1"}
+
+
+def test_load_flights_store_appends_new_files_and_replaces_known_ones(spark, small_dir, scratch):
+    lines = read_export_lines(spark, small_dir)
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    path = f"{scratch}/appended"
+    exports.load_flights_store(lines.filter(F.col("file_name") != files[-1]), path, buckets=2)
+    loaded = exports.load_flights_store(lines, path, buckets=2)
+    want = _multiset(exports.clean_export_rows(lines))
+    assert _multiset(loaded) == want
+    assert loaded.count() == loaded.select("file_name", "line_no").distinct().count()
+    assert _multiset(exports.load_flights_store(lines, path, buckets=2)) == want
