@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.columns import EXPORT_FIELDS
 from tarmac.functions.text import rule_problem, single_pass_is_exact, replace_by_rule_columns
 from tarmac.operators import cleaning
+from tarmac.operators.ordering import order_small
 from tarmac.sources.csv_files import read_csv, write_csv
 from tarmac.sources.export_lines import (
     TYPED_SCHEMA,
@@ -84,6 +85,13 @@ def run_validate_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     return result.rejected.select("file_name", "line_no", "reason")
 
 
+def run_export_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected line counts of each export file (its header line
+    not counted), as the validation job reports them; one row per file."""
+    result = validate_exports(read_export_lines(spark, folder), fresh_dir(spark, "validated"))
+    return order_small(result.counts.select("file_name", "accepted", "rejected"), "file_name")
+
+
 def run_drop_sentinel_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Plain-export rows read as text, without rows whose key fields are NA or empty."""
     lines = read_export_lines(spark, folder).filter(is_plain_file())

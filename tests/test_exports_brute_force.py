@@ -161,3 +161,13 @@ def test_text_replace_files_matches_expected_by_line(spark, medium_dir, scratch)
                 line = line[:i] + new + line[i + len(old):]
             want[(rule.rule_id, file_name, line_no)] = line
     assert got == want
+
+
+def test_export_file_counts_match_expected_by_line(spark, case):
+    folder, ref = case
+    got = [tuple(r) for r in exports.run_export_file_counts(spark, folder).collect()]
+    counts = {}
+    for (file_name, _), (reason, _, _) in ref.items():
+        accepted, rejected = counts.get(file_name, (0, 0))
+        counts[file_name] = (accepted + (reason is None), rejected + (reason is not None))
+    assert got == [(f, a, r) for f, (a, r) in sorted(counts.items())]
