@@ -158,8 +158,8 @@ def load_flights_store(lines: DataFrame, store_path: str, buckets: int = FILE_BU
     the same content. The store is partitioned by a fixed number of hash
     buckets of the file name (``file_bucket``), not by file: millions of
     export files would otherwise mean millions of folders. The bucket follows
-    from the key, so a key never spans partitions, and a load rewrites only
-    the buckets of the files it brings.
+    from the key, so a key never spans partitions. Files new to the store are
+    appended; only the buckets holding files loaded before are rewritten.
     """
     spark = lines.sparkSession
     cleaned = clean_export_rows(lines)

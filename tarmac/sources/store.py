@@ -2,9 +2,10 @@
 
 The store is a partitioned Parquet folder. A merge reads only the partitions
 the batch touches (their values are listed first and filter the store read,
-so Spark prunes the folders statically), resolves each key, stages the merged partitions and then swaps them in with a
-dynamic partition overwrite. Applying the same batch again gives the same
-content, so a job that stops part-way can simply be run again.
+so Spark prunes the folders statically), resolves each key, stages the merged
+partitions and then swaps them in with a dynamic partition overwrite.
+Applying the same batch again gives the same content, so a job that stops
+part-way can simply be run again.
 """
 
 from __future__ import annotations
