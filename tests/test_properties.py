@@ -73,3 +73,23 @@ def test_histogram_counts_every_value_once(spark, values):
         assert len(rows) <= 31
         for v in present:
             assert any(r.lo < v <= r.hi for r in rows) or v <= rows[0].hi
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    sizes=st.lists(st.integers(min_value=1, max_value=40), min_size=1, max_size=3),
+    chunk=st.integers(min_value=1, max_value=12),
+    texts=st.lists(st.text(alphabet="ab ,\r", max_size=6), min_size=1, max_size=5),
+)
+def test_chunked_text_files_round_trip(spark, tmp_path_factory, sizes, chunk, texts):
+    from tarmac.plans import exports
+
+    # Made-up files of random lengths; lines cycle through random short texts.
+    rows = [(f"f{i}.csv", n, texts[n % len(texts)]) for i, size in enumerate(sizes) for n in range(1, size + 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    rules = spark.createDataFrame([(1, "b", "")], "rule_id int, old_text string, new_text string")
+    out = str(tmp_path_factory.mktemp("chunks"))
+    result = exports.replace_in_files(lines, rules, out, chunk_lines=chunk)
+    want = Counter((1, f, n, line.replace("b", "")) for f, n, line in rows)
+    assert Counter(tuple(r) for r in result.lines.collect()) == want
+    assert Counter(tuple(r) for r in exports.read_replaced_files(spark, out, chunk_lines=chunk).collect()) == want
