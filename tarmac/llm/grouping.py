@@ -9,6 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.workspace import work_root
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """`rows` written to the checkpoint folder that all executors share, and read from there from now on."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
+
 
 def in_blocks(rows: DataFrame, size: int) -> DataFrame:
     """Deal each group out in pairs of blocks, so that any two of its rows meet in one pair of about 2 x `size` rows.
@@ -68,7 +76,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds logarithmic in the length of chains. Each round is written to the
     checkpoint folder.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -76,7 +84,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
-        edges = small.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
+        edges = written(small.select("e.a", "e.b").where("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -15,6 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.grouping import written
 from tarmac.llm.words import chunks
 
 WORD = regex.compile(r"\p{L}+")
@@ -113,7 +114,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     parts = 1_000_000
     share = min(parts, parts * TRAINING_TEXTS // max(labelled.count(), 1) + 1)
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share)
-    counts = sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
+    counts = written(sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
         return LanguageModel([], {})

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.grouping import written
+
 WORDS = r"[^\x20\x09-\x0D]++"
 DIGIT_BITS, DIGITS = 12, 4
 
@@ -68,13 +70,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     empty texts have size 0 and may be taken. The same input gives the same mix.
     """
     mark = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select(
+    rows = written(docs.select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
         count_words("text").alias("size"), mark.alias("mark"),
-    ).withColumn("draw", F.shiftrightunsigned("mark", 64 - DIGIT_BITS * DIGITS)).checkpoint()
+    ).withColumn("draw", F.shiftrightunsigned("mark", 64 - DIGIT_BITS * DIGITS)))
     sources = rows.groupBy("key").agg(F.max("source").alias("source"), F.sum("size").alias("source_size"))
     targets = set_targets(sources, weights, share, max_epochs).withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1)))
-    targets = targets.withColumn("more", F.col("target") - F.col("whole") * F.col("source_size")).checkpoint()
+    targets = written(targets.withColumn("more", F.col("target") - F.col("whole") * F.col("source_size")))
     targets = targets.join(draw_limits(rows, targets.where("more > 0")), "key", "left")
     return rows.join(targets, "key").select(
         "doc_id", "size", "source_size", "target", (F.col("whole") + F.coalesce((F.col("draw") <= F.col("last")).cast("long"), F.lit(0))).alias("copies"), "mark"

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.grouping import connected_components, in_blocks, map_groups
+from tarmac.llm.grouping import connected_components, in_blocks, map_groups, written
 from tarmac.llm.words import LOWER_CODES, chunks, find_words, span_hashes, text_of, window_hashes
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BYTES = 10, 4, 2
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if their texts link. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = docs.mapInArrow(sign(shingle_words), "doc_id long, n_shingles long, print binary, signature binary").checkpoint()
+    signed = written(docs.mapInArrow(sign(shingle_words), "doc_id long, n_shingles long, print binary, signature binary"))
     classes = signed.where("print is not null and doc_id is not null").groupBy("print", "signature").agg(F.min("doc_id").alias("id"))
     keyed = classes.select("id", F.explode(chunk_keys()).alias("group"))
     shared = keyed.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")

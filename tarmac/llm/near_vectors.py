@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.grouping import connected_components, in_blocks, map_groups
+from tarmac.llm.grouping import connected_components, in_blocks, map_groups, written
 from tarmac.llm.near_texts import reach
 
 TABLES, CELL_BITS = 5, 12
@@ -138,7 +138,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         " and forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"
     )
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
-    classes = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    classes = written(rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     sample: dict[int, list] = {}
     for row in classes.select("embedding", "id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["embedding"].to_pylist():
         sample.setdefault(len(row), []).append(row)
@@ -148,7 +148,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     placed = classes.mapInArrow(place(codes), f"table long, cell long, own boolean, code long, label string, id long, copies long, embedding {kind}")
     placed = placed.withColumn("width", F.size("embedding").cast("long")).withColumn("group", F.xxhash64("label", "width", "table", "cell"))
     filled = placed.groupBy("group").agg(F.count("*").alias("n"), F.max("own").alias("used")).where("used and n > 2").drop("used")
-    found = map_groups(in_blocks(placed.join(filled, "group"), BLOCK_VECTORS), link_cells(threshold), "a long, b long, n long").checkpoint()
+    found = written(map_groups(in_blocks(placed.join(filled, "group"), BLOCK_VECTORS), link_cells(threshold), "a long, b long, n long"))
 
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "id")
     components = connected_components(found.where("b is not null").select("a", "b"))

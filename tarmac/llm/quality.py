@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.grouping import written
 from tarmac.llm.words import chunks, find_words, span_hashes, text_of, window_hashes
 
 SYMBOL = np.zeros(256, bool)
@@ -106,7 +107,7 @@ def judge_quality(
     rows = docs.select("doc_id", "text", F.col(host).cast("string").alias("host"))
     schema = ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", "host string", *(f"{c} long" for c in COUNTS)])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = rows.mapInArrow(count_texts, schema).withColumn("base_failed", failed).checkpoint()
+    judged = written(rows.mapInArrow(count_texts, schema).withColumn("base_failed", failed))
     return judged.join(judge_hosts(judged, max_rate), "host", "left").select(
         "doc_id", *COUNTS, "base_failed", "host_rate", (~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))).alias("kept")
     )
