@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import math
 import os
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +26,16 @@ SHARD_TEXTS = 2048
 SEED_TERMS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 REMEMBERED = 800_000
+LETTERS_AND_MARKS = regex.compile(r"(\p{L}+)([.,;:!?#$%&*]*+)")
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
     """Ids as the tokenizers library gives them for whole texts, each distinct word encoded once.
 
-    Holds for vocabularies that split texts at white space and drop it. A-Z are
-    lowered first, as the vocabulary does, unless a text may hold special tokens.
+    Holds for vocabularies that drop white space, lower letters and mark the end
+    of each run of letters. A-Z are lowered first unless a text may hold special
+    tokens.
     """
 
     def __init__(self, vocabulary: str):
@@ -38,20 +43,56 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        tokens = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def encode_each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode runs of letters together and part them where a token ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(cuts) != len(words):
+            return self.encode_each(words)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words; letters and the marks after them are encoded apart, as the vocabulary splits them."""
+        if len(self.known) > REMEMBERED:  # what came first is met most often
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        texts = [w.decode() for w in words]
+        parts = [m.groups() if (m := LETTERS_AND_MARKS.fullmatch(t)) else (None, t) for t in texts]
+        letters = list({a for a, _ in parts if a})
+        rest = list({b for _, b in parts})
+        ids = dict(zip(rest, self.encode_each(rest)))
+        for begin in range(0, len(letters), 1000):
+            own = letters[begin : begin + 1000]
+            ids.update(zip(own, self.encode_letters(own)))
+        self.known.update((w, ids[a] + ids[b] if a else ids[b]) for w, (a, b) in zip(words, parts))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         data = [(t or "").encode() for t in texts]
         words = [(t if b"<|" in t else t.lower()).split() for t in data]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := list(set().union(*words).difference(self.known)):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        found = set().union(*words)
+        if new := found.difference(self.known):
+            self.learn(list(new))
+            if lost := found.difference(self.known):
+                self.learn(list(lost))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, which keeps the words of earlier tasks."""
+    return WordTokenizer(vocabulary)
+
+
 class LexicalIndex:
     """BM25 inverted index over token ids of a shard's documents."""
 
@@ -113,6 +154,7 @@ def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, in
 
 def pack(window: int):
     def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         order = np.argsort([-len(x) for x in rows["ids"].to_pylist()], kind="stable")
         rows = rows.take(pa.array(order))
         docs = [np.frombuffer(x, "<u4") for x in rows["ids"].to_pylist()]
@@ -146,7 +188,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, windo
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def tokenize(batches):
-        tokenizer = WordTokenizer(vocabulary.value)
+        tokenizer = word_tokenizer(vocabulary.value)
         for batch in chunks(batches, "text"):
             ids = [x + end for x in tokenizer.encode(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], pa.array(ids, pa.binary())], ["doc_id", "shard", "ids"])
