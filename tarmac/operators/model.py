@@ -121,7 +121,9 @@ def coefficient_tests(model: LinearRegressionModel, predictors: Sequence[str] =
         errors = list(summary.coefficientStandardErrors)
         t_values = list(summary.tValues)
         p_values = list(summary.pValues)
-    except Exception:
+    except Exception as error:
+        if "available for this LinearRegressionModel" not in str(error):
+            raise
         errors = t_values = p_values = [None] * (len(predictors) + 1)
     out = []
     for i, (term, est) in enumerate(coefficients(model, predictors)):
@@ -181,7 +183,7 @@ def holdout_metrics(scored: DataFrame, label: str = MODEL_LABEL, prediction: str
     mse = F.col("sse") / n
     return agg.select(
         n.cast("long").alias("n"),
-        (1 - F.col("sse") / (F.col("var_y") * n)).alias("r2"),
+        (1 - F.try_divide(F.col("sse"), F.col("var_y") * n)).alias("r2"),
         F.sqrt(mse).alias("rmse"),
         mse.alias("mse"),
         (F.col("var_p") + (F.col("mean_p") - F.col("mean_y")) ** 2).alias("explained_variance"),

@@ -134,7 +134,8 @@ def _bandwidths(freq: DataFrame) -> dict[str, dict[str, float]]:
         n = int(r["n"])
         if n < 2:
             continue
-        s = math.sqrt(ss[r["col_name"]] / (n - 1))
+        # Rounding of the mean leaves a tiny deviation between equal values.
+        s = 0.0 if r["lo"] == r["hi"] else math.sqrt(ss[r["col_name"]] / (n - 1))
         iqr = r["q"][1] - r["q"][0]
         spread = min(s, iqr / 1.34)
         if spread == 0:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tarmac.columns import EXPORT_FIELDS
 from tarmac.functions.text import rule_problem, single_pass_is_exact, replace_by_rule_columns
 from tarmac.operators import cleaning
-from tarmac.operators.ordering import order_small
 from tarmac.sources.csv_files import read_csv, write_csv
 from tarmac.sources.export_lines import (
     TYPED_SCHEMA,
@@ -35,9 +34,6 @@ from tarmac.workspace import fresh_dir, work_root
 EXPORT_KEY = ("file_name", "line_no")
 # Partitions of the export store: a fixed number of file-name hash buckets.
 FILE_BUCKETS = 1024
-# Rules become literal expressions on the driver; a rule table is a short,
-# hand-written configuration, and this bound keeps it that way.
-MAX_RULES = 1000
 # Lines per written text chunk: each task writes whole chunks, so one very
 # large export file is spread over many tasks instead of landing in one.
 FILE_CHUNK_LINES = 100_000
@@ -72,11 +68,17 @@ def validate_exports(lines: DataFrame, out_dir: str) -> ValidatedExports:
     stored = spark.read.parquet(f"{out_dir}/parsed")
     accepted = typed_rows(stored.filter(F.col("outcome") == "accepted"))
     rejected = rejected_lines(stored.filter(F.col("outcome") == "rejected"))
-    counts = stored.groupBy("file_name").agg(
-        F.count_if(F.col("outcome") == "accepted").alias("accepted"),
-        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
-    )
-    return ValidatedExports(accepted, rejected, counts)
+    counts_path = f"{out_dir}/counts"
+    count_outcomes(lines, stored).write.parquet(counts_path)
+    return ValidatedExports(accepted, rejected, spark.read.parquet(counts_path))
+
+
+def count_outcomes(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Accepted and rejected lines of every file, also of files that hold only a header."""
+    outcome = parsed.select("file_name", F.col("reason").isNull().cast("long").alias("accepted"), F.lit(1).cast("long").alias("n"))
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", F.lit(0).cast("long").alias("accepted"), F.lit(0).cast("long").alias("n"))
+    sums = outcome.unionByName(headers).groupBy("file_name").agg(F.sum("accepted").alias("accepted"), F.sum("n").alias("n"))
+    return sums.select("file_name", "accepted", (F.col("n") - F.col("accepted")).alias("rejected"))
 
 
 def run_validate_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +90,8 @@ def run_validate_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
 def run_export_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected line counts of each export file (its header line
     not counted), as the validation job reports them; one row per file."""
-    result = validate_exports(read_export_lines(spark, folder), fresh_dir(spark, "validated"))
-    return order_small(result.counts.select("file_name", "accepted", "rejected"), "file_name")
+    lines = read_export_lines(spark, folder)
+    return count_outcomes(lines, parse_export_lines(lines)).orderBy("file_name")
 
 
 def run_drop_sentinel_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,9 +225,7 @@ def replace_in_files(
     bound the lines any one task writes, however large a single file is.
     """
     spark = lines.sparkSession
-    rule_rows = rules.select("rule_id", "old_text", "new_text").limit(MAX_RULES + 1).collect()
-    if len(rule_rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} replacement rules; split the rule table")
+    rule_rows = rules.select("rule_id", "old_text", "new_text").collect()
     fast, slow, bad = [], [], []
     for r in rule_rows:
         problem = rule_problem(r["old_text"], r["new_text"])
@@ -238,28 +238,27 @@ def replace_in_files(
 
     lines = spread(lines)
     parts: list[DataFrame] = []
-    if fast:
-        out = F.col("line")
-        for r in fast:
-            replaced_line = F.replace(F.col("line"), F.lit(r["old_text"]), F.lit(r["new_text"]))
-            out = F.when(F.col("rule_id") == F.lit(r["rule_id"]), replaced_line).otherwise(out)
-        ids = F.array(*[F.lit(r["rule_id"]).cast("int") for r in fast])
-        parts.append(
-            lines.select("file_name", "line_no", "line", F.explode(ids).alias("rule_id"))
-            .select("rule_id", "file_name", "line_no", out.alias("line"))
-        )
-    if slow:
+    by_rule = ["rule_id", "file_name", "line_no"]
+
+    def with_rules(chosen: list) -> DataFrame:
+        """Every line once for each of the rules, with the rule's texts."""
         items = F.array(*[
             F.struct(F.lit(r["rule_id"]).cast("int").alias("rule_id"),
                      F.lit(r["old_text"]).alias("old"), F.lit(r["new_text"]).alias("new"))
-            for r in slow
+            for r in chosen
         ])
-        parts.append(
-            lines.select("file_name", "line_no", "line", F.inline(items))
-            .select("rule_id", "file_name", "line_no",
-                    replace_by_rule_columns("line", "old", "new").alias("line"))
-        )
+        return lines.select("file_name", "line_no", "line", F.inline(items))
+
+    if fast:
+        parts.append(with_rules(fast).select(*by_rule, F.replace("line", F.col("old"), F.col("new")).alias("line")))
+    if slow:
+        # Only lines that hold the text need the UDF; the others pass as they are.
+        pairs = with_rules(slow)
+        found = F.coalesce(F.contains("line", "old"), F.lit(False))
+        parts.append(pairs.filter(~found).select(*by_rule, "line"))
+        parts.append(pairs.filter(found).select(*by_rule, replace_by_rule_columns("line", "old", "new").alias("line")))
     unrunnable = spark.createDataFrame(bad, "rule_id int, old_text string, new_text string, problem string")
+    unrunnable.write.parquet(f"{out_dir}/unrunnable_rules")
     if not parts:
         empty = spark.createDataFrame([], "rule_id int, file_name string, line_no int, line string")
         return ReplacedFiles(empty, unrunnable)

@@ -29,21 +29,19 @@ from pyspark.sql import types as T
 
 from tarmac.columns import EXPORT_FIELDS, EXPORT_TEXT_FIELDS
 from tarmac.sources.tables import spread
-from tarmac.workspace import work_root
+from tarmac.workspace import fresh_dir
 
 # One field after its leading comma: quoted segments or characters other than comma and quote.
 FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+)'
 # A whole integer field: blanks, optional sign, digits, optional point and
 # zeros, blanks. Group 1 is the sign and group 2 the digits without leading
 # zeros; more than ten such digits can never fit an INT.
-INT_FIELD_PATTERN = r"^[ \t]*([+-]?)0*([0-9]{1,10})(?:\.0*)?[ \t]*$"
+INT_FIELD_PATTERN = r"^[ \t]*([+-]?)0*([0-9]{1,10})(?:\.0*)?[ \t]*\z"
 MISSING_MARKERS = ("NA", "")
-SPREADSHEET_PREFIX = "cleanFlights"
+SPREADSHEET_PREFIX = "cleanFlights_"
 PLAIN_PREFIX = "flights_"
 
 REASONS = ("header", "empty", "field_count", "bad_number")
-# Most distinct header texts listed to find repeated header lines without a join.
-MAX_HEADER_TEXTS = 1000
 
 TYPED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -91,24 +89,17 @@ def is_plain_file(file_name: Column | str = "file_name") -> Column:
 
 def _attach_headers(lines: DataFrame) -> DataFrame:
     """Lines other than line 1, as (file_name, line_no, text, header), where
-    header is the file's first line wherever the text could equal it."""
+    header is the file's first line if the text equals it, else NULL."""
     base = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
-    headers = base.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
-    body = base.filter(F.col("line_no") != 1)
-    if lines.isStreaming:
-        return spread(body).join(headers, "file_name", "left")
-    # One row per file, written once: both the listing of header texts and
-    # the join of candidate lines read it instead of scanning the lines again.
-    work_root(lines.sparkSession)
-    headers = headers.checkpoint(eager=True)
-    texts = [r[0] for r in headers.select("header").distinct().limit(MAX_HEADER_TEXTS + 1).collect()]
-    if len(texts) > MAX_HEADER_TEXTS:
-        return spread(body).join(headers, "file_name", "left")
-    maybe = F.col("text").isin(texts) if texts else F.lit(False)
-    # A line unlike every header text cannot equal its own file's header.
-    plain = spread(body.filter(~maybe)).select("*", F.lit(None).cast("string").alias("header"))
-    candidates = body.filter(maybe).join(headers, "file_name", "left")
-    return plain.unionByName(candidates)
+    headers = base.filter(F.col("line_no") == 1).select("file_name", "text", F.col("text").alias("header"))
+    if not lines.isStreaming:
+        # One row per file. Written first, its size is known, so Spark
+        # broadcasts it while it is small and joins on both columns otherwise.
+        path = fresh_dir(lines.sparkSession, "export_headers")
+        headers.write.parquet(path)
+        headers = lines.sparkSession.read.parquet(path)
+    body = spread(base.filter(F.col("line_no") != 1))
+    return body.join(headers, ["file_name", "text"], "left").select("file_name", "line_no", "text", "header")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -120,10 +111,6 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     typed columns (meaningful when ``reason`` is NULL).
 
     A line is a repeated header when it equals its own file's first line.
-    Exports share a handful of header texts, so only lines equal to one of
-    them are joined to their file's header; every other line is parsed where
-    it was read, without a shuffle. When the header texts are not few (more
-    than ``MAX_HEADER_TEXTS``), every line is joined on ``file_name``.
     """
     if "header" in lines.columns:
         # The caller already knows each file's first line (whole-file reads).
@@ -207,6 +194,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def file_name_of(path: Column) -> Column:
+    """The last part of a file's path, with characters that the path encodes restored."""
+    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def file_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Explode whole-file rows (``file_name``, ``value``) into numbered lines.
 
@@ -240,6 +232,6 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     task, which suits exports of bounded size.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
+        file_name_of(F.input_file_name()).alias("file_name"), "value"
     )
     return file_lines(files)

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tarmac.workspace import remove_own_folder
 
-# Most partition values a merge lists to prune the store read statically.
-MAX_LISTED_PARTITIONS = 10_000
 
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -30,7 +28,9 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         df = reader.parquet(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -53,6 +53,7 @@ def upsert_by_key(
         raise ValueError("the partition column must be part of the key")
     spark = batch.sparkSession
     schema = batch.schema
+    finish_stopped_merges(spark, path, schema, partition_by)
     if resolve is None:
         # Replacing by key needs one row per key in the batch itself.
         batch = batch.dropDuplicates(list(key))
@@ -74,20 +75,33 @@ def upsert_by_key(
     remove_own_folder(spark, staging)
 
 
+def finish_stopped_merges(spark: SparkSession, path: str, schema, partition_by: str) -> None:
+    """Swap in the partitions of merges that stopped between staging and the end of the swap.
+
+    A complete staging folder that is still there belongs to such a merge, for
+    a merge that ends removes its own. It is marked as applied and left alone
+    from then on.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.staging-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for done in sorted(fs.globStatus(pattern) or [], key=lambda s: s.getModificationTime()):
+        staging = done.getPath().getParent()
+        applied = jvm.org.apache.hadoop.fs.Path(staging, "_APPLIED")
+        if not fs.exists(applied):
+            _write_partitions(spark.read.schema(schema).parquet(staging.toString()), path, partition_by)
+            fs.create(applied).close()
+
+
 def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
     """The stored rows in partitions that ``batch`` has rows for.
 
     The batch's partition values (days, for a store partitioned by date) are
     listed first, so the store read carries a static partition filter and
-    only those folders are scanned, whatever the size estimates say. Past
-    ``MAX_LISTED_PARTITIONS`` values the list is not built; a semi-join on
-    the partition column is used instead, which Spark prunes dynamically
-    when it can broadcast the batch's values.
+    only those folders are scanned, whatever the size estimates say. There is
+    one value for each folder that the merge will write.
     """
-    touched = batch.select(partition_by).distinct()
-    values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return stored.join(touched, partition_by, "left_semi")
+    values = [r[0] for r in batch.select(partition_by).distinct().collect()]
     col = F.col(partition_by)
     present = [v for v in values if v is not None]
     keep = col.isin(present) if present else F.lit(False)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+FEW_PIECES = 8
 SAVE_MODES = ("error", "errorifexists", "append", "overwrite", "ignore")
 
 
@@ -72,12 +73,12 @@ def run_sql(df: DataFrame, sql: str, view: str = "flight_view") -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the input arrives in fewer
-    pieces than there are cores (for example one small file with a single row
-    group), so CPU-heavy steps run in parallel. Inputs that already come in
-    enough pieces are returned unchanged, without a shuffle."""
+    than ``FEW_PIECES`` pieces (for example one file with a single row group),
+    so CPU-heavy steps run in parallel. That many pieces hold about a gigabyte
+    at most; larger inputs are returned unchanged, without a shuffle."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_PIECES):
         return df.repartition(cores)
     return df

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tarmac.columns import EXPORT_FIELDS
 from tarmac.functions.scalar import delayed
 from tarmac.operators import cleaning
-from tarmac.sources.export_lines import file_lines, is_plain_file, parse_export_lines, typed_rows
+from tarmac.sources.export_lines import file_lines, file_name_of, is_plain_file, parse_export_lines, typed_rows
 from tarmac.sources.store import upsert_by_key
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,7 +82,7 @@ def stream_clean_flights_csv(spark: SparkSession, landing: str, out_path: str, c
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
+        file_name_of(F.input_file_name()).alias("file_name"), "value"
     )
     lines = file_lines(files.filter(is_plain_file()))
     cleaned = cleaning.clean_records(typed_rows(parse_export_lines(lines)))

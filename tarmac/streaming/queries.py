@@ -15,9 +15,9 @@ from tarmac.workspace import fresh_dir
 
 
 def record_files(folder: str) -> str:
-    """Pattern for the Parquet files of the flights table in ``folder``; the
-    table may be one file or a folder of files."""
-    return f"{folder.rstrip('/')}/flights.parquet*"
+    """Pattern that matches the flights table in ``folder`` and nothing beside
+    it; the table may be one file or a folder of files."""
+    return f"{folder.rstrip('/')}/flights.parque[t]"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
