@@ -18,12 +18,18 @@ from tarmac.llm.grouping import written
 
 WORDS = r"[^\x20\x09-\x0D]++"
 DIGIT_BITS, DIGITS = 12, 4
+SALTS = 32
 
 
 def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
+def for_each_salt(sources: DataFrame) -> DataFrame:
+    """One row for each source and salt, so that a source with many documents joins in many tasks."""
+    return sources.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+
+
 def set_targets(sources: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
     """Adds target to the columns key and source_size, one row for each source.
 
@@ -51,7 +57,7 @@ def draw_limits(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     found = wanted.select("key", F.col("more").alias("left"), F.lit(0).cast("long").alias("last"))
     for digit in range(DIGITS):
         rest = DIGIT_BITS * (DIGITS - 1 - digit)
-        inside = rows.join(found.drop("size"), "key").where(F.shiftright("draw", rest + DIGIT_BITS) == F.col("last"))
+        inside = rows.join(for_each_salt(found.drop("size")), ["key", "salt"]).where(F.shiftright("draw", rest + DIGIT_BITS) == F.col("last"))
         ranges = inside.groupBy("key", F.shiftright("draw", rest).alias("next")).agg(F.sum("size").alias("size"), F.first("left").alias("left"))
         ordered = Window.partitionBy("key").orderBy("next")
         ranges = ranges.withColumn("before", F.sum("size").over(ordered) - F.col("size")).where(F.col("before") < F.col("left"))
@@ -73,12 +79,12 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     rows = written(docs.select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
         count_words("text").alias("size"), mark.alias("mark"),
-    ).withColumn("draw", F.shiftrightunsigned("mark", 64 - DIGIT_BITS * DIGITS)))
+    ).withColumn("draw", F.shiftrightunsigned("mark", 64 - DIGIT_BITS * DIGITS)).withColumn("salt", F.pmod("mark", F.lit(SALTS).cast("long"))))
     sources = rows.groupBy("key").agg(F.max("source").alias("source"), F.sum("size").alias("source_size"))
     targets = set_targets(sources, weights, share, max_epochs).withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1)))
     targets = written(targets.withColumn("more", F.col("target") - F.col("whole") * F.col("source_size")))
     targets = targets.join(draw_limits(rows, targets.where("more > 0")), "key", "left")
-    return rows.join(targets, "key").select(
+    return rows.join(for_each_salt(targets), ["key", "salt"]).select(
         "doc_id", "size", "source_size", "target", (F.col("whole") + F.coalesce((F.col("draw") <= F.col("last")).cast("long"), F.lit(0))).alias("copies"), "mark"
     )
 
