@@ -94,6 +94,19 @@ def fit_linear(train: DataFrame, predictors: Sequence[str] = MODEL_PREDICTORS, l
     return lr.fit(assembled)
 
 
+def objective_history(train: DataFrame, predictors: Sequence[str] = MODEL_PREDICTORS, label: str = MODEL_LABEL) -> list[float]:
+    """Half the mean squared residual at the start and after each iteration of an iterative least-squares fit.
+
+    The start has the label's mean as intercept and no slopes.
+    """
+    rows = spread(train.select(*predictors, label))
+    lr = LinearRegression(featuresCol="features", labelCol=label, solver="l-bfgs", regParam=0.0, tol=1e-9, maxIter=500)
+    history = list(lr.fit(assemble_features(rows, predictors)).summary.objectiveHistory)
+    # The solver works on a standardised label.
+    start = rows.agg(F.var_pop(label)).first()[0] / 2
+    return [start * value / history[0] for value in history] if history[0] else [start]
+
+
 def coefficients(model: LinearRegressionModel, predictors: Sequence[str] = MODEL_PREDICTORS) -> list[tuple[str, float]]:
     """(term, estimate) pairs, intercept last."""
     coefs = [float(v) for v in model.coefficients.toArray()]
@@ -114,17 +127,16 @@ def coefficient_tests(model: LinearRegressionModel, predictors: Sequence[str] =
     """Standard errors, t values and two-sided p values, intercept last.
 
     They are NULL when the normal equations were singular and no inference is
-    available.
+    available, or when there are no more rows than coefficients.
     """
     summary = model.summary
-    try:
-        errors = list(summary.coefficientStandardErrors)
-        t_values = list(summary.tValues)
-        p_values = list(summary.pValues)
-    except Exception as error:
-        if "available for this LinearRegressionModel" not in str(error):
-            raise
-        errors = t_values = p_values = [None] * (len(predictors) + 1)
+    errors = t_values = p_values = [None] * (len(predictors) + 1)
+    if summary.numInstances > len(errors):
+        try:
+            errors, t_values, p_values = summary.coefficientStandardErrors, summary.tValues, summary.pValues
+        except Exception as error:
+            if "available for this LinearRegressionModel" not in str(error):
+                raise
     out = []
     for i, (term, est) in enumerate(coefficients(model, predictors)):
         se, t, p = errors[i], t_values[i], p_values[i]

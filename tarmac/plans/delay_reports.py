@@ -32,6 +32,19 @@ SELECT col_name, n, mean, stddev, min, max FROM (
 ) ORDER BY k
 """
 
+# Minutes of delay by cause, as the dashboard names them.
+DASHBOARD_CAUSES = {
+    "carrier_min": "CarrierDelay", "weather_min": "WeatherDelay", "nas_min": "NASDelay",
+    "security_min": "SecurityDelay", "late_aircraft_min": "LateAircraftDelay",
+}
+
+DELAY_DASHBOARD_SQL = f"""
+SELECT Month, UniqueCarrier, Origin, count(*) AS n_flights, count(*) FILTER (WHERE ArrDelay > 0) AS n_delayed,
+       count(*) FILTER (WHERE Cancelled = 1) AS n_cancelled, avg(DepDelay) AS avg_dep_delay, avg(ArrDelay) AS avg_arr_delay,
+       {', '.join(f'CAST(coalesce(sum({c}), 0) AS BIGINT) AS {n}' for n, c in DASHBOARD_CAUSES.items())}
+FROM flights GROUP BY CUBE (Month, UniqueCarrier, Origin)
+"""
+
 AVG_DELAY_BY_CARRIER_SQL = """
 SELECT UniqueCarrier, avg(DepDelay) AS avg_dep_delay, avg(ArrDelay) AS avg_arr_delay
 FROM flights GROUP BY UniqueCarrier
@@ -165,6 +178,33 @@ def run_sql_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(ROUTE_VIEW_STATEMENT)
 
 
+def delay_dashboard(flights: DataFrame) -> DataFrame:
+    """Flights, lateness, cancellations and delay causes by month, carrier and origin, with all subtotals.
+
+    Records are added up by all three keys first, so the eight groupings only
+    read those sums.
+    """
+    keys = ("Month", "UniqueCarrier", "Origin")
+    total = lambda c: F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")))
+    sums = {
+        "n_flights": F.count("*"), "n_delayed": F.count_if(F.col("ArrDelay") > 0), "n_cancelled": F.count_if(F.col("Cancelled") == 1),
+        "n_dep": F.count("DepDelay"), "dep": total("DepDelay"), "n_arr": F.count("ArrDelay"), "arr": total("ArrDelay"),
+    } | {name: total(column) for name, column in DASHBOARD_CAUSES.items()}
+    groups = flights.groupBy(*keys).agg(*[e.alias(n) for n, e in sums.items()])
+    cube = groups.cube(*keys).agg(*[F.sum(n).alias(n) for n in sums])
+    return cube.select(
+        *keys, "n_flights", "n_delayed", "n_cancelled",
+        F.try_divide("dep", "n_dep").alias("avg_dep_delay"), F.try_divide("arr", "n_arr").alias("avg_arr_delay"), *DASHBOARD_CAUSES,
+    )
+
+
+def run_delay_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard summary as a catalog table and return it."""
+    table = f"{fresh_database(spark, 'dashboard')}.delay_dashboard"
+    save_table(delay_dashboard(read_flights(spark, folder)), table, "error")
+    return spark.table(table)
+
+
 @dataclass
 class DelayReports:
     """Everything the delay-report application produces."""
