@@ -49,6 +49,12 @@ def _materialize(cells: DataFrame) -> DataFrame:
     return cells.checkpoint(eager=True)
 
 
+def value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(col_name, v, cnt) of each column's values, NULL as 0, written once so that several statistics share one scan."""
+    stacked = _stack(df, cols).select("col_name", F.coalesce(F.col("v"), F.lit(0)).alias("v"))
+    return _materialize(stacked.groupBy("col_name", "v").agg(F.count("*").alias("cnt")))
+
+
 # ---------------------------------------------------------------- histogram
 
 def histogram(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), bins: int = 30) -> DataFrame:
@@ -59,15 +65,18 @@ def histogram(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), bin
     value v falls in bin greatest(ceil((v - o)/w) - 1, 0). A constant column
     gives one bin with lo = hi = its value. NULL values are not counted.
     """
-    spark = df.sparkSession
-    stats = df.agg(*[
-        e for c in cols for e in (F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"))
-    ]).first()
+    return histogram_of_frequencies(_stack(df, cols).withColumn("cnt", F.lit(1)), cols, bins)
+
+
+def histogram_of_frequencies(freq: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
+    """``histogram`` of (col_name, v, cnt) rows."""
+    spark = freq.sparkSession
+    limits = {r["col_name"]: r for r in freq.groupBy("col_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
     width: dict[str, float] = {}
     origin: dict[str, float] = {}
     n_bins: dict[str, int] = {}
     for c in cols:
-        lo, hi = stats[f"{c}__min"], stats[f"{c}__max"]
+        lo, hi = (limits[c]["lo"], limits[c]["hi"]) if c in limits else (None, None)
         if lo is None:
             continue
         if lo == hi:
@@ -81,12 +90,12 @@ def histogram(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), bin
     if not present:
         return spark.createDataFrame([], "col_name string, bin int, lo double, hi double, n bigint")
 
-    stacked = _stack(df, present).filter(F.col("v").isNotNull())
     w_col, o_col = _case_by_column(width), _case_by_column(origin)
     bin_expr = F.when(
         w_col == 0, F.lit(0)
     ).otherwise(F.greatest(F.ceil((F.col("v") - o_col) / w_col) - 1, F.lit(0))).cast("int")
-    counts = stacked.select("col_name", bin_expr.alias("bin")).groupBy("col_name", "bin").count()
+    binned = freq.filter(F.col("col_name").isin(present) & F.col("v").isNotNull()).select("col_name", bin_expr.alias("bin"), "cnt")
+    counts = binned.groupBy("col_name", "bin").agg(F.sum("cnt").alias("count"))
 
     # Every bin from 0 to the last, so empty bins appear with a zero count.
     scaffold = spark.createDataFrame(
@@ -104,14 +113,9 @@ def histogram(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay"), bin
 
 # ------------------------------------------------------------ kernel density
 
-def _log_delay_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(col_name, x, cnt) for x = ln(delay) over delays > 0, NULL delays as 0."""
-    stacked = _stack(df, cols).select("col_name", F.coalesce(F.col("v"), F.lit(0)).alias("v"))
-    return (
-        stacked.filter(F.col("v") > 0)
-        .groupBy("col_name", "v").count()
-        .select("col_name", F.log(F.col("v").cast("double")).alias("x"), F.col("count").alias("cnt"))
-    )
+def _log_delays(freq: DataFrame) -> DataFrame:
+    """(col_name, x, cnt) for x = ln(delay) over delays > 0."""
+    return freq.filter(F.col("v") > 0).select("col_name", F.log(F.col("v").cast("double")).alias("x"), "cnt")
 
 
 def _bandwidths(freq: DataFrame) -> dict[str, dict[str, float]]:
@@ -178,10 +182,15 @@ def kernel_density(df: DataFrame, cols: Sequence[str] = ("DepDelay", "ArrDelay")
     Kernels are summed over distinct values weighted by their frequency, so the
     work is (distinct values) x (grid points), independent of the row count.
     """
-    freq = _log_delay_frequencies(df, cols)
+    return kernel_density_of_frequencies(value_frequencies(df, cols), grid)
+
+
+def kernel_density_of_frequencies(freq: DataFrame, grid: int = GRID_POINTS) -> DataFrame:
+    """``kernel_density`` of (col_name, v, cnt) rows."""
+    freq = _log_delays(freq)
     params = _bandwidths(freq)
     if not params:
-        return df.sparkSession.createDataFrame([], "col_name string, i int, x double, density double")
+        return freq.sparkSession.createDataFrame([], "col_name string, i int, x double, density double")
     return _density_on_grid(freq, params, grid)
 
 
@@ -197,7 +206,7 @@ def kernel_density_binned(
     about 0.1% at the default, and densities stay non-negative. The mesh size
     depends on the spread of the data over the bandwidth, not on the row count.
     """
-    freq = _log_delay_frequencies(df, cols)
+    freq = _log_delays(value_frequencies(df, cols))
     params = _bandwidths(freq)
     if not params:
         return df.sparkSession.createDataFrame([], "col_name string, i int, x double, density double")

@@ -123,34 +123,27 @@ def run_gk_tau_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_association_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Which columns go with arrival delay: the six chi-square tests and the
-    tau of each column towards ArrDelay and back, one row per column."""
+    """How columns go together on the cleaned records: one row for each ordered pair (x, y).
+
+    tau says how well x predicts y, for all pairs of the seven tau columns;
+    statistic, dof and p_value are those of the six chi-square tests against
+    ArrDelay. What was not measured for a pair is NULL.
+    """
     cleaned = cleaning.clean_records(read_flights(spark, folder))
     chi, tau = stats.association_tests(cleaned, CHI_SQUARE_COLUMNS, "ArrDelay", TAU_COLUMNS)
-    towards = tau.filter(F.col("y") == "ArrDelay").select(
-        F.col("x").alias("col_name"), F.col("tau").alias("tau_to_arr_delay")
-    )
-    back = tau.filter(F.col("x") == "ArrDelay").select(
-        F.col("y").alias("col_name"), F.col("tau").alias("tau_from_arr_delay")
-    )
-    report = (
-        chi.join(towards, "col_name", "full").join(back, "col_name", "full")
-        .filter(F.col("col_name") != "ArrDelay")
-        .select("col_name", "statistic", "dof", "p_value", "tau_to_arr_delay", "tau_from_arr_delay")
-    )
-    return order_small(report, "col_name")
+    tests = chi.select(F.col("col_name").alias("x"), F.lit("ArrDelay").alias("y"), "statistic", "dof", "p_value")
+    return order_small(tau.select("x", "y", "tau").join(tests, ["x", "y"], "full"), "x", "y")
 
 
 def run_delay_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Binned counts of both delays and densities of their logs, as one long table
-    (kind, col_name, i, x, hi, value)."""
-    flights = read_flights(spark, folder)
-    filled = flights.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in DELAY_COLUMNS])
-    hist = stats.histogram(filled, DELAY_COLUMNS, 30).select(
+    (kind, col_name, i, x, hi, value), both from one table of value frequencies."""
+    freq = stats.value_frequencies(read_flights(spark, folder), DELAY_COLUMNS)
+    hist = stats.histogram_of_frequencies(freq, DELAY_COLUMNS, 30).select(
         F.lit("histogram").alias("kind"), "col_name", F.col("bin").alias("i"),
         F.col("lo").alias("x"), "hi", F.col("n").cast("double").alias("value"),
     )
-    dens = stats.kernel_density(flights, DELAY_COLUMNS).select(
+    dens = stats.kernel_density_of_frequencies(freq).select(
         F.lit("log_density").alias("kind"), "col_name", "i", "x",
         F.lit(None).cast("double").alias("hi"), F.col("density").alias("value"),
     )

@@ -21,8 +21,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tarmac.columns import EXPORT_FIELDS
 from tarmac.functions.scalar import delayed
 from tarmac.operators import cleaning
+from tarmac.plans.store import merge_latest_legs
 from tarmac.sources.export_lines import file_lines, file_name_of, is_plain_file, parse_export_lines, typed_rows
-from tarmac.sources.store import upsert_by_key
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A row counts for its day when it reaches the store within this many hours of the day's start.
@@ -206,8 +206,9 @@ def stream_upsert_flights(records: DataFrame, store_path: str, checkpoint: str)
     changes nothing and replaying a batch is harmless.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, store_path, key=("FlightDate", "UniqueCarrier", "FlightNum", "Origin"),
-                      partition_by="FlightDate", resolve=cleaning.latest_per_leg)
+        batch.persist()  # its days are listed before its rows are merged
+        merge_latest_legs(batch, store_path)
+        batch.unpersist()
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run_once(writer)

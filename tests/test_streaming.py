@@ -41,17 +41,42 @@ def test_stream_clean_equals_batch(spark, flights, split_files, scratch):
     assert _multiset(spark.read.parquet(f"{scratch}/out")) == _multiset(cleaning.clean_records(flights))
 
 
+def _in_two_runs(spark, flights, split_files, scratch, job):
+    """Run ``job`` on half of the files, stop, and run it again after the others have arrived."""
+    landed = f"{scratch}/landed"
+    os.makedirs(landed)
+    for half in ((0, 1), (2, 3)):
+        for k in half:
+            os.symlink(f"{split_files}/part{k}", f"{landed}/part{k}")
+        job(_stream(spark, flights, landed))
+
+
 def test_stream_dedupe_resumes_without_repeats(spark, flights, split_files, scratch):
-    first = f"{scratch}/first"
-    os.makedirs(first)
-    for k in range(2):
-        os.symlink(f"{split_files}/part{k}", f"{first}/part{k}")
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.stream_dedupe_flight_records(_stream(spark, flights, first), out, ck)
-    for k in range(2, 4):
-        os.symlink(f"{split_files}/part{k}", f"{first}/part{k}")
-    jobs.stream_dedupe_flight_records(_stream(spark, flights, first), out, ck)
-    assert _multiset(spark.read.parquet(out)) == _multiset(cleaning.dedupe_records(flights))
+    _in_two_runs(spark, flights, split_files, scratch, lambda s: jobs.stream_dedupe_flight_records(s, f"{scratch}/out", f"{scratch}/ck"))
+    assert _multiset(spark.read.parquet(f"{scratch}/out")) == _multiset(cleaning.dedupe_records(flights))
+
+
+def test_stream_clean_resumes(spark, flights, split_files, scratch):
+    _in_two_runs(spark, flights, split_files, scratch, lambda s: jobs.stream_clean_flights(s, f"{scratch}/out", f"{scratch}/ck"))
+    assert _multiset(spark.read.parquet(f"{scratch}/out")) == _multiset(cleaning.clean_records(flights))
+
+
+def test_stream_share_resumes(spark, flights, split_files, scratch):
+    _in_two_runs(spark, flights, split_files, scratch, lambda s: jobs.stream_delayed_share_by_origin(s, f"{scratch}/out", f"{scratch}/ck"))
+    assert spark.read.parquet(f"{scratch}/out").agg(F.sum("n_flights")).first()[0] == flights.count()
+
+
+def test_stream_daily_counts_resume(spark, flights, split_files, scratch):
+    _in_two_runs(spark, flights, split_files, scratch,
+                 lambda s: jobs.stream_daily_delays_late_cutoff(s, f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck"))
+    totals = spark.read.parquet(f"{scratch}/out").agg(F.sum(F.col("n_flights") + F.col("n_late")), F.sum("n_late")).first()
+    assert tuple(totals) == (flights.count(), spark.read.parquet(f"{scratch}/late").count())
+
+
+def test_stream_upsert_resumes(spark, flights, split_files, scratch):
+    _in_two_runs(spark, flights, split_files, scratch, lambda s: jobs.stream_upsert_flights(s, f"{scratch}/legs", f"{scratch}/ck"))
+    got = spark.read.parquet(f"{scratch}/legs").select(*flights.columns)
+    assert _multiset(got) == _multiset(cleaning.latest_per_leg(flights))
 
 
 def test_stream_share_equals_batch(spark, flights, split_files, scratch):
