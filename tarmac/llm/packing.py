@@ -15,7 +15,6 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ SHARD_TEXTS = 2048
 SEED_TERMS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 REMEMBERED = 800_000
-LETTERS_AND_MARKS = regex.compile(r"(\p{L}+)([.,;:!?#$%&*]*+)")
+MARKS = ".,;:!?#$%&*"
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -63,27 +62,33 @@ class WordTokenizer:
 
     def learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words; letters and the marks after them are encoded apart, as the vocabulary splits them."""
-        if len(self.known) > REMEMBERED:  # what came first is met most often
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         texts = [w.decode() for w in words]
-        parts = [m.groups() if (m := LETTERS_AND_MARKS.fullmatch(t)) else (None, t) for t in texts]
-        letters = list({a for a, _ in parts if a})
-        rest = list({b for _, b in parts})
-        ids = dict(zip(rest, self.encode_each(rest)))
-        for begin in range(0, len(letters), 1000):
-            own = letters[begin : begin + 1000]
-            ids.update(zip(own, self.encode_letters(own)))
-        self.known.update((w, ids[a] + ids[b] if a else ids[b]) for w, (a, b) in zip(words, parts))
+        heads = [t.rstrip(MARKS) for t in texts]
+        heads = [h if h.isalpha() else "" for h in heads]
+        rests = [t[len(h) :] for t, h in zip(texts, heads)]
+        letters = {h: self.known.get(h.encode()) for h in set(heads)}
+        letters[""] = b""
+        new = [h for h, ids in letters.items() if ids is None]
+        for begin in range(0, len(new), 1000):
+            own = new[begin : begin + 1000]
+            letters.update(zip(own, self.encode_letters(own)))
+        others = list(set(rests))
+        ids = dict(zip(others, self.encode_each(others)))
+        self.known.update((h.encode(), letters[h]) for h in new)
+        self.known.update(zip(words, [letters[h] + ids[r] for h, r in zip(heads, rests)]))
+
+    def forget(self) -> None:
+        """Drop the later half of the words: those that came first are met most often."""
+        self.known = dict(islice(self.known.items(), REMEMBERED // 2))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
         data = [(t or "").encode() for t in texts]
         words = [(t if b"<|" in t else t.lower()).split() for t in data]
-        found = set().union(*words)
-        if new := found.difference(self.known):
+        if new := set().union(*words).difference(self.known):
             self.learn(list(new))
-            if lost := found.difference(self.known):
-                self.learn(list(lost))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
