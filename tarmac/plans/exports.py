@@ -56,15 +56,16 @@ class ValidatedExports:
 def validate_exports(lines: DataFrame, out_dir: str) -> ValidatedExports:
     """Parse every line once, then write accepted typed rows and the quarantine.
 
-    The parse result is written once as Parquet, split by outcome; accepted
-    rows, quarantined lines and per-file counts are all read from that write,
+    The parse result is written once as Parquet, split by outcome, with the text
+    of rejected lines only; accepted rows, quarantined lines and per-file counts are all read from that write,
     so the lines are parsed a single time and the lineage stops there.
     """
     spark = lines.sparkSession
     parsed = parse_export_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     )
-    parsed.write.partitionBy("outcome").parquet(f"{out_dir}/parsed")
+    kept_text = F.when(F.col("reason").isNotNull(), F.col("text")).alias("text")
+    parsed.select("file_name", "line_no", kept_text, "reason", *EXPORT_FIELDS, "outcome").write.partitionBy("outcome").parquet(f"{out_dir}/parsed")
     stored = spark.read.parquet(f"{out_dir}/parsed")
     accepted = typed_rows(stored.filter(F.col("outcome") == "accepted"))
     rejected = rejected_lines(stored.filter(F.col("outcome") == "rejected"))

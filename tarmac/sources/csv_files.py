@@ -23,10 +23,14 @@ CSV_OPTIONS = {
 }
 
 
+# Quoted text may hold line breaks, so a file is read by one task; this bounds its size.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write rows as headed CSV part files; fails if ``path`` exists unless
     ``mode`` is overwrite (or append)."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import CHI_SQUARE_COLUMNS, TAU_COLUMNS
 from tarmac.operators import model, stats
-from tarmac.plans import audits, delay_model, delay_reports, statistics
-from tarmac.sources.tables import read_flights
+from tarmac.plans import audits, delay_model, delay_reports, exports, statistics
+from tarmac.sources.export_lines import parse_export_lines, rejected_lines, typed_rows
+from tarmac.sources.tables import read_export_lines, read_flights
 from tarmac.workspace import fresh_database
 
 
@@ -64,3 +65,15 @@ def test_audit_keeps_every_record_in_one_table(spark, small_dir, scratch):
     assert audited.checked.columns == flights.columns
     assert audited.checked.count() + audited.quarantined.count() == flights.distinct().count()
     assert audited.checked.filter("CRSElapsedTime <= 0").count() == 0 < audited.quarantined.count()
+
+
+def test_validation_keeps_typed_rows_and_rejected_text(spark, medium_dir, scratch):
+    lines = read_export_lines(spark, medium_dir)
+    result = exports.validate_exports(lines, f"{scratch}/validated")
+    parsed = parse_export_lines(lines)
+    for found, expected in ((result.accepted, typed_rows(parsed)), (result.rejected, rejected_lines(parsed))):
+        assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    assert result.rejected.count() > 0
+    sums = result.counts.agg(F.sum("accepted"), F.sum("rejected")).first()
+    assert tuple(sums) == (result.accepted.count(), result.rejected.count())
+    assert spark.read.parquet(f"{scratch}/validated/parsed").filter("outcome = 'accepted' and text is not null").count() == 0

@@ -109,17 +109,18 @@ def test_stream_upsert_equals_batch(spark, flights, split_files, scratch):
     assert _multiset(got) == _multiset(cleaning.latest_per_leg(flights))
 
 
-def test_stream_csv_equals_batch_clean(spark, small_dir, scratch):
+def test_stream_csv_resumes_and_equals_batch_clean(spark, small_dir, scratch):
     lines = read_export_lines(spark, small_dir)
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     by_file = {}
     for r in lines.orderBy("file_name", "line_no").collect():
         by_file.setdefault(r.file_name, []).append(r.line)
-    for name, content in by_file.items():
-        with open(f"{landing}/{name}", "w", encoding="utf-8", newline="") as f:
-            f.write("\n".join(content) + "\n")
-    out = f"{scratch}/out"
-    jobs.stream_clean_flights_csv(spark, landing, out, f"{scratch}/ck", max_files_per_trigger=1)
+    out, names = f"{scratch}/out", sorted(by_file)
+    for landed in (names[::2], names[1::2]):
+        for name in landed:
+            with open(f"{landing}/{name}", "w", encoding="utf-8", newline="") as f:
+                f.write("\n".join(by_file[name]) + "\n")
+        jobs.stream_clean_flights_csv(spark, landing, out, f"{scratch}/ck", max_files_per_trigger=1)
     got = spark.read.parquet(out)
     assert _multiset(got) == _multiset(exports.clean_export_rows(lines))
