@@ -69,6 +69,58 @@ def map_groups(rows: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.Table]
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
 
 
+def reach(count: int, near) -> list[tuple[int, int]]:
+    """A spanning forest of `count` items; near(i, others) says which of the others link to item i."""
+    left, forest = np.arange(count), []
+    while len(left):
+        queue, left = [int(left[0])], left[1:]
+        while queue and len(left):
+            item = queue.pop()
+            linked = near(item, left)
+            forest += [(item, int(x)) for x in left[linked]]
+            queue += left[linked].tolist()
+            left = left[~linked]
+    return forest
+
+
+def linked_components(
+    members: DataFrame, sizes: DataFrame, load: Callable[[DataFrame], DataFrame], work: Callable[[pa.Table, np.ndarray], pa.Table], size: int
+) -> DataFrame:
+    """The smallest id that each id can reach over the links `work` finds within groups: id, component.
+
+    `members` has the long columns group and id, `sizes` group and n (its
+    members). `load` adds what `work` compares and keeps id, group and all
+    columns that `members` gained. Groups above `size` are dealt out. Their
+    first block meets every other block, which mostly leaves one large
+    component and few rows outside it. Then only those outside meet all rows,
+    as two rows of one component need no further link. The work grows with the
+    rows times the blocks that the rows outside fill, not with the square of a
+    group of copies.
+    """
+    blocks, own = F.ceil(F.col("n") / size).cast("int"), F.xxhash64("id")
+    block = F.pmod(own, blocks).cast("int")
+    meets = F.when(block == 0, F.sequence(F.least(F.lit(1), blocks - 1), blocks - 1)).otherwise(F.array(block))
+    key = F.when(F.col("n") <= size, F.col("group")).otherwise(F.xxhash64("group", "other"))
+    dealt = load(members.join(sizes, "group")).withColumn("other", F.explode(meets)).withColumn("key", key).drop("other", "group", "n")
+    found = connected_components(map_groups(dealt, work, "a long, b long"))
+    large = sizes.where(F.col("n") > size)
+    if large.isEmpty():
+        return found
+
+    placed = written(members.join(large, "group").join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    parts = placed.groupBy("group", "component").agg(F.count("*").alias("rows"))
+    main = parts.groupBy("group").agg(F.max(F.struct("rows", "component")).alias("main"), F.sum("rows").alias("all"))
+    main = main.select("group", F.col("main.component").alias("main"), (F.col("all") - F.col("main.rows")).alias("outside")).where("outside > 0")
+    left = placed.join(main, "group").select("group", "id", "n", "outside", (F.col("component") == F.col("main")).alias("inside"))
+    askers = F.ceil(F.col("outside") / size).cast("int")
+    asked = F.transform(F.sequence(F.lit(0), askers - 1), lambda a: F.xxhash64("group", a, block))
+    asks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.xxhash64("group", F.pmod(own, askers).cast("int"), b))
+    keys = F.when(F.col("inside"), asked).otherwise(F.array_union(asked, asks))
+    dealt = load(left).withColumn("key", F.explode(keys)).drop("group", "n", "outside", "inside")
+    more = map_groups(dealt, work, "a long, b long")
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: id, component. `links` has the long columns a and b.
 

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.llm.grouping import connected_components, in_blocks, map_groups, written
+from tarmac.llm.grouping import linked_components, reach, written
 from tarmac.llm.words import LOWER_CODES, chunks, find_words, span_hashes, text_of, window_hashes
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BYTES = 10, 4, 2
@@ -83,20 +84,6 @@ def chunk_keys() -> F.Column:
     ])
 
 
-def reach(count: int, near) -> list[tuple[int, int]]:
-    """A spanning forest of `count` items; near(i, others) says which of the others link to item i."""
-    left, forest = np.arange(count), []
-    while len(left):
-        queue, left = [int(left[0])], left[1:]
-        while queue and len(left):
-            item = queue.pop()
-            linked = near(item, left)
-            forest += [(item, int(x)) for x in left[linked]]
-            queue += left[linked].tolist()
-            left = left[~linked]
-    return forest
-
-
 def link_signatures(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Links that hold together all signatures of a group within the distance."""
     ids = rows["id"].to_numpy()
@@ -147,11 +134,13 @@ def link_sets(percent: int):
 
 
 def gather_sets(size: int):
+    """Puts the whole shingle set in place of the text; all other columns stay."""
+
     def run(batches):
         for batch in chunks(batches, "text"):
             shingles, bounds = shingle_sets(batch["text"], size)
             sets = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["group"], batch["n"], pa.array(sets, pa.binary())], ["id", "group", "n", "shingles"])
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
     return run
 
@@ -169,16 +158,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = written(docs.mapInArrow(sign(shingle_words), "doc_id long, n_shingles long, print binary, signature binary"))
     classes = signed.where("print is not null and doc_id is not null").groupBy("print", "signature").agg(F.min("doc_id").alias("id"))
     keyed = classes.select("id", F.explode(chunk_keys()).alias("group"))
-    shared = keyed.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    members = keyed.join(shared, "group").join(classes.select("id", "signature"), "id")
-    alike = map_groups(in_blocks(members, BLOCK_TEXTS).select("key", "id", "signature"), link_signatures, "a long, b long")
-    groups = connected_components(alike)
-
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    chosen = groups.join(sizes, "component").select("id", F.col("component").alias("group"), "n")
-    sets = docs.join(chosen, docs.doc_id == chosen.id).select("id", "group", "n", "text").mapInArrow(gather_sets(shingle_words), "id long, group long, n long, shingles binary")
-    linked = map_groups(in_blocks(sets, BLOCK_TEXTS).select("key", "id", "shingles"), link_sets(percent), "a long, b long")
-    components = connected_components(linked)
+    shared = written(keyed.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"))
+    groups = linked_components(keyed, shared, lambda rows: rows.join(classes.select("id", "signature"), "id"), link_signatures, BLOCK_TEXTS)
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        texts = docs.join(rows, docs.doc_id == rows.id).select(*rows.columns, "text")
+        return texts.mapInArrow(gather_sets(shingle_words), T.StructType([*rows.schema, T.StructField("shingles", T.BinaryType())]))
+
+    groups = groups.select("id", F.col("component").alias("group"))
+    sizes = written(groups.groupBy("group").agg(F.count("*").alias("n")))
+    components = linked_components(groups, sizes, with_sets, link_sets(percent), BLOCK_TEXTS)
 
     classes = classes.join(components, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
     return signed.join(classes, "print", "left").select(

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.grouping import connected_components, in_blocks, map_groups, written
-from tarmac.llm.near_texts import reach
+from tarmac.llm.grouping import connected_components, in_blocks, map_groups, reach, written
 
 TABLES, CELL_BITS = 5, 12
 BITS = TABLES * CELL_BITS
