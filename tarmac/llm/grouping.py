@@ -131,9 +131,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     state = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        # A node's larger neighbours move to its smallest one. The hub of a group has no smaller one and keeps its rows.
+        least = edges.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "b")
+        large = edges.join(least, "b", "left").select("a", F.coalesce("root", "b").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
         edges = written(small.select("e.a", "e.b").where("a <> b").distinct())

@@ -1,30 +1,49 @@
 """Near-duplicate vectors: learned binary codes, multi-index Hamming tables, exact cosine on the original vectors.
 
 Iterative quantisation turns the principal axes of a bounded sample so that the
-signs of the turned vectors are balanced and lose little. The code of 60 bits is
-cut into 5 tables. A vector lies in one cell of each table and looks into that
-cell and those one bit away. A pair that meets in several tables counts in the
-first only, so links are counted where they are found and never listed.
+signs of the turned vectors are balanced and lose little. The code is cut into
+tables. A vector lies in one cell of each table and looks into that cell and
+those one bit away. A pair that meets in several tables counts in the first
+only, so links are counted where they are found and never listed.
+
+Cells get finer as the labels grow, and tables are added to find as many pairs
+as before: a label of 50,000 vectors has 5 tables of 12 bits, one of a thousand
+million 11 tables of 19.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.grouping import connected_components, in_blocks, map_groups, reach, written
+from tarmac.llm.words import text_buffer
 
-TABLES, CELL_BITS = 5, 12
-BITS = TABLES * CELL_BITS
+LEAST_BITS = 12
+MISSED = 0.015
 SAMPLE = 10_000
 ROUNDS = 40
 BLOCK_VECTORS = 4096
-PLACES = 1 << np.arange(CELL_BITS, dtype=np.int64)
 
 
-def learn_codes(sample: np.ndarray, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
+def lay_out(vectors: int, threshold: float) -> tuple[int, int]:
+    """Number of tables and bits of a cell for labels of up to `vectors` vectors.
+
+    A vector meets about as many others as the square root of `vectors`, and a
+    pair right at the threshold meets in no table with a probability of MISSED,
+    if each bit tells it apart as a random plane would.
+    """
+    bits = max(LEAST_BITS, math.ceil(math.log2(max(vectors, 1)) / 2 + 4))
+    differ = math.acos(threshold) / math.pi
+    meet = (1 - differ) ** bits + bits * differ * (1 - differ) ** (bits - 1)
+    return math.ceil(math.log(MISSED) / math.log(max(1 - meet, 1e-9))), bits
+
+
+def learn_codes(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and projection of unit vectors whose signs are their code."""
     random = np.random.Generator(np.random.PCG64(11))
     mean = sample.mean(0)
@@ -47,39 +66,41 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def place(codes: dict[int, tuple[np.ndarray, np.ndarray]]):
-    """One row for each cell a vector lies in (own) or looks into."""
+def place(codes: dict[int, tuple[np.ndarray, np.ndarray]], tables: int, cell_bits: int):
+    """One row for each cell a vector lies in (own) or looks into; code holds its own cells of all tables."""
+    places = 1 << np.arange(cell_bits)
 
     def run(batches):
         for batch in batches:
             width = np.array([len(x) for x in batch["embedding"]])
             for size in np.unique(width):
                 part = pa.Table.from_batches([batch]).filter(pa.array(width == size)).combine_chunks()
-                mean, projection = codes[int(size)] if int(size) in codes else learn_codes(np.eye(size))
-                bits = ((unit_vectors(part["embedding"].chunk(0)) - mean) @ projection >= 0).reshape(-1, TABLES, CELL_BITS)
-                cells = bits @ PLACES
-                code = (cells << (CELL_BITS * np.arange(TABLES))).sum(1)
-                looks = np.concatenate([cells[:, :, None], cells[:, :, None], cells[:, :, None] ^ PLACES], 2).reshape(part.num_rows, -1)
+                mean, projection = codes[int(size)] if int(size) in codes else learn_codes(np.eye(size), tables * cell_bits)
+                bits = ((unit_vectors(part["embedding"].chunk(0)) - mean) @ projection >= 0).reshape(-1, tables, cell_bits)
+                cells = bits @ places
+                code = pa.array([x.tobytes() for x in cells.astype(np.int32)], pa.binary())
+                looks = np.concatenate([cells[:, :, None], cells[:, :, None], cells[:, :, None] ^ places], 2).reshape(part.num_rows, -1)
                 each = looks.shape[1]
                 row = np.repeat(np.arange(part.num_rows), each)
-                table = np.tile(np.repeat(np.arange(TABLES), CELL_BITS + 2), part.num_rows)
-                own = np.tile(np.arange(CELL_BITS + 2) == 0, TABLES * part.num_rows)
+                table = np.tile(np.repeat(np.arange(tables), cell_bits + 2), part.num_rows)
+                own = np.tile(np.arange(cell_bits + 2) == 0, tables * part.num_rows)
                 for begin in range(0, len(row), 50_000):
                     at = slice(begin, begin + 50_000)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(row_values) for row_values in (table[at], looks.ravel()[at], own[at], code[row[at]])]
-                        + [part[c].chunk(0).take(pa.array(row[at])) for c in ("label", "id", "copies", "embedding")],
+                        [pa.array(row_values) for row_values in (table[at], looks.ravel()[at], own[at])]
+                        + [column.take(pa.array(row[at])) for column in (code, *(part[c].chunk(0) for c in ("label", "id", "copies", "embedding")))],
                         ["table", "cell", "own", "code", "label", "id", "copies", "embedding"],
                     )
 
     return run
 
 
-def link_cells(threshold: float):
+def link_cells(threshold: float, tables: int):
     """For each vector that looks into a cell the number of vectors it links to there, and links that hold them together."""
 
     def run(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-        ids, copies, code, own, block, table, width = (rows[c].to_numpy() for c in ("id", "copies", "code", "own", "block", "table", "width"))
+        ids, copies, own, block, table, width = (rows[c].to_numpy() for c in ("id", "copies", "own", "block", "table", "width"))
+        code = text_buffer(rows["code"].combine_chunks())[0].view(np.int32).reshape(-1, tables)
         begin = np.append(0, np.cumsum(width))
         values = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         a, b, n = [], [], []
@@ -96,9 +117,9 @@ def link_cells(threshold: float):
                 linked &= block[looking][:, None] != block[inside]
             x, y = np.nonzero(linked)
             x, y = looking[x], inside[y]
-            differ, first = code[x] ^ code[y], np.ones(len(x), bool)
+            first = np.ones(len(x), bool)
             for t in range(table[low]):
-                first &= np.bitwise_count((differ >> (CELL_BITS * t)) & ((1 << CELL_BITS) - 1)) > 1
+                first &= np.bitwise_count(code[x, t] ^ code[y, t]) > 1
             x, y = x[first], y[first]
             if not len(x):
                 continue
@@ -127,10 +148,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     vectors linked directly), component_id (the smallest vec_id that links lead
     to) and kept (whether the vector is that one), one row for each input row.
     Every link is confirmed on the original vectors. The codes find almost all
-    pairs above 0.93; equal vectors always link. Null or zero vectors, those
-    with null or non-finite parts, and rows without label or vec_id link with
-    nothing. The codes are learned from up to SAMPLE vectors. Other columns are
-    ignored.
+    pairs above the threshold, which should be well above 0.5; equal vectors
+    always link. Null or zero vectors, those with null or non-finite parts, and
+    rows without label or vec_id link with nothing. The codes are learned from
+    up to SAMPLE vectors. Other columns are ignored.
     """
     usable = (
         "vec_id is not null and label is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0)"
@@ -141,13 +162,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     sample: dict[int, list] = {}
     for row in classes.select("embedding", "id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["embedding"].to_pylist():
         sample.setdefault(len(row), []).append(row)
-    codes = {size: learn_codes(unit_vectors(pa.array(own))) for size, own in sample.items()}
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, cell_bits = lay_out(largest, threshold)
+    codes = {size: learn_codes(unit_vectors(pa.array(own)), tables * cell_bits) for size, own in sample.items()}
 
     kind = classes.schema["embedding"].dataType.simpleString()
-    placed = classes.mapInArrow(place(codes), f"table long, cell long, own boolean, code long, label string, id long, copies long, embedding {kind}")
+    placed = classes.mapInArrow(place(codes, tables, cell_bits), f"table long, cell long, own boolean, code binary, label string, id long, copies long, embedding {kind}")
     placed = placed.withColumn("width", F.size("embedding").cast("long")).withColumn("group", F.xxhash64("label", "width", "table", "cell"))
     filled = placed.groupBy("group").agg(F.count("*").alias("n"), F.max("own").alias("used")).where("used and n > 2").drop("used")
-    found = written(map_groups(in_blocks(placed.join(filled, "group"), BLOCK_VECTORS), link_cells(threshold), "a long, b long, n long"))
+    found = written(map_groups(in_blocks(placed.join(filled, "group"), BLOCK_VECTORS), link_cells(threshold, tables), "a long, b long, n long"))
 
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "id")
     components = connected_components(found.where("b is not null").select("a", "b"))
