@@ -121,7 +121,7 @@ def clean_export_rows(lines: DataFrame) -> DataFrame:
 def clean_flights_job(lines: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
     """Clean the plain exports and write them as headed CSV; returns the written rows."""
     write_csv(clean_export_rows(lines), out_dir, mode)
-    return read_csv(lines.sparkSession, out_dir, TYPED_SCHEMA)
+    return read_csv(lines.sparkSession, out_dir, TYPED_SCHEMA, line_breaks=False)
 
 
 def run_clean_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def tail_number_rows(lines: DataFrame) -> DataFrame:
 def clean_tail_numbers_job(lines: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
     """Second cleaning job: write kept rows as headed CSV with NA for missing."""
     write_csv(tail_number_rows(lines), out_dir, mode)
-    return read_csv(lines.sparkSession, out_dir, TYPED_SCHEMA)
+    return read_csv(lines.sparkSession, out_dir, TYPED_SCHEMA, line_breaks=False)
 
 
 def run_clean_tail_numbers(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ CSV_OPTIONS = {
 }
 
 
-# Quoted text may hold line breaks, so a file is read by one task; this bounds its size.
+# Quoted text may hold line breaks, and then one task reads a file; this bounds its size.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -33,15 +33,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read headed CSV files with the given schema; NA is missing.
 
-    Quoted values may span lines, so each file is parsed by one task.
+    Quoted values may span lines, so each file is parsed by one task. Where no
+    value holds a line feed, ``line_breaks=False`` lets many tasks share a file.
     """
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    lines = {"multiLine": "true"} if line_breaks else {"lineSep": "\n"}
+    return spark.read.options(**CSV_OPTIONS, **lines).option("mode", "FAILFAST").schema(schema).csv(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
 from tarmac.plans import exports, store
-from tarmac.sources.csv_files import write_csv
+from tarmac.sources.csv_files import read_csv, write_csv
 from tarmac.sources.tables import (
     read_export_lines, read_flights, read_table, save_table, write_table,
 )
@@ -171,3 +171,16 @@ def test_load_flights_store_appends_new_files_and_replaces_known_ones(spark, sma
     assert _multiset(loaded) == want
     assert loaded.count() == loaded.select("file_name", "line_no").distinct().count()
     assert _multiset(exports.load_flights_store(lines, path, buckets=2)) == want
+
+
+def test_csv_without_line_breaks_is_read_in_pieces(spark, scratch):
+    texts = ["a\rb", "a\r", 'x,"y"', " pad ", "\\", '"', None, "", "é\u0085"]
+    rows = spark.createDataFrame([(i, texts[i % len(texts)]) for i in range(5000)], "i int, t string").coalesce(1)
+    write_csv(rows, f"{scratch}/rows")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        found = read_csv(spark, f"{scratch}/rows", rows.schema, line_breaks=False)
+        assert found.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
