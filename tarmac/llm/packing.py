@@ -1,27 +1,37 @@
 """Pack documents into training sequences beside their lexical neighbours.
 
-Documents are dealt out to shards of bounded size. Each shard holds a BM25
-inverted index of its tokens. A window starts with a seed document and is filled
-with the unused neighbours that the index returns for it; what does not fit is
-cut and seeds the next window, so only a shard's last sequence needs padding.
+Documents that share rare terms are brought together in shards of bounded size.
+For that each document draws terms, the rarer the likelier, by an order of all
+terms that is the same for every document. Those that draw the same first term
+form a group, and a group too large for a shard is split by the next term drawn.
+
+Each shard holds a BM25 inverted index of its tokens, weighted by the document
+frequencies and the mean length of the whole table. A window starts with a seed
+document and is filled with the unused neighbours that the index returns for it;
+what does not fit is cut and seeds the next window, so only a shard's last
+sequence needs padding.
 """
 
 from __future__ import annotations
 
-import math
 import os
+from collections import defaultdict
 from functools import lru_cache
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import chunks
+from tarmac.llm.grouping import written
+from tarmac.llm.words import chunks, text_buffer
 
 SEQUENCE_TOKENS = 2048
 SHARD_TEXTS = 2048
+DRAWS = 6
 SEED_TERMS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 REMEMBERED = 800_000
@@ -98,18 +108,117 @@ def word_tokenizer(vocabulary: str) -> WordTokenizer:
     return WordTokenizer(vocabulary)
 
 
+class Terms(NamedTuple):
+    """How many documents of the whole table hold each token id, the number of documents and their mean length."""
+
+    spread: np.ndarray
+    docs: int
+    mean_length: float
+
+    def rarity(self) -> np.ndarray:
+        return np.log1p((self.docs - self.spread + 0.5) / (self.spread + 0.5))
+
+
+def count_terms(width: str, size: int):
+    """Documents that hold each token id, as rows (term, n); the terms -1 and -2 count documents and tokens."""
+
+    def run(batches):
+        spread, last, docs, tokens = np.zeros(size, np.int64), np.zeros(size, np.int64), 0, 0
+        for batch in batches:
+            data, offsets = text_buffer(batch["ids"])
+            ids, bounds = data.view(width), offsets // np.dtype(width).itemsize
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                own, place = ids[a:b], np.arange(b - a)
+                last[own] = place
+                spread[own[last[own] == place]] += 1
+            docs, tokens = docs + batch.num_rows, tokens + len(ids)
+        term = np.flatnonzero(spread)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(term, [-1, -2])), pa.array(np.append(spread[term], [docs, tokens]))], ["term", "n"])
+
+    return run
+
+
+def learn_terms(encoded: DataFrame, width: str, size: int) -> Terms:
+    counts = encoded.select("ids").mapInArrow(count_terms(width, size), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = {r.term: r.n for r in counts.collect()}
+    docs, tokens = found.pop(-1, 0), found.pop(-2, 0)
+    spread = np.zeros(size, np.int64)
+    spread[list(found)] = list(found.values())
+    return Terms(spread, docs, tokens / max(docs, 1))
+
+
+def term_orders(terms: Terms) -> np.ndarray:
+    """For each draw the place of every term: a document draws its first one.
+
+    Two documents draw the same term with a chance that is the shared part of
+    their terms, weighted by squared rarity. Terms of a single document are last.
+    """
+    weight = np.where(terms.spread > 1, terms.rarity() ** 2, 1e-12)
+    luck = np.random.Generator(np.random.PCG64(11)).exponential(size=(DRAWS, len(weight)))
+    return np.argsort(np.argsort(luck / weight, axis=1), axis=1).astype(np.uint32)
+
+
+def draw_paths(ids: np.ndarray, begin: np.ndarray, own: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """The groups of each document from the whole table (0) down: one more for each term drawn, and `own` at the end."""
+    paths = np.zeros((len(begin), DRAWS + 2), np.uint64)
+    for k, order in enumerate([*orders, None]):
+        drawn = own.view(np.uint64) if order is None else np.minimum.reduceat(order[ids], begin).astype(np.uint64)
+        mixed = (paths[:, k] ^ (drawn + np.uint64(k + 1))) * np.uint64(0x9E3779B97F4A7C15)
+        paths[:, k + 1] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return paths.view(np.int64)
+
+
+def plan_shards(groups: list[tuple[int, int, int, int]], docs: int) -> dict[int, tuple[int, int]]:
+    """First shard and number of shards of the groups (level, group, parent, documents).
+
+    A document belongs to the deepest of its groups that the plan names, and is
+    dealt out over that group's shards by the next group below. Groups that fit
+    into a shard stay whole. What is left of a large group and fills less than
+    half a shard goes to its parent's shards.
+    """
+    plan, shards, inner, placed = {}, 0, defaultdict(list), defaultdict(int)
+    for level, group, parent, n in sorted([*groups, (0, 0, None, docs)], reverse=True, key=lambda g: g[:2]):
+        rest = n - placed[group]
+        if level and (n <= SHARD_TEXTS or 2 * rest < SHARD_TEXTS):
+            inner[parent].append((rest, group))
+            placed[parent] += placed[group]
+            continue
+        number = -(-rest // SHARD_TEXTS) or 1
+        loads = np.full(number, (rest - sum(m for m, _ in inner[group])) / number)
+        for m, child in sorted(inner[group], reverse=True):
+            least = int(loads.argmin())
+            plan[child] = (shards + least, 1)
+            loads[least] += m
+        plan[group] = (shards, number)
+        shards += number
+        placed[parent] += n
+    return plan
+
+
+def find_shards(paths: np.ndarray, plan: dict[int, tuple[int, int]]) -> np.ndarray:
+    groups = np.array(sorted(plan))
+    first, number = np.array([plan[g] for g in groups.tolist()]).T
+    shard = np.zeros(len(paths), np.int64)
+    for level in range(DRAWS + 1):
+        at = np.minimum(np.searchsorted(groups, paths[:, level]), len(groups) - 1)
+        named = groups[at] == paths[:, level]
+        at = at[named]
+        shard[named] = first[at] + (paths[named, level + 1].view(np.uint64) >> np.uint64(1)).astype(np.int64) % number[at]
+    return shard
+
+
 class LexicalIndex:
     """BM25 inverted index over token ids of a shard's documents."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], terms: Terms):
         self.size = len(docs)
         length = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(self.size), length)
         pair, count = np.unique(np.concatenate(docs).astype(np.int64) * self.size + owner, return_counts=True)
         term, doc = np.divmod(pair, self.size)
         _, begin, number, spread = np.unique(term, return_index=True, return_inverse=True, return_counts=True)
-        rarity = np.log1p((self.size - spread + 0.5) / (spread + 0.5))[number]
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length[doc] / length.mean())
+        rarity = terms.rarity()[term]
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length[doc] / terms.mean_length)
         self.doc, self.weight = doc, rarity * count * (SATURATION + 1) / (count + norm)
         self.begin = np.append(begin, len(doc))
         # Each document's strongest terms that another document has too.
@@ -129,9 +238,9 @@ class LexicalIndex:
         return best[np.argsort(-scores[best], kind="stable")]
 
 
-def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
+def fill_windows(docs: list[np.ndarray], window: int, terms: Terms) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, window number, offset) that hold every token once."""
-    index, free = LexicalIndex(docs), np.ones(len(docs), bool)
+    index, free = LexicalIndex(docs, terms), np.ones(len(docs), bool)
     pieces, number, used, waiting, unseen = [], 0, 0, iter(()), 0
     seed = None
     while True:
@@ -157,18 +266,18 @@ def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, in
                 seed, waiting = doc, iter(())
 
 
-def pack(window: int):
+def pack(window: int, width: str, shared: Broadcast):
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         order = np.argsort([-len(x) for x in rows["ids"].to_pylist()], kind="stable")
         rows = rows.take(pa.array(order))
-        docs = [np.frombuffer(x, "<u4") for x in rows["ids"].to_pylist()]
-        doc, start, length, number, offset = np.array(fill_windows(docs, window), np.int64).T
+        docs = [np.frombuffer(x, width) for x in rows["ids"].to_pylist()]
+        doc, start, length, number, offset = np.array(fill_windows(docs, window, shared.value), np.int64).T
         return pa.table({
             "doc_id": rows["doc_id"].take(pa.array(doc)),
             "start": start,
             "length": length,
-            "ids": pa.array([docs[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
+            "ids": pa.array([docs[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
             "doc_tokens": np.array([len(d) for d in docs])[doc],
             "sequence_id": (rows["shard"][0].as_py() << 32) + number,
             "offset": offset,
@@ -187,20 +296,48 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, windo
     as often as they occur. Other columns are ignored. `vocabulary_path` names a
     tokenizers file; it is read once here and sent to the tasks.
     """
+    context = docs.sparkSession.sparkContext
     with open(vocabulary_path, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
+        vocabulary = context.broadcast(file.read())
+    size = max(len(word_tokenizer(vocabulary.value).ends), end_id + 1)
+    width = "<u2" if size <= 1 << 16 else "<u4"
+    end = np.array([end_id], width).tobytes()
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def tokenize(batches):
         tokenizer = word_tokenizer(vocabulary.value)
         for batch in chunks(batches, "text"):
-            ids = [x + end for x in tokenizer.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], pa.array(ids, pa.binary())], ["doc_id", "shard", "ids"])
-
-    shards = math.ceil(docs.count() / SHARD_TEXTS) or 1
-    rows = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
-    return rows.mapInArrow(tokenize, f"doc_id {kind}, shard long, ids binary").groupBy("shard").applyInArrow(pack(window), f"doc_id {kind}, {PIECES}")
+            ids = [np.frombuffer(x, "<u4").astype(width).tobytes() + end for x in tokenizer.encode(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["own"], pa.array(ids, pa.binary())], ["doc_id", "own", "ids"])
+
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("own"))
+    encoded = written(rows.mapInArrow(tokenize, f"doc_id {kind}, own long, ids binary"))
+    terms = learn_terms(encoded, width, size)
+    shared, orders = context.broadcast(terms), context.broadcast(term_orders(terms))
+
+    def paths_of(batch: pa.RecordBatch) -> np.ndarray:
+        data, offsets = text_buffer(batch["ids"])
+        return draw_paths(data.view(width), offsets[:-1] // np.dtype(width).itemsize, batch["own"].to_numpy(), orders.value)
+
+    def list_groups(batches):
+        for batch in batches:
+            if batch.num_rows:
+                paths = paths_of(batch)
+                level = np.repeat(np.arange(1, DRAWS + 1), len(paths))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (level, paths[:, 1:-1].T.ravel(), paths[:, :-2].T.ravel())], ["level", "group", "parent"])
+
+    def place(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(find_shards(paths_of(batch), plan.value)), batch["ids"]], ["doc_id", "shard", "ids"])
+
+    groups = []
+    if terms.docs > SHARD_TEXTS:
+        listed = encoded.select("own", "ids").mapInArrow(list_groups, "level long, `group` long, parent long")
+        groups = listed.groupBy("level", "group", "parent").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_TEXTS // 8).collect()
+    plan = context.broadcast(plan_shards([tuple(g) for g in groups], terms.docs))
+    placed = encoded.mapInArrow(place, f"doc_id {kind}, shard long, ids binary")
+    return placed.groupBy("shard").applyInArrow(pack(window, width, shared), f"doc_id {kind}, {PIECES}")
 
 
 def run_pack_documents(spark, folder: str) -> DataFrame:
