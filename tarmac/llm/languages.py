@@ -2,7 +2,7 @@
 
 A word seen in training adds its log frequency in each language. An unseen word
 is scored by its longest character n-grams that any language knows. The model
-is learned from a bounded sample of labelled texts and has a bounded size.
+is learned from a bounded sample of each language's texts and has a bounded size.
 """
 
 from __future__ import annotations
@@ -105,14 +105,18 @@ def count_words(batches):
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from the columns text and lang of about TRAINING_TEXTS rows, picked by a hash of the text.
+    """Learn from the columns text and lang of about TRAINING_TEXTS rows of each language, picked by a hash of the text.
 
-    Keeps the VOCABULARY words with the largest share of their language. Rows
-    with a null text or lang teach nothing.
+    A language with fewer rows is learned from all of them. Keeps the
+    VOCABULARY words with the largest share of their language. Rows with a null
+    text or lang teach nothing.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     parts = 1_000_000
-    share = min(parts, parts * TRAINING_TEXTS // max(labelled.count(), 1) + 1)
+    shares = {r.lang: min(parts, parts * TRAINING_TEXTS // r.n + 1) for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not shares:
+        return LanguageModel([], {})
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share)
     counts = written(sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
