@@ -28,8 +28,20 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 GROUPED = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]++")
 LOGIN = re.compile(r"[^\s/:@?#]++:[^\s/@?#]++@[^\s/?#]++")
-IBAN = re.compile(r"(?:[ ]?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
-SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(["'])([A-Za-z0-9_+/=.-]{16,200}+)\1""")
+IBAN = re.compile(r"(?:[ ]?[A-Z0-9]){15,34}+")
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        row.split(":")
+        for row in """
+15:NO  16:BE  18:DK,FI,FK,FO,GL,NL,SD  19:MK,SI  20:AT,BA,EE,KZ,LT,LU,MN,XK  21:CH,HR,LI,LV  22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA
+23:AE,GI,IL,IQ,OM,SO,TL  24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG  25:LY,PT,ST  26:IS,TR  27:BI,DJ,FR,GR,IT,MC,MR,SM
+28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV  29:BR,EG,PS,QA,UA  30:JO,KW,MU,YE  31:MT,SC  32:LC  33:RU
+""".split()
+    )
+    for country in countries.split(",")
+}
+SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(["'])([A-Za-z0-9_+/=.-]{16,}+)\1""")
 SCHEMA = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -58,6 +70,20 @@ def valid_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def find_iban(text: str, at: int) -> tuple[int, int] | None:
+    """The account number that begins at `at`: as long as its country has them, or else all capitals and digits that follow."""
+    if not (match := IBAN.match(text, at)):
+        return None
+    places = [i for i in range(at, match.end()) if text[i] != " "]
+    start, length = places[0], IBAN_LENGTHS.get(text[places[0] : places[0] + 2], 0)
+    if 0 < length <= len(places) and valid_iban(text[start : places[length - 1] + 1]):
+        return start, places[length - 1] + 1
+    follows = text[match.end() : match.end() + 1]
+    if not (follows.isascii() and follows.isalnum()) and valid_iban(text[start : match.end()]):
+        return start, match.end()
+    return None
+
+
 def find_private(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data, by start and then in the order of KINDS; positions count characters."""
     spans, ends = [], dict.fromkeys((*KINDS, "dotted", "grouped"), 0)
@@ -99,9 +125,8 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
             if match := LOGIN.match(text, last + 1):
                 add("login", last + 1, match.end())
         elif cue == "IBAN":
-            match = IBAN.match(text, last + 1 + text.startswith(":", last + 1))
-            if match and valid_iban(match[0]):
-                add("iban", match.end() - len(match[0].lstrip()), match.end())
+            if span := find_iban(text, last + 1 + text.startswith(":", last + 1)):
+                add("iban", *span)
         elif at >= ends["secret"] and (match := SECRET.match(text, last + 1)):
             add("secret", *match.span(2))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
