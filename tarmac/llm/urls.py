@@ -8,6 +8,8 @@ is trained from a small labelled table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from importlib.resources import files
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,23 +26,7 @@ SITE_RULES = (
     ("net", "/fr/", "block"),
 )
 
-# URLs labelled by hand for training: names that advertise, gamble or farm links, and ordinary sites.
-UNWANTED_URLS = """
-cheap-pills.example.org/en/1  buy-cheap-pills.example.net/order  pills-online.example.com/shop  discount-pills.example.org/de/20
-spam-farm.example.com/en/7  spam-links.example.net/fr/12  link-farm.example.org/en/31  seo-farm.example.net/links
-casino-bonus.example.com/play  online-casino.example.org/en/5  free-slots.example.net/win  poker-casino.example.org/bonus
-xxx-videos.example.com/watch  adult-cams.example.net/live  hot-xxx.example.org/en/8  adult-dating.example.com/join
-win-prize.example.net/claim  free-prize.example.org/en/44  free-money.example.com/now  easy-loans.example.net/apply
-replica-watches.example.org/buy  cheap-watches.example.com/en/3  crack-keygen.example.net/download  free-warez.example.org/get
-""".split()
-WANTED_URLS = """
-www.example.org/en/1  blog.example.net/en/20  m.example.com/en/7  news.example.org/de/12  docs.example.net/en/31
-www.garden.example.org/en/450  blog.travel.example.com/en/3  weather.example.net/de/44  library.example.org/fr/5
-www.history.example.net/en/8  m.kitchen.example.org/es/19  blog.other.example.net/en/960  school.example.com/en/671
-museum.example.org/en/533  www.rivers.example.net/de/728  letters.example.org/en/148  m.station.example.net/en/25
-blog.theatre.example.org/es/978  thunder.example.org/fr/414  www.northern.example.net/en/471  anthem.example.org/en/762
-city.example.net/en/329  orchard.example.org/en/85.html  www.farmers.example.org/en/67
-""".split()
+LABELS = "url_labels.txt"
 
 
 def split_url(urls: DataFrame) -> DataFrame:
@@ -51,8 +37,17 @@ def split_url(urls: DataFrame) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    rows = [(*url.partition("/"), label) for urls, label in ((UNWANTED_URLS, 1.0), (WANTED_URLS, 0.0)) for url in urls]
-    return spark.createDataFrame([(host, slash + path, label) for host, slash, path, label in rows], "host string, path string, label double")
+    """Host, path and label (1 to block) of the URLs in LABELS: invented names of the kinds that block lists and ordinary sites have."""
+    lines = [line.split() for line in files("tarmac.llm").joinpath(LABELS).read_text(encoding="utf-8").splitlines()]
+    urls = spark.createDataFrame([(f"https://{url}", float(label == "block")) for label, url in lines], "url string, label double")
+    return split_url(urls).select("host", "path", "label")
+
+
+def held_out_verdicts(labelled: DataFrame, folds: int = 4) -> DataFrame:
+    """Host, path, label and prediction of every labelled URL by a model that was trained without its host."""
+    fold = F.pmod(F.crc32(F.col("host").cast("binary")), F.lit(folds))
+    parts = [train_url_model(labelled.where(fold != k)).transform(labelled.where(fold == k)) for k in range(folds)]
+    return reduce(DataFrame.unionByName, [part.select("host", "path", "label", "prediction") for part in parts])
 
 
 def train_url_model(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel:
