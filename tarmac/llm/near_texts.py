@@ -3,8 +3,9 @@
 A signature has 40 symbols of 16 bits in 10 chunks of 4. Two signatures that
 differ in at most 19 symbols have, by the pigeonhole principle, a chunk with at
 most one difference, so they share one of the keys made by leaving out each
-symbol of each chunk in turn. At a similarity of 0.8 a pair misses that with a
-probability below 1e-7.
+symbol of each chunk in turn. Pairs that share a key are compared on whole sets
+if their signatures differ in at most 23 symbols. At a similarity of 0.8 a pair
+misses a key or that limit with a probability below 1e-7.
 
 Equal shingle sets are one class from the start. Within the classes that share
 a key, a search that only ever looks at classes not yet reached finds what
@@ -24,7 +25,7 @@ from tarmac.llm.words import LOWER_CODES, chunks, find_words, span_hashes, text_
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BYTES = 10, 4, 2
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-MAX_DISTANCE = 2 * CHUNKS - 1
+MAX_DISTANCE = 23
 BLOCK_TEXTS = 4096
 FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
 
