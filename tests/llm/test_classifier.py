@@ -38,7 +38,7 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def test_features_do_not_depend_on_other_texts():
-    texts = [text for text, _ in made_up_texts(3, 30)] + [None, "", " \n", "a", "a a", "A a b É1,000"]
+    texts = [text for text, _ in made_up_texts(3, 30)] + [None, "", " \n", "a", "a a", "A a b É1,000"]
     features, bounds = classifier.text_features(pa.array(texts))
     for k, text in enumerate(texts):
         assert features[bounds[k] : bounds[k + 1]].tolist() == classifier.text_features(pa.array([text], pa.string()))[0].tolist()
