@@ -27,7 +27,7 @@ from tarmac.sources.export_lines import (
     text_rows,
     typed_rows,
 )
-from tarmac.sources.store import append_partitions, read_store, touched_partitions, upsert_by_key
+from tarmac.sources.store import append_partitions, finish_stopped_merges, read_store, touched_partitions, upsert_by_key
 from tarmac.sources.tables import read_export_lines, read_replace_rules, spread
 from tarmac.workspace import fresh_dir, work_root
 
@@ -162,12 +162,15 @@ def load_flights_store(lines: DataFrame, store_path: str, buckets: int = FILE_BU
     buckets of the file name (``file_bucket``), not by file: millions of
     export files would otherwise mean millions of folders. The bucket follows
     from the key, so a key never spans partitions. Files new to the store are
-    appended; only the buckets holding files loaded before are rewritten.
+    appended; only the buckets holding files loaded before are rewritten. A
+    reload that stopped in its merge is finished before anything is added, as
+    its staged buckets would otherwise replace what was added since.
     """
     spark = lines.sparkSession
     cleaned = clean_export_rows(lines)
     keyed = cleaned.select(file_bucket("file_name", buckets).alias("file_bucket"), *cleaned.columns)
     key = ("file_bucket", *EXPORT_KEY)
+    finish_stopped_merges(spark, store_path, keyed.schema, "file_bucket")
     existing = read_store(spark, store_path, keyed.schema)
     if existing is None:
         upsert_by_key(keyed, store_path, key=key, partition_by="file_bucket")

@@ -70,6 +70,20 @@ def test_a_merge_stopped_in_the_swap_is_finished_by_the_next(spark, scratch):
         assert sorted(tuple(r) for r in spark.read.parquet(path).select("day", "id", "v").collect()) == [(1, 1, "a"), (1, 3, "c"), (2, 2, "b"), (2, 4, "d")]
 
 
+def test_a_file_loaded_after_a_stopped_reload_is_kept(spark, scratch, monkeypatch):
+    path = f"{scratch}/store"
+    first, second = export(spark, GOOD), export(spark, GOOD, GOOD, name="flights_b.csv")
+    exports.load_flights_store(first, path, buckets=1)
+    with monkeypatch.context() as stop:
+        # Stops the reload between staging and swap.
+        stop.setattr(store, "_write_partitions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            exports.load_flights_store(first, path, buckets=1)
+    exports.load_flights_store(second, path, buckets=1)
+    loaded = exports.load_flights_store(first, path, buckets=1)
+    assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [("flights_a.csv", 2), ("flights_b.csv", 2), ("flights_b.csv", 3)]
+
+
 def test_only_a_missing_store_is_empty(spark, scratch):
     assert store.read_store(spark, f"{scratch}/none") is None
     with open(f"{scratch}/text.parquet", "w") as file:
