@@ -22,12 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.grouping import written
-from tarmac.llm.words import chunks, text_buffer
+from tarmac.llm.words import LOWER_CODES, chunks, find_words, span_hashes, text_buffer, text_of
 
 SEQUENCE_TOKENS = 2048
 SHARD_TEXTS = 2048
@@ -44,7 +45,8 @@ class WordTokenizer:
 
     Holds for vocabularies that drop white space, lower letters and mark the end
     of each run of letters. A-Z are lowered first unless a text may hold special
-    tokens.
+    tokens. The ids of all words met lie end to end in one array, in which word
+    k begins at begin[k].
     """
 
     def __init__(self, vocabulary: str):
@@ -56,7 +58,9 @@ class WordTokenizer:
         tokens = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(tokens.values()) + 1, bool)
         self.ends[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[int, int] = {}
+        self.letters: dict[str, bytes] = {"": b""}
+        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode_each(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -70,36 +74,56 @@ class WordTokenizer:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *cuts], cuts)]
 
-    def learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words; letters and the marks after them are encoded apart, as the vocabulary splits them."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Letters and the marks after them are encoded apart, as the vocabulary splits them.
+
+        A letter that is more than one character in lower case can end in an
+        accent, which is split off with the marks; such words are encoded whole.
+        """
         texts = [w.decode() for w in words]
         heads = [t.rstrip(MARKS) for t in texts]
-        heads = [h if h.isalpha() else "" for h in heads]
+        heads = [h if h.lower().isalpha() else "" for h in heads]
+        new = list(set(heads).difference(self.letters))
+        for low in range(0, len(new), 1000):
+            own = new[low : low + 1000]
+            self.letters.update(zip(own, self.encode_letters(own)))
         rests = [t[len(h) :] for t, h in zip(texts, heads)]
-        letters = {h: self.known.get(h.encode()) for h in set(heads)}
-        letters[""] = b""
-        new = [h for h, ids in letters.items() if ids is None]
-        for begin in range(0, len(new), 1000):
-            own = new[begin : begin + 1000]
-            letters.update(zip(own, self.encode_letters(own)))
         others = list(set(rests))
         ids = dict(zip(others, self.encode_each(others)))
-        self.known.update((h.encode(), letters[h]) for h in new)
-        self.known.update(zip(words, [letters[h] + ids[r] for h, r in zip(heads, rests)]))
+        return [self.letters[h] + ids[r] for h, r in zip(heads, rests)]
+
+    def learn(self, hashes: list[int], words: list[bytes]) -> None:
+        ids = self.encode_words(words)
+        self.known.update(zip(hashes, range(len(self.begin) - 1, len(self.begin) - 1 + len(ids))))
+        self.begin = np.append(self.begin, self.begin[-1] + np.cumsum([len(x) // 4 for x in ids]))
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(ids), "<u4"))
 
     def forget(self) -> None:
         """Drop the later half of the words: those that came first are met most often."""
         self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        self.letters = dict(islice(self.letters.items(), REMEMBERED // 2))
+        self.begin = self.begin[: len(self.known) + 1]
+        self.ids = self.ids[: self.begin[-1]]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the texts' bounds; a null text is empty."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        data = [(t or "").encode() for t in texts]
-        words = [(t if b"<|" in t else t.lower()).split() for t in data]
-        if new := set().union(*words).difference(self.known):
-            self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        words = find_words(texts)
+        hashes = span_hashes(words.data, words.start, words.end, LOWER_CODES)
+        special = pc.match_substring(texts, "<|").fill_null(False).to_numpy(zero_copy_only=False)[text_of(words.bounds)]
+        if special.any():
+            hashes[special] = span_hashes(words.data, words.start, words.end)[special]
+        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        if new := [k for k, key in enumerate(keys) if key not in self.known]:
+            data, at = words.data.tobytes(), first[new]
+            found = [data[a:b] if as_is else data[a:b].lower() for a, b, as_is in zip(words.start[at].tolist(), words.end[at].tolist(), special[at].tolist())]
+            self.learn([keys[k] for k in new], found)
+        place = np.array([self.known[key] for key in keys], np.int64)[number]
+        count = self.begin[place + 1] - self.begin[place]
+        bounds = np.append(0, np.cumsum(count))
+        return self.ids[np.arange(bounds[-1]) + np.repeat(self.begin[place] - bounds[:-1], count)], bounds[words.bounds]
 
 
 @lru_cache(maxsize=1)
@@ -307,7 +331,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, windo
     def tokenize(batches):
         tokenizer = word_tokenizer(vocabulary.value)
         for batch in chunks(batches, "text"):
-            ids = [np.frombuffer(x, "<u4").astype(width).tobytes() + end for x in tokenizer.encode(batch["text"].to_pylist())]
+            found, bounds = tokenizer.encode(batch["text"])
+            data, step = found.astype(width).tobytes(), np.dtype(width).itemsize
+            ids = [data[a:b] + end for a, b in zip((step * bounds[:-1]).tolist(), (step * bounds[1:]).tolist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["own"], pa.array(ids, pa.binary())], ["doc_id", "own", "ids"])
 
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("own"))
