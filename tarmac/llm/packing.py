@@ -15,7 +15,6 @@ sequence needs padding.
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from functools import lru_cache
 from itertools import islice
 from typing import NamedTuple
@@ -28,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.grouping import written
-from tarmac.llm.words import LOWER_CODES, chunks, find_words, span_hashes, text_buffer, text_of
+from tarmac.llm.words import LOWER_CODES, chunks, find_words, mix, span_hashes, text_buffer, text_of
 
 SEQUENCE_TOKENS = 2048
-SHARD_TEXTS = 2048
-DRAWS = 6
+SHARD_TOKENS = 1 << 20
+# A sequence is numbered by its shard and its place there.
+SHARD_BITS, PLACE_BITS = 40, 23
+GROUPS = ("group1", "group2", "group3", "group4", "group5", "group6")
 SEED_TERMS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 REMEMBERED = 800_000
@@ -178,57 +179,50 @@ def term_orders(terms: Terms) -> np.ndarray:
     their terms, weighted by squared rarity. Terms of a single document are last.
     """
     weight = np.where(terms.spread > 1, terms.rarity() ** 2, 1e-12)
-    luck = np.random.Generator(np.random.PCG64(11)).exponential(size=(DRAWS, len(weight)))
+    luck = np.random.Generator(np.random.PCG64(11)).exponential(size=(len(GROUPS), len(weight)))
     return np.argsort(np.argsort(luck / weight, axis=1), axis=1).astype(np.uint32)
 
 
-def draw_paths(ids: np.ndarray, begin: np.ndarray, own: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    """The groups of each document from the whole table (0) down: one more for each term drawn, and `own` at the end."""
-    paths = np.zeros((len(begin), DRAWS + 2), np.uint64)
-    for k, order in enumerate([*orders, None]):
-        drawn = own.view(np.uint64) if order is None else np.minimum.reduceat(order[ids], begin).astype(np.uint64)
-        mixed = (paths[:, k] ^ (drawn + np.uint64(k + 1))) * np.uint64(0x9E3779B97F4A7C15)
-        paths[:, k + 1] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return paths.view(np.int64)
+def draw_groups(width: str, orders: Broadcast):
+    """Adds to each document the groups it falls into: by its first term drawn, by the first two, and so on."""
 
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                data, offsets = text_buffer(batch["ids"])
+                ids, begin = data.view(width), offsets[:-1] // np.dtype(width).itemsize
+                group, groups = np.zeros(len(begin), np.uint64), []
+                for k, order in enumerate(orders.value):
+                    group = mix(group ^ (np.minimum.reduceat(order[ids], begin).astype(np.uint64) + np.uint64(k + 1)))
+                    groups.append(pa.array(group.view(np.int64)))
+                tokens = np.diff(offsets) // np.dtype(width).itemsize
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens), *groups], [*batch.schema.names, "tokens", *GROUPS])
 
-def plan_shards(groups: list[tuple[int, int, int, int]], docs: int) -> dict[int, tuple[int, int]]:
-    """First shard and number of shards of the groups (level, group, parent, documents).
+    return run
 
-    A document belongs to the deepest of its groups that the plan names, and is
-    dealt out over that group's shards by the next group below. Groups that fit
-    into a shard stay whole. What is left of a large group and fills less than
-    half a shard goes to its parent's shards.
+
+def place_documents(drawn: DataFrame) -> DataFrame:
+    """Adds to each document its shard, which holds about SHARD_TOKENS tokens.
+
+    A document goes down its groups as long as they are larger than a shard.
+    All smaller groups within a large one are dealt out over its shards, each
+    as a whole; documents that still share a large group at the end are dealt
+    out one by one. Tables of large groups are joined, which Spark broadcasts
+    while they are small.
     """
-    plan, shards, inner, placed = {}, 0, defaultdict(list), defaultdict(int)
-    for level, group, parent, n in sorted([*groups, (0, 0, None, docs)], reverse=True, key=lambda g: g[:2]):
-        rest = n - placed[group]
-        if level and (n <= SHARD_TEXTS or 2 * rest < SHARD_TEXTS):
-            inner[parent].append((rest, group))
-            placed[parent] += placed[group]
-            continue
-        number = -(-rest // SHARD_TEXTS) or 1
-        loads = np.full(number, (rest - sum(m for m, _ in inner[group])) / number)
-        for m, child in sorted(inner[group], reverse=True):
-            least = int(loads.argmin())
-            plan[child] = (shards + least, 1)
-            loads[least] += m
-        plan[group] = (shards, number)
-        shards += number
-        placed[parent] += n
-    return plan
-
-
-def find_shards(paths: np.ndarray, plan: dict[int, tuple[int, int]]) -> np.ndarray:
-    groups = np.array(sorted(plan))
-    first, number = np.array([plan[g] for g in groups.tolist()]).T
-    shard = np.zeros(len(paths), np.int64)
-    for level in range(DRAWS + 1):
-        at = np.minimum(np.searchsorted(groups, paths[:, level]), len(groups) - 1)
-        named = groups[at] == paths[:, level]
-        at = at[named]
-        shard[named] = first[at] + (paths[named, level + 1].view(np.uint64) >> np.uint64(1)).astype(np.int64) % number[at]
-    return shard
+    sizes = drawn.select("tokens", F.explode(F.array(*GROUPS)).alias("group")).groupBy("group").agg(F.sum("tokens").alias("size"))
+    large = written(sizes.where(F.col("size") > SHARD_TOKENS).select("group"))
+    within, part, deeper = F.lit(0).cast("long"), F.col("own"), F.lit(True)
+    for k, group in enumerate(GROUPS):
+        drawn = drawn.join(large.select(F.col("group").alias(group), F.lit(True).alias(f"large{k}")), group, "left")
+        here = F.coalesce(f"large{k}", F.lit(False))
+        part = F.when(deeper & ~here, F.col(group)).otherwise(part)
+        within = F.when(deeper & here, F.col(group)).otherwise(within)
+        deeper = deeper & here
+    split = drawn.select("doc_id", "ids", "tokens", within.alias("within"), part.alias("part"))
+    shards = written(split.groupBy("within").agg(F.ceil(F.sum("tokens") / SHARD_TOKENS).alias("shards")))
+    shard = F.xxhash64("within", F.pmod(F.xxhash64("part"), "shards"))
+    return split.join(shards, "within").select("doc_id", "ids", F.shiftrightunsigned(shard, 64 - SHARD_BITS).alias("shard"))
 
 
 class LexicalIndex:
@@ -303,7 +297,7 @@ def pack(window: int, width: str, shared: Broadcast):
             "length": length,
             "ids": pa.array([docs[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
             "doc_tokens": np.array([len(d) for d in docs])[doc],
-            "sequence_id": (rows["shard"][0].as_py() << 32) + number,
+            "sequence_id": (rows["shard"][0].as_py() << PLACE_BITS) + number,
             "offset": offset,
         })
 
@@ -336,34 +330,13 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, windo
             ids = [data[a:b] + end for a, b in zip((step * bounds[:-1]).tolist(), (step * bounds[1:]).tolist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["own"], pa.array(ids, pa.binary())], ["doc_id", "own", "ids"])
 
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("own"))
+    # Repeated rows differ in their own number, so that a large group of them can be dealt out.
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("own"))
     encoded = written(rows.mapInArrow(tokenize, f"doc_id {kind}, own long, ids binary"))
     terms = learn_terms(encoded, width, size)
     shared, orders = context.broadcast(terms), context.broadcast(term_orders(terms))
-
-    def paths_of(batch: pa.RecordBatch) -> np.ndarray:
-        data, offsets = text_buffer(batch["ids"])
-        return draw_paths(data.view(width), offsets[:-1] // np.dtype(width).itemsize, batch["own"].to_numpy(), orders.value)
-
-    def list_groups(batches):
-        for batch in batches:
-            if batch.num_rows:
-                paths = paths_of(batch)
-                level = np.repeat(np.arange(1, DRAWS + 1), len(paths))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (level, paths[:, 1:-1].T.ravel(), paths[:, :-2].T.ravel())], ["level", "group", "parent"])
-
-    def place(batches):
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(find_shards(paths_of(batch), plan.value)), batch["ids"]], ["doc_id", "shard", "ids"])
-
-    groups = []
-    if terms.docs > SHARD_TEXTS:
-        listed = encoded.select("own", "ids").mapInArrow(list_groups, "level long, `group` long, parent long")
-        groups = listed.groupBy("level", "group", "parent").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_TEXTS // 8).collect()
-    plan = context.broadcast(plan_shards([tuple(g) for g in groups], terms.docs))
-    placed = encoded.mapInArrow(place, f"doc_id {kind}, shard long, ids binary")
-    return placed.groupBy("shard").applyInArrow(pack(window, width, shared), f"doc_id {kind}, {PIECES}")
+    drawn = encoded.mapInArrow(draw_groups(width, orders), f"doc_id {kind}, own long, ids binary, tokens long, {', '.join(f'{g} long' for g in GROUPS)}")
+    return place_documents(drawn).groupBy("shard").applyInArrow(pack(window, width, shared), f"doc_id {kind}, {PIECES}")
 
 
 def run_pack_documents(spark, folder: str) -> DataFrame:
