@@ -12,15 +12,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.llm.grouping import written
 from tarmac.llm.words import chunks
 
 WORD = regex.compile(r"\p{L}+")
 TRAINING_TEXTS = 20_000
-VOCABULARY = 60_000
+LANGUAGE_WORDS = 15_000
 LONGEST_GRAM = 4
 SMOOTHING = 0.1
 TEXT_BYTES = 1 << 20
@@ -35,7 +36,7 @@ def find_words(text: str | None) -> list[str]:
 def log_shares(counts: np.ndarray) -> np.ndarray:
     """Smoothed log frequency of each row in each column's language."""
     counts = counts + SMOOTHING
-    return np.log(counts / counts.sum(0))
+    return np.log(counts / counts.sum(0)).astype(np.float32)
 
 
 class LanguageModel:
@@ -91,7 +92,7 @@ class Identifier:
             total = self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0, dtype=np.float64)
             best = int(total.argmax())
             names.append(self.model.languages[best])
-            scores.append(float(1 / np.exp(total - total[best]).sum()))
+            scores.append(float(1 / np.exp(total - total[best]).sum()) if total.any() else 0.0)
         return names, scores
 
 
@@ -108,8 +109,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the columns text and lang of about TRAINING_TEXTS rows of each language, picked by a hash of the text.
 
     A language with fewer rows is learned from all of them. Keeps the
-    VOCABULARY words with the largest share of their language. Rows with a null
-    text or lang teach nothing.
+    LANGUAGE_WORDS most frequent words of each language, of equally frequent
+    ones the first in order. Rows with a null text or lang teach nothing.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     parts = 1_000_000
@@ -118,35 +119,38 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         return LanguageModel([], {})
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share)
-    counts = written(sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    if not totals:
-        return LanguageModel([], {})
-    total = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])[F.col("lang")]
-    languages = sorted(totals)
+    counts = sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    kept = written(counts.withColumn("rank", frequent).where(F.col("rank") <= LANGUAGE_WORDS).drop("rank"))
+    words = kept.orderBy("lang", "word").toArrow().to_pylist()
+    languages = sorted({row["lang"] for row in words})
+    place = {lang: k for k, lang in enumerate(languages)}
     vocabulary: dict[str, np.ndarray] = {}
-    for row in counts.orderBy((F.col("n") / total).desc(), "lang", "word").limit(VOCABULARY).collect():
-        vocabulary.setdefault(row.word, np.zeros(len(languages)))[languages.index(row.lang)] = row.n
+    for row in words:
+        vocabulary.setdefault(row["word"], np.zeros(len(languages)))[place[row["lang"]]] = row["n"]
     return LanguageModel(languages, vocabulary)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`docs` with lang_pred and score added (replacing columns of these names).
+def identify_languages(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """`docs` with the columns lang_pred and score added under `names`, in place of columns of these names.
 
     lang_pred is a learned language, or `und` with score 0 for a text that is
     null or has no letter; score is the language's share of the probability.
+    Of equally probable languages the first by name is given. A text in which
+    no language knows a single letter, such as one in another script, gets the
+    first language too, but score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         identifier = Identifier(shared.value)
         for batch in chunks(batches, "text", TEXT_BYTES):
-            names, scores = identifier.predict(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+            found, scores = identifier.predict(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, *names])
 
-    docs = docs.drop("lang_pred", "score")
-    fields = [(f.name, f.dataType) for f in docs.schema]
-    return docs.mapInArrow(run, ", ".join([*(f"`{n}` {t.simpleString()}" for n, t in fields), "lang_pred string", "score double"]))
+    docs = docs.drop(*names)
+    added = [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
+    return docs.mapInArrow(run, T.StructType([*docs.schema, *added]))
 
 
 def run_identify_languages(spark, folder: str) -> DataFrame:

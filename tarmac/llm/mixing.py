@@ -67,18 +67,26 @@ def draw_limits(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("key", F.when(2 * F.col("left") >= F.col("size"), F.col("last")).otherwise(F.col("last") - 1).alias("last"))
 
 
+def row_mark(seed: int) -> Column:
+    """A hash of source, doc_id and text."""
+    return F.xxhash64(F.lit(seed), source_key(), "doc_id", "text")
+
+
+def source_key() -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2, seed: int = 1) -> DataFrame:
-    """How often the mix takes each document: doc_id, size, source_size, target, copies, and mark, a hash of doc_id and text.
+    """How often the mix takes each document: doc_id, size, source_size, target, copies, and mark, a hash of the row.
 
     Sizes are words. Sources in code point order, null last, get `weights` in
     turn and share `share` times the size of all; none gets more than
     `max_epochs` times its own size. One row for each row of `docs`. Null and
     empty texts have size 0 and may be taken. The same input gives the same mix.
     """
-    mark = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = written(docs.select(
-        "doc_id", "source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
-        count_words("text").alias("size"), mark.alias("mark"),
+        "doc_id", "source", source_key().alias("key"),
+        count_words("text").alias("size"), row_mark(seed).alias("mark"),
     ).withColumn("draw", F.shiftrightunsigned("mark", 64 - DIGIT_BITS * DIGITS)).withColumn("salt", F.pmod("mark", F.lit(SALTS).cast("long"))))
     sources = rows.groupBy("key").agg(F.max("source").alias("source"), F.sum("size").alias("source_size"))
     targets = set_targets(sources, weights, share, max_epochs).withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1)))
@@ -92,7 +100,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2, seed: int = 1) -> DataFrame:
     """`docs` as `plan_mix` takes them: each row repeated, or left out."""
     planned = plan_mix(docs, weights, share, max_epochs, seed).where("copies > 0").groupBy("mark").agg(F.max("copies").alias("copies"))
-    marked = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("mark")).join(planned, "mark")
+    marked = docs.select(F.struct("*").alias("row"), row_mark(seed).alias("mark")).join(planned, "mark")
     return marked.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 

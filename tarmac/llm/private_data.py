@@ -1,7 +1,7 @@
 """Personal data in texts: cues found by one Aho-Corasick pass, expanded and checked by small local parsers.
 
 The automaton looks for at-signs, URL schemes, digits, plus signs and the names
-that secrets are assigned to. A parser expands each cue to the left and right to
+that secrets are assigned to or begin with. A parser expands each cue to the left and right to
 the whole address or number and checks it, so text without a cue costs nothing
 more and no parser scans a text twice.
 """
@@ -20,7 +20,7 @@ from tarmac.llm.words import chunks
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "iban", "secret")
-SECRET_NAMES = ("token", "api_key", "apikey", "secret", "password", "passwd")
+SECRET_NAMES = ("token", "api_key", "api-key", "apikey", "access_key", "secret", "password", "passwd")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -41,7 +41,10 @@ IBAN_LENGTHS = {
     )
     for country in countries.split(",")
 }
-SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(["'])([A-Za-z0-9_+/=.-]{16,}+)\1""")
+ASSIGNED = re.compile(r"""["']?[ \t]*+[=:][ \t]*+(?:(["'])([^\s"']{8,}+)\1|([^\s"'<>,;()\[\]{}]{12,}+))""")
+# Beginnings of keys that their issuers document.
+KEY_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "xoxb-", "xoxp-", "sk_live_")
+KEY = re.compile(r"[A-Za-z0-9_-]{20,}+")
 SCHEMA = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -54,6 +57,8 @@ def cues() -> ahocorasick.Automaton:
     for name in SECRET_NAMES:
         for text in (name, name.upper(), name.capitalize()):
             found.add_word(text, ("secret", len(text)))
+    for text in KEY_STARTS:
+        found.add_word(text, ("key", len(text)))
     found.make_automaton()
     return found
 
@@ -84,6 +89,21 @@ def find_iban(text: str, at: int) -> tuple[int, int] | None:
     return None
 
 
+def find_secret(text: str, at: int) -> tuple[int, int] | None:
+    """The value assigned to the name that ends at `at`.
+
+    In quotes it has no blanks, and a digit or a sign or at least 16 characters.
+    Without quotes it has both letters and digits and is no address.
+    """
+    if not (match := ASSIGNED.match(text, at)):
+        return None
+    if match[1]:
+        return match.span(2) if len(match[2]) >= 16 or not match[2].isalpha() else None
+    value = match[3].rstrip(".:!?")
+    mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+    return (match.start(3), match.start(3) + len(value)) if mixed and len(value) >= 12 and "://" not in value else None
+
+
 def find_private(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data, by start and then in the order of KINDS; positions count characters."""
     spans, ends = [], dict.fromkeys((*KINDS, "dotted", "grouped"), 0)
@@ -127,8 +147,13 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
         elif cue == "IBAN":
             if span := find_iban(text, last + 1 + text.startswith(":", last + 1)):
                 add("iban", *span)
-        elif at >= ends["secret"] and (match := SECRET.match(text, last + 1)):
-            add("secret", *match.span(2))
+        elif at < ends["secret"]:
+            continue
+        elif cue == "key":
+            if not text[at - 1 : at].isalnum() and (match := KEY.match(text, at)) and any(map(str.isdigit, match[0])):
+                add("secret", at, match.end())
+        elif span := find_secret(text, last + 1):
+            add("secret", *span)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
