@@ -25,16 +25,25 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a letter and those that no learned language explains better than all others together."""
-    scored = identify_languages(docs, learn_languages(docs))
-    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(docs.columns)
+    scored = identify_languages(docs, learn_languages(docs), ("__language", "__language_score"))
+    return scored.where(F.col("__language_score") >= MIN_LANGUAGE_SCORE).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group, and one of equal rows."""
-    ids = written(near_duplicates(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n")))
-    single = docs.join(ids.where("not kept or n > 1"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("kept and n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(repeated).select(docs.columns)
+    """Keep the document with the smallest doc_id of each near-duplicate group, and one of equal rows.
+
+    Rows are told apart by doc_id and text together, so different texts that
+    share a doc_id are judged each for itself.
+    """
+    mark = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(mark.alias("doc_id"), "text")).select(F.col("doc_id").alias("mark"), "component_id").distinct()
+    rows = docs.select(mark.alias("mark"), "doc_id").groupBy("mark", "doc_id").agg(F.count("*").alias("n"))
+    rows = written(rows.join(groups, "mark"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("first"))
+    judged = written(rows.join(first, "component_id").select("mark", "n", (F.col("mark") == F.col("first.mark")).alias("kept")).where("n > 1 or not kept"))
+    single = docs.join(judged, mark == judged["mark"], "left_anti")
+    repeated = docs.join(judged.where("kept"), mark == judged["mark"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
