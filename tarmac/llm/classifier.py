@@ -25,7 +25,7 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 WORD_GRAMS, OUTLINE_GRAMS = 2, 3
 AGAIN = np.uint64(0x5851F42D4C957F2D)
-SAMPLE_FEATURES = 5_000_000
+SAMPLE_ROWS, SAMPLE_FEATURES = 20_000, 5_000_000
 PASSES, PENALTY = 30, 1.0
 
 # Letters and digits of one kind look alike in an outline; every other character stands for itself.
@@ -138,6 +138,21 @@ def fit_sample(ratio: Broadcast):
     return run
 
 
+def shares_of(rows: DataFrame, sizes: dict[bool, int], limit: int, mark: Column) -> DataFrame:
+    """Rows of each class in `good` by a hash, so many that the class has about `limit` of its size; a smaller class is taken whole."""
+    parts, share = 1_000_000, F.lit(0)
+    for good, n in sizes.items():
+        share = F.when(F.col("good") == good, min(parts, parts * limit // max(n, 1) + 1)).otherwise(share)
+    return rows.where(F.pmod(mark, F.lit(parts)) < share)
+
+
+def sample_labels(labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About `rows` labels of each class, from the columns doc_id and good, so that they can be sent to all texts."""
+    labels = labels.where("doc_id is not null and good is not null").select("doc_id", "good")
+    sizes = {r.good: r["count"] for r in labels.groupBy("good").count().collect()}
+    return shares_of(labels, sizes, rows, F.xxhash64("doc_id"))
+
+
 def learn_quality(labelled: DataFrame) -> QualityModel:
     """Learn from the columns text and good (boolean).
 
@@ -154,15 +169,11 @@ def learn_quality(labelled: DataFrame) -> QualityModel:
     smooth = texts + 1
     ratio = np.log(smooth[1] / smooth[1].sum()) - np.log(smooth[0] / smooth[0].sum())
 
-    parts = 1_000_000
     sizes = {r.good: r.n for r in rows.groupBy("good").agg(F.sum("n").alias("n")).collect()}
     if not sizes:
         return QualityModel(ratio, np.zeros(FEATURES), 0.0)
-    share = F.lit(0)
-    for good, n in sizes.items():
-        share = F.when(F.col("good") == good, min(parts, parts * SAMPLE_FEATURES // (2 * max(n, 1)) + 1)).otherwise(share)
     mark = F.xxhash64("features")
-    sample = rows.where(F.pmod(mark, F.lit(parts)) < share).withColumn("mark", mark).repartition(1).sortWithinPartitions("mark", "good")
+    sample = shares_of(rows, sizes, SAMPLE_FEATURES // 2, mark).withColumn("mark", mark).repartition(1).sortWithinPartitions("mark", "good")
     fitted = sample.mapInArrow(fit_sample(rows.sparkSession.sparkContext.broadcast(ratio)), "weight binary, bias double").first()
     return QualityModel(ratio, np.frombuffer(fitted.weight), fitted.bias)
 
@@ -189,8 +200,9 @@ def held_out(doc_id: str | Column) -> Column:
 
 
 def run_score_quality(spark, folder: str) -> DataFrame:
-    """Quality of every text of `documents`, learned from the labels of two thirds of them."""
+    """Quality of every text of `documents`, learned from up to about 20,000 labels of each class among two thirds of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out("doc_id"))
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id")
+    sample = sample_labels(labels.select("doc_id", (F.col("quality") == 1).alias("good")))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return score_quality(docs, learn_quality(labelled)).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")

@@ -61,6 +61,12 @@ def test_the_fit_meets_the_conditions_of_the_best_solution():
     assert loss(found) < min(trials) + 1e-2 and loss(found) < loss(np.zeros(51))
 
 
+def test_label_sample_is_bounded_for_each_class(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "case when id < 300 then false when id < 29900 then true end as good")
+    sizes = {r.good: r["count"] for r in classifier.sample_labels(labels, 1000).groupBy("good").count().collect()}
+    assert sizes[False] == 300 and 800 < sizes[True] < 1200 and len(sizes) == 2
+
+
 def test_few_labels(spark):
     none = spark.createDataFrame([], SCHEMA)
     texts = spark.createDataFrame([(1, "some words", None, "x", 1)], SCHEMA)
