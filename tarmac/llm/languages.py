@@ -109,8 +109,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the columns text and lang of about TRAINING_TEXTS rows of each language, picked by a hash of the text.
 
     A language with fewer rows is learned from all of them. Keeps the
-    LANGUAGE_WORDS most frequent words of each language, of equally frequent
-    ones the first in order. Rows with a null text or lang teach nothing.
+    LANGUAGE_WORDS or so most frequent words of each language; of the least
+    frequent ones kept, a hash picks as many as are missing. Rows with a null
+    text or lang teach nothing.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     parts = 1_000_000
@@ -119,10 +120,14 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         return LanguageModel([], {})
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share)
-    counts = sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    kept = written(counts.withColumn("rank", frequent).where(F.col("rank") <= LANGUAGE_WORDS).drop("rank"))
-    words = kept.orderBy("lang", "word").toArrow().to_pylist()
+    counts = written(sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    # Words are ranked by frequency as a whole: each frequency that is kept has a word, so there are few of them.
+    above = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("size"))
+    missing = F.lit(LANGUAGE_WORDS) - F.coalesce(F.sum("size").over(above), F.lit(0))
+    frequent = sizes.select("lang", "n", (missing / F.col("size") * parts).alias("share")).where("share > 0")
+    picked = counts.join(F.broadcast(frequent), ["lang", "n"]).where(F.pmod(F.xxhash64("word"), F.lit(parts)) < F.col("share"))
+    words = picked.select("lang", "word", "n").orderBy("lang", "word").toArrow().to_pylist()
     languages = sorted({row["lang"] for row in words})
     place = {lang: k for k, lang in enumerate(languages)}
     vocabulary: dict[str, np.ndarray] = {}
