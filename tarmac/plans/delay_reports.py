@@ -178,26 +178,37 @@ def run_sql_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(ROUTE_VIEW_STATEMENT)
 
 
-def delay_dashboard(flights: DataFrame) -> DataFrame:
-    """Flights, lateness, cancellations and delay causes by month, carrier and origin, with all subtotals.
+DASHBOARD_KEYS = ("Month", "UniqueCarrier", "Origin")
 
-    Records are added up by all three keys first, so the eight groupings only
-    read those sums.
-    """
-    keys = ("Month", "UniqueCarrier", "Origin")
+
+def dashboard_sums(flights: DataFrame) -> DataFrame:
+    """Counts and totals by month, carrier and origin, from which every figure of the dashboard follows."""
     total = lambda c: F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")))
     sums = {
         "n_flights": F.count("*"), "n_delayed": F.count_if(F.col("ArrDelay") > 0), "n_cancelled": F.count_if(F.col("Cancelled") == 1),
         "n_dep": F.count("DepDelay"), "dep": total("DepDelay"), "n_arr": F.count("ArrDelay"), "arr": total("ArrDelay"),
     } | {name: total(column) for name, column in DASHBOARD_CAUSES.items()}
-    groups = flights.groupBy(*keys).agg(*[e.alias(n) for n, e in sums.items()])
-    cube = groups.cube(*keys).agg(*[F.sum(n).alias(n) for n in sums])
+    return flights.groupBy(*DASHBOARD_KEYS).agg(*[e.alias(n) for n, e in sums.items()])
+
+
+def dashboard_from_sums(sums: DataFrame) -> DataFrame:
+    """The dashboard with all subtotals, from the rows of `dashboard_sums`."""
+    cube = sums.cube(*DASHBOARD_KEYS).agg(*[F.sum(n).alias(n) for n in sums.columns if n not in DASHBOARD_KEYS])
     return cube.select(
-        *keys, "n_flights", "n_delayed", "n_cancelled",
+        *DASHBOARD_KEYS, "n_flights", "n_delayed", "n_cancelled",
         F.try_divide("dep", "n_dep").alias("avg_dep_delay"), F.try_divide("arr", "n_arr").alias("avg_arr_delay"), *DASHBOARD_CAUSES,
     )
 
 
+def delay_dashboard(flights: DataFrame) -> DataFrame:
+    """Flights, lateness, cancellations and delay causes by month, carrier and origin, with all subtotals.
+
+    Records are added up by all three keys first, so the eight groupings only
+    read those sums.
+    """
+    return dashboard_from_sums(dashboard_sums(flights))
+
+
 def run_delay_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the dashboard summary as a catalog table and return it."""
     table = f"{fresh_database(spark, 'dashboard')}.delay_dashboard"

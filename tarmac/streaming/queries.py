@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.plans.delay_reports import DELAY_DASHBOARD_SQL
+from tarmac.plans.store import LATEST_PER_LEG_SQL
 from tarmac.sources.tables import read_flights
-from tarmac.streaming import jobs
+from tarmac.streaming import dashboard, jobs
 from tarmac.workspace import fresh_dir
 
 
@@ -62,6 +64,13 @@ def run_stream_upsert_flights(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(records.schema).parquet(store).select(*records.columns)
 
 
+def run_stream_delay_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into the dashboard of latest legs, batch by batch, and return it."""
+    out, state, ck = (fresh_dir(spark, f"stream_dashboard{part}") for part in ("", "_state", "_ck"))
+    dashboard.stream_delay_dashboard(_records(spark, folder), out, state, ck)
+    return spark.read.parquet(out)
+
+
 # Final tables the stream jobs converge to, as SQL over the store.
 STREAM_DELAYED_SHARE_SQL = """
 SELECT Origin, count(*) AS n_flights, count(*) FILTER (WHERE ArrDelay > 0) AS n_delayed,
@@ -77,3 +86,8 @@ SELECT FlightDate,
        count(*) FILTER (WHERE NOT (loaded_at < CAST(FlightDate AS TIMESTAMP) + INTERVAL 96 HOUR)) AS n_late
 FROM flights GROUP BY FlightDate
 """
+
+LATEST_LEGS_DASHBOARD_SQL = f"""
+WITH latest AS ({LATEST_PER_LEG_SQL})
+{DELAY_DASHBOARD_SQL.replace("FROM flights", "FROM latest")}
+"""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, reports
 from tarmac.sources.tables import read_export_lines, read_flights
-from tarmac.streaming import jobs
+from tarmac.streaming import dashboard, jobs
 from tarmac.plans import exports
+from tarmac.plans.delay_reports import delay_dashboard
 
 
 def _multiset(df):
@@ -124,3 +126,50 @@ def test_stream_csv_resumes_and_equals_batch_clean(spark, small_dir, scratch):
         jobs.stream_clean_flights_csv(spark, landing, out, f"{scratch}/ck", max_files_per_trigger=1)
     got = spark.read.parquet(out)
     assert _multiset(got) == _multiset(exports.clean_export_rows(lines))
+
+
+def _rounded(df):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+
+def test_stream_dashboard_resumes_and_equals_batch(spark, flights, split_files, scratch):
+    _in_two_runs(spark, flights, split_files, scratch,
+                 lambda s: dashboard.stream_delay_dashboard(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck"))
+    assert _rounded(spark.read.parquet(f"{scratch}/out")) == _rounded(delay_dashboard(cleaning.latest_per_leg(flights)))
+
+
+def _deliver(spark, flights, scratch, *batches):
+    """Write each batch of (record_id, hour loaded, Month, arrival delay) of one leg as a file and run the stream on it."""
+    for batch in batches:
+        rows = [(record, datetime(2025, 1, 2, hour), date(2025, 1, 1), month, "AA", 7, "XXA", delay) for record, hour, month, delay in batch]
+        part = spark.createDataFrame(rows, "record_id long, loaded_at timestamp_ntz, FlightDate date, Month int, UniqueCarrier string, FlightNum int, Origin string, ArrDelay int")
+        full = part.select(*[F.col(f.name) if f.name in part.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in flights.schema])
+        full.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        dashboard.stream_delay_dashboard(
+            jobs.read_record_stream(spark, f"{scratch}/in", flights.schema), f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck")
+    return {(r.Month, r.UniqueCarrier, r.Origin): (r.n_flights, r.n_delayed, r.avg_arr_delay) for r in spark.read.parquet(f"{scratch}/out").collect()}
+
+
+def test_stream_dashboard_takes_replaced_versions_out(spark, flights, scratch):
+    got = _deliver(spark, flights, scratch, [(1, 5, 1, 30)], [(2, 9, 2, -4), (1, 5, 1, 30)], [(3, 7, 1, 50)])
+    assert set(got.values()) == {(1, 0, -4.0)}
+    assert {month for month, _, _ in got} == {2, None} and len(got) == 8
+
+
+def test_stream_dashboard_finishes_a_stopped_batch(spark, flights, scratch, monkeypatch):
+    append = dashboard.append_partitions
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    _deliver(spark, flights, scratch, [(1, 5, 1, 30)])
+    monkeypatch.setattr(dashboard, "append_partitions", stop)
+    with pytest.raises(Exception, match="stopped"):
+        _deliver(spark, flights, scratch, [(2, 9, 1, 10)])
+    monkeypatch.setattr(dashboard, "append_partitions", append)
+    got = _deliver(spark, flights, scratch, [(3, 11, 1, 20)])
+    assert set(got.values()) == {(1, 1, 20.0)}
+
+
+def test_stream_dashboard_of_no_records(spark, flights, scratch):
+    assert _deliver(spark, flights, scratch, []) == {}
