@@ -65,14 +65,11 @@ def _unquote(f: Column) -> Column:
 def _int_value(f: Column) -> Column:
     """The INT value of an integer field, or NULL when it is not one.
 
-    The pattern match bounds the significant digits, so casting the trimmed
-    text before its decimal point to BIGINT cannot fail or overflow; only the
-    INT range is left to check. (A failing cast inside ``try_cast`` costs far
-    more than this check up front.)
+    The pattern comes first, as a failing cast costs far more than the match;
+    after it only values beyond the INT range can fail.
     """
     signed_digits = F.substring_index(F.trim(f, F.lit(" \t")), ".", 1)
-    as_long = F.when(f.rlike(INT_FIELD_PATTERN), signed_digits.cast("long"))
-    return F.when(as_long.between(-2147483648, 2147483647), as_long.cast("int"))
+    return F.when(f.rlike(INT_FIELD_PATTERN), signed_digits.try_cast("int"))
 
 
 def is_spreadsheet_file(file_name: Column | str = "file_name") -> Column:
@@ -136,9 +133,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "fields",
         F.when(F.col("_expected") == 15, F.slice("_all", 2, 14)).otherwise(F.col("_all")),
     )
+    # A second one-row generator converts all fields, so that the value and the
+    # bad-number test share one conversion.
+    parsed = parsed.select("*", F.inline(F.array(F.struct(F.transform("fields", _int_value).alias("_numbers")))))
 
-    # Conversions sit outside conditional branches so that Spark evaluates
-    # each once and shares it between the value and the bad-number test.
     typed: list[Column] = []
     bad: list[Column] = []
     for i, name in enumerate(EXPORT_FIELDS):
@@ -147,7 +145,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         if name in EXPORT_TEXT_FIELDS:
             typed.append(F.when(present, f).alias(name))
         else:
-            value = _int_value(f)  # NULL for NA and empty fields too
+            value = F.try_element_at(F.col("_numbers"), F.lit(i + 1))  # NULL for NA and empty fields too
             typed.append(value.alias(name))
             bad.append(value.isNull() & present)
 
