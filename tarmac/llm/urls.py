@@ -13,7 +13,7 @@ from importlib.resources import files
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,15 +51,21 @@ def held_out_verdicts(labelled: DataFrame, folds: int = 4) -> DataFrame:
 
 
 def train_url_model(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel:
-    """Fit on the columns host, path and label (1 to block)."""
-    sizes = (3, 4, 5)
+    """Fit on the columns host, path and label (1 to block).
+
+    Rare n-grams weigh more than those that most URLs share, and every URL has
+    the same length as a vector, so long paths do not decide by their length.
+    """
+    sizes = (3, 4)
     together = ", ".join(f"grams{n}" for n in sizes)
     return Pipeline(stages=[
         SQLTransformer(statement="select *, split(concat('<', host, path, '>'), '') as letters from __THIS__"),
         *(NGram(n=n, inputCol="letters", outputCol=f"grams{n}") for n in sizes),
         SQLTransformer(statement=f"select * except ({together}, letters), concat({together}) as grams from __THIS__"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(regParam=0.05, maxIter=50),
+        HashingTF(inputCol="grams", outputCol="present", numFeatures=features, binary=True),
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        LogisticRegression(regParam=0.0003, maxIter=100, standardization=False),
     ]).fit(labelled)
 
 
@@ -68,7 +74,8 @@ def filter_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[st
 
     A rule (site, path, verdict) fits its site and all subdomains if the URL's
     path starts with the rule's. URLs without a host are judged by the model
-    like any other. One row for each row of `pages`; other columns are ignored.
+    like any other. One row for each row of `pages`, repeated rows included;
+    other columns are ignored.
     """
     judged = model.transform(split_url(pages.select("page_id", "url"))).withColumn("block_probability", F.element_at(vector_to_array("probability"), 2))
     ordered = sorted(rules, key=lambda r: -len(r[0] + r[1]))
@@ -77,7 +84,7 @@ def filter_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[st
         for site, path, verdict in ordered
     ]
     by_model = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
-    found = judged.withColumn("found", F.coalesce(*fits))
+    found = judged.withColumn("found", F.coalesce(*fits, F.lit(None).cast("struct<rule string, verdict string>")))
     return found.select("page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_model).alias("verdict"), "block_probability")
 
 
