@@ -206,9 +206,7 @@ def stream_upsert_flights(records: DataFrame, store_path: str, checkpoint: str)
     changes nothing and replaying a batch is harmless.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # its days are listed before its rows are merged
         merge_latest_legs(batch, store_path)
-        batch.unpersist()
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run_once(writer)
