@@ -3,8 +3,10 @@
 Iterative quantisation turns the principal axes of a bounded sample so that the
 signs of the turned vectors are balanced and lose little. The code is cut into
 tables. A vector lies in one cell of each table and looks into that cell and
-those one bit away. A pair that meets in several tables counts in the first
-only, so links are counted where they are found and never listed.
+those one bit away. Only codes travel to the cells; vectors follow to the cells
+where their code is close to another one. A pair that meets in several tables
+counts in the first only, so links are counted where they are found and never
+listed.
 
 Cells get finer as the labels grow, and tables are added to find as many pairs
 as before: a label of 50,000 vectors has 5 tables of 12 bits, one of a thousand
@@ -27,7 +29,8 @@ LEAST_BITS = 12
 MISSED = 0.015
 SAMPLE = 10_000
 ROUNDS = 40
-BLOCK_VECTORS = 4096
+BLOCK_VECTORS = 2048
+FAR = 1e-4
 
 
 def lay_out(vectors: int, threshold: float) -> tuple[int, int]:
@@ -66,9 +69,17 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def most_bits(bits: int, threshold: float) -> int:
+    """Bits in which the codes of a pair right at the threshold differ at most, but for a part of FAR of such pairs."""
+    differ = math.acos(threshold) / math.pi
+    chance = [math.comb(bits, k) * differ**k * (1 - differ) ** (bits - k) for k in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chance), 1 - FAR))
+
+
 def place(codes: dict[int, tuple[np.ndarray, np.ndarray]], tables: int, cell_bits: int):
-    """One row for each cell a vector lies in (own) or looks into; code holds its own cells of all tables."""
+    """One row for each cell a vector lies in (own) or looks into, with its whole code but without the vector."""
     places = 1 << np.arange(cell_bits)
+    flips = np.append(0, places)
 
     def run(batches):
         for batch in batches:
@@ -76,67 +87,98 @@ def place(codes: dict[int, tuple[np.ndarray, np.ndarray]], tables: int, cell_bit
             for size in np.unique(width):
                 part = pa.Table.from_batches([batch]).filter(pa.array(width == size)).combine_chunks()
                 mean, projection = codes[int(size)] if int(size) in codes else learn_codes(np.eye(size), tables * cell_bits)
-                bits = ((unit_vectors(part["embedding"].chunk(0)) - mean) @ projection >= 0).reshape(-1, tables, cell_bits)
-                cells = bits @ places
-                code = pa.array([x.tobytes() for x in cells.astype(np.int32)], pa.binary())
-                looks = np.concatenate([cells[:, :, None], cells[:, :, None], cells[:, :, None] ^ places], 2).reshape(part.num_rows, -1)
-                each = looks.shape[1]
-                row = np.repeat(np.arange(part.num_rows), each)
-                table = np.tile(np.repeat(np.arange(tables), cell_bits + 2), part.num_rows)
-                own = np.tile(np.arange(cell_bits + 2) == 0, tables * part.num_rows)
+                bits = (unit_vectors(part["embedding"].chunk(0)) - mean) @ projection >= 0
+                code = pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
+                cells = (bits.reshape(-1, tables, cell_bits) @ places)[:, :, None] ^ flips
+                row, table, flip = (x.ravel() for x in np.indices(cells.shape))
                 for begin in range(0, len(row), 50_000):
                     at = slice(begin, begin + 50_000)
+                    of = pa.array(row[at])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(row_values) for row_values in (table[at], looks.ravel()[at], own[at])]
-                        + [column.take(pa.array(row[at])) for column in (code, *(part[c].chunk(0) for c in ("label", "id", "copies", "embedding")))],
-                        ["table", "cell", "own", "code", "label", "id", "copies", "embedding"],
+                        [part["kind"].chunk(0).take(of), pa.array(table[at]), pa.array(cells.ravel()[at]), pa.array(flip[at] == 0), part["id"].chunk(0).take(of), code.take(of)],
+                        ["kind", "table", "cell", "own", "id", "code"],
                     )
 
     return run
 
 
-def link_cells(threshold: float, tables: int):
+class Meetings:
+    """Pairs that meet in a cell, each in the first table that brings it together."""
+
+    def __init__(self, rows: pa.Table, tables: int, cell_bits: int, limit: int):
+        self.own, self.block, self.table = (rows[c].to_numpy() for c in ("own", "block", "table"))
+        self.code = text_buffer(rows["code"].combine_chunks())[0].reshape(rows.num_rows, -1)
+        bits = np.unpackbits(self.code, axis=1, count=tables * cell_bits).reshape(-1, tables, cell_bits)
+        self.cells = (bits @ (1 << np.arange(cell_bits))).astype(np.int32)
+        self.limit = limit
+
+    def busy(self, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Bounds of the cells that hold a vector and are looked into by another."""
+        low, high = bounds[:-1], bounds[1:]
+        held = np.append(0, np.cumsum(self.own))
+        busy = (held[high] > held[low]) & (high - low > 1)
+        return list(zip(low[busy].tolist(), high[busy].tolist()))
+
+    def pairs(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors held in the cell of rows low to high, and which row's code is close to which of them."""
+        inside = np.flatnonzero(self.own[low:high])
+        block, code, cells = self.block[low:high], self.code[low:high], self.cells[low:high]
+        differ = np.zeros((high - low, len(inside)), np.uint16)
+        for part in code.T:
+            differ += np.bitwise_count(part[:, None] ^ part[inside])
+        near = differ <= self.limit
+        near[inside, np.arange(len(inside))] = False
+        if block.min() != block.max():
+            near &= block[:, None] != block[inside]
+        for part in cells[:, : self.table[low]].T:
+            near &= np.bitwise_count(part[:, None] ^ part[inside]) > 1
+        return inside, near
+
+
+def close_codes(tables: int, cell_bits: int, limit: int):
+    """Keeps the rows of a cell that have a partner there, judged by their codes alone."""
+
+    def run(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+        meetings = Meetings(rows, tables, cell_bits, limit)
+        kept = np.zeros(rows.num_rows, bool)
+        for low, high in meetings.busy(bounds):
+            inside, near = meetings.pairs(low, high)
+            kept[low:high] = near.any(1)
+            kept[low + inside] |= near.any(0)
+        return rows.select(["key", "block", "table", "own", "id", "code"]).filter(pa.array(kept))
+
+    return run
+
+
+def link_cells(threshold: float, tables: int, cell_bits: int, limit: int):
     """For each vector that looks into a cell the number of vectors it links to there, and links that hold them together."""
 
     def run(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-        ids, copies, own, block, table, width = (rows[c].to_numpy() for c in ("id", "copies", "own", "block", "table", "width"))
-        code = text_buffer(rows["code"].combine_chunks())[0].view(np.int32).reshape(-1, tables)
-        begin = np.append(0, np.cumsum(width))
-        values = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        a, b, n = [], [], []
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            inside, looking = low + np.flatnonzero(own[low:high]), low + np.flatnonzero(~own[low:high])
-            if not len(inside) or len(looking) < 2:
-                continue
-            vectors = values[begin[low] : begin[high]].astype(np.float64).reshape(high - low, -1)
-            vectors /= np.abs(vectors).max(1, keepdims=True)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            linked = vectors[looking - low] @ vectors[inside - low].T >= threshold
-            linked &= ids[looking][:, None] != ids[inside]
-            if block[low:high].min() != block[low:high].max():
-                linked &= block[looking][:, None] != block[inside]
-            x, y = np.nonzero(linked)
-            x, y = looking[x], inside[y]
-            first = np.ones(len(x), bool)
-            for t in range(table[low]):
-                first &= np.bitwise_count(code[x, t] ^ code[y, t]) > 1
-            x, y = x[first], y[first]
+        meetings = Meetings(rows, tables, cell_bits, limit)
+        ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        lists = rows["embedding"].combine_chunks()
+        found = [(np.zeros(0, np.int64),) * 3]
+        for low, high in meetings.busy(bounds):
+            inside, near = meetings.pairs(low, high)
+            vectors, own = unit_vectors(lists.slice(low, high - low)), ids[low:high]
+            near &= vectors @ vectors[inside].T >= threshold
+            near &= own[:, None] != own[inside]
+            x, y = np.nonzero(near)
             if not len(x):
                 continue
-            who, number = np.unique(ids[x], return_inverse=True)
-            a += who.tolist()
-            b += [None] * len(who)
-            n += np.bincount(number, copies[y]).astype(np.int64).tolist()
-            names, at = np.unique(np.concatenate([ids[x], ids[y]]), return_inverse=True)
-            links = list(zip(at[: len(x)], at[len(x) :]))
-            if len(links) > 2 * len(names):
-                near = np.zeros((len(names), len(names)), bool)
-                near[at[: len(x)], at[len(x) :]] = near[at[len(x) :], at[: len(x)]] = True
-                links = reach(len(names), lambda item, rest: near[item, rest])
-            a += [int(names[i]) for i, _ in links]
-            b += [int(names[j]) for _, j in links]
-            n += [0] * len(links)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
+            number = near @ copies[low:high][inside]
+            looking = np.flatnonzero(number)
+            found.append((own[looking], np.full(len(looking), -1), number[looking]))
+            if len(x) > 2 * len(own):
+                linked = np.zeros((len(own), len(own)), bool)
+                linked[:, inside] = near
+                linked |= linked.T
+                x, y = np.array(reach(len(own), lambda item, rest: linked[item, rest])).T
+            else:
+                y = inside[y]
+            found.append((own[x], own[y], np.zeros(len(x), np.int64)))
+        a, b, n = map(np.concatenate, zip(*found))
+        return pa.table({"a": a, "b": pa.array(b, mask=n > 0), "n": n})
 
     return run
 
@@ -159,18 +201,26 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     )
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
     classes = written(rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    sizes = classes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = sizes[0] or 1, sizes[1] or 0
+    hashed = F.xxhash64("id")
     sample: dict[int, list] = {}
-    for row in classes.select("embedding", "id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["embedding"].to_pylist():
+    # About twice as many rows as are needed pass the filter, however large the table is.
+    drawn = classes.where(F.pmod(hashed, F.lit(total)) < 2 * SAMPLE).select("embedding", "id").orderBy(hashed, "id").limit(SAMPLE)
+    for row in drawn.toArrow()["embedding"].to_pylist():
         sample.setdefault(len(row), []).append(row)
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     tables, cell_bits = lay_out(largest, threshold)
     codes = {size: learn_codes(unit_vectors(pa.array(own)), tables * cell_bits) for size, own in sample.items()}
-
-    kind = classes.schema["embedding"].dataType.simpleString()
-    placed = classes.mapInArrow(place(codes, tables, cell_bits), f"table long, cell long, own boolean, code binary, label string, id long, copies long, embedding {kind}")
-    placed = placed.withColumn("width", F.size("embedding").cast("long")).withColumn("group", F.xxhash64("label", "width", "table", "cell"))
-    filled = placed.groupBy("group").agg(F.count("*").alias("n"), F.max("own").alias("used")).where("used and n > 2").drop("used")
-    found = written(map_groups(in_blocks(placed.join(filled, "group"), BLOCK_VECTORS), link_cells(threshold, tables), "a long, b long, n long"))
+    cut = (tables, cell_bits, most_bits(tables * cell_bits, threshold))
+
+    # Rows may share a vec_id, so the vectors themselves are told apart by their hash.
+    kinds = classes.select(F.xxhash64("label", F.size("embedding")).alias("kind"), F.xxhash64("label", "embedding").alias("id"), "embedding")
+    placed = kinds.mapInArrow(place(codes, tables, cell_bits), "kind long, table long, cell long, own boolean, id long, code binary")
+    placed = placed.select(F.xxhash64("kind", "table", "cell").alias("group"), "table", "own", "id", "code")
+    filled = placed.groupBy("group").agg(F.count("*").alias("n"), F.max("own").alias("used")).where("used and n > 1").drop("used")
+    met = map_groups(in_blocks(placed.join(filled, "group"), BLOCK_VECTORS), close_codes(*cut), "key long, block int, table long, own boolean, id long, code binary")
+    met = met.join(classes.select(F.xxhash64("label", "embedding").alias("id"), F.col("id").alias("vec_id"), "copies", "embedding"), "id")
+    found = written(map_groups(met, link_cells(threshold, *cut), "a long, b long, n long"))
 
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "id")
     components = connected_components(found.where("b is not null").select("a", "b"))
