@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.plans.delay_reports import DELAY_DASHBOARD_SQL
 from tarmac.plans.store import LATEST_PER_LEG_SQL
 from tarmac.sources.tables import read_flights
-from tarmac.streaming import dashboard, jobs
+from tarmac.streaming import dashboard, jobs, turnarounds
 from tarmac.workspace import fresh_dir
 
 
@@ -71,6 +71,13 @@ def run_stream_delay_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_stream_missed_turnarounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into warnings about missed turnarounds and return them."""
+    out, ck = fresh_dir(spark, "stream_turnarounds"), fresh_dir(spark, "stream_turnarounds_ck")
+    turnarounds.stream_missed_turnarounds(_records(spark, folder), out, ck)
+    return spark.read.parquet(out)
+
+
 # Final tables the stream jobs converge to, as SQL over the store.
 STREAM_DELAYED_SHARE_SQL = """
 SELECT Origin, count(*) AS n_flights, count(*) FILTER (WHERE ArrDelay > 0) AS n_delayed,

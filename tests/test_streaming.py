@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, reports
 from tarmac.sources.tables import read_export_lines, read_flights
-from tarmac.streaming import dashboard, jobs
+from tarmac.streaming import dashboard, jobs, turnarounds
 from tarmac.plans import exports
 from tarmac.plans.delay_reports import delay_dashboard
 
@@ -173,3 +174,31 @@ def test_stream_dashboard_finishes_a_stopped_batch(spark, flights, scratch, monk
 
 def test_stream_dashboard_of_no_records(spark, flights, scratch):
     assert _deliver(spark, flights, scratch, []) == {}
+
+
+def test_missed_turnarounds_are_reported_once_across_a_stop(spark, scratch):
+    """Made-up legs of three aircraft, a fifth of them delivered twice, in two runs of two files each."""
+    rng = random.Random(4)
+    legs = [
+        (k, date(2025, 3, rng.randint(1, 4)), rng.choice("AB"), rng.choice("ABC"), rng.choice(["N1", " n1", "N2", "N/A", None]), rng.randint(0, 23) * 100 + rng.randint(0, 59),
+         rng.choice([60, 200, None]), rng.choice([-5, 20, 90, 400, None]), int(rng.random() < 0.1))
+        for k in range(400)
+    ]
+    schema = "record_id long, FlightDate date, Origin string, Dest string, TailNum string, CRSDepTime int, CRSElapsedTime int, ArrDelay int, Cancelled int"
+    expected = set()
+    minute = lambda leg: leg[1].toordinal() * 1440 + leg[5] // 100 * 60 + leg[5] % 100
+    tail = lambda leg: (leg[4] or "N/A").strip().upper()
+    for a in legs:
+        for b in legs:
+            if a[0] != b[0] and a[3] == b[2] and tail(a) == tail(b) != "N/A" and not a[8] and not b[8] and a[6] is not None and (a[7] or 0) > 0:
+                arrives = minute(a) + a[6]
+                if arrives <= minute(b) <= arrives + 360 and arrives + a[7] + 30 > minute(b):
+                    expected.add((a[0], b[0], tail(a), b[2], b[1], b[5], arrives + a[7] + 30 - minute(b)))
+    for run in (0, 2):
+        for part in (run, run + 1):
+            rows = [leg for leg in legs if leg[0] % 4 == part or leg[0] % 5 == 0 and leg[0] % 4 == (part + 1) % 4]
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landed/part{part}")
+        stream = jobs.read_record_stream(spark, f"{scratch}/landed/*/*.parquet", spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+        turnarounds.stream_missed_turnarounds(stream, f"{scratch}/out", f"{scratch}/ck")
+    found = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert len(expected) > 20 and len(found) == len(expected) and set(found) == expected
