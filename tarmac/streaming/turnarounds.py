@@ -71,5 +71,7 @@ def missed_turnarounds(records: DataFrame, lateness: str = LATENESS) -> DataFram
 def stream_missed_turnarounds(records: DataFrame, out_path: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
     """Append a warning to the table at `out_path` as soon as both legs of a missed turnaround are known."""
     use_rocksdb_state(records.sparkSession)
+    # Both sides of the join share one state store for each partition instead of four.
+    records.sparkSession.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
     warnings = missed_turnarounds(records, lateness)
     return run_once(warnings.writeStream.format("parquet").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint))
