@@ -37,6 +37,7 @@ FILE_BUCKETS = 1024
 # Lines per written text chunk: each task writes whole chunks, so one very
 # large export file is spread over many tasks instead of landing in one.
 FILE_CHUNK_LINES = 100_000
+RULES_AT_ONCE = 100
 
 
 # ------------------------------------------------------------------ parsing
@@ -216,10 +217,11 @@ def replace_in_files(
     """Apply each runnable rule to every line until no match is left, and write
     each rule's lines as text files named after the original files.
 
-    The rule table is small by nature (a handful of hand-written rules), so it
-    is read to the driver; each rule then becomes literal expressions. Rules
-    whose single replace-all pass is provably the fixed point stay on the JVM;
-    the others go through an Arrow-batched UDF.
+    Rules stay a table: up to RULES_AT_ONCE of them travel together and are
+    joined to the lines, which Spark does by broadcast while they are small.
+    Where a single replace-all pass is provably the fixed point, or a line does
+    not hold the text, the work stays on the JVM; the rest goes through an
+    Arrow-batched UDF.
 
     The replaced lines are written once as Parquet under ``out_dir/lines``,
     which cuts the lineage (the UDF runs once) and is what the job returns.
@@ -229,47 +231,25 @@ def replace_in_files(
     bound the lines any one task writes, however large a single file is.
     """
     spark = lines.sparkSession
-    rule_rows = rules.select("rule_id", "old_text", "new_text").collect()
-    fast, slow, bad = [], [], []
-    for r in rule_rows:
-        problem = rule_problem(r["old_text"], r["new_text"])
-        if problem:
-            bad.append((r["rule_id"], r["old_text"], r["new_text"], problem))
-        elif single_pass_is_exact(r["old_text"], r["new_text"]):
-            fast.append(r)
-        else:
-            slow.append(r)
-
-    lines = spread(lines)
-    parts: list[DataFrame] = []
-    by_rule = ["rule_id", "file_name", "line_no"]
-
-    def with_rules(chosen: list) -> DataFrame:
-        """Every line once for each of the rules, with the rule's texts."""
-        items = F.array(*[
-            F.struct(F.lit(r["rule_id"]).cast("int").alias("rule_id"),
-                     F.lit(r["old_text"]).alias("old"), F.lit(r["new_text"]).alias("new"))
-            for r in chosen
-        ])
-        return lines.select("file_name", "line_no", "line", F.inline(items))
-
-    if fast:
-        parts.append(with_rules(fast).select(*by_rule, F.replace("line", F.col("old"), F.col("new")).alias("line")))
-    if slow:
-        # Only lines that hold the text need the UDF; the others pass as they are.
-        pairs = with_rules(slow)
-        found = F.coalesce(F.contains("line", "old"), F.lit(False))
-        parts.append(pairs.filter(~found).select(*by_rule, "line"))
-        parts.append(pairs.filter(found).select(*by_rule, replace_by_rule_columns("line", "old", "new").alias("line")))
-    unrunnable = spark.createDataFrame(bad, "rule_id int, old_text string, new_text string, problem string")
+    problem = F.udf(rule_problem, "string", useArrow=False)("old_text", "new_text").alias("problem")
+    rules.select(F.col("rule_id").cast("int").alias("rule_id"), "old_text", "new_text", problem).write.parquet(f"{out_dir}/rules")
+    judged = spark.read.parquet(f"{out_dir}/rules")
+    unrunnable = judged.where("problem is not null")
     unrunnable.write.parquet(f"{out_dir}/unrunnable_rules")
-    if not parts:
-        empty = spark.createDataFrame([], "rule_id int, file_name string, line_no int, line string")
-        return ReplacedFiles(empty, unrunnable)
 
-    replaced = parts[0]
-    for p in parts[1:]:
-        replaced = replaced.unionByName(p)
+    exact = F.udf(single_pass_is_exact, "boolean", useArrow=False)("old", "new").alias("exact")
+    runnable = judged.where("problem is null").select("rule_id", F.col("old_text").alias("old"), F.col("new_text").alias("new")).select("*", exact)
+    groups = -(-runnable.count() // RULES_AT_ONCE)
+    group = F.pmod(F.xxhash64("rule_id", "old", "new"), F.lit(max(groups, 1))).alias("group")
+    together = runnable.groupBy(group).agg(F.collect_list(F.struct("rule_id", "old", "new", "exact")).alias("rules"))
+    each_group = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(groups, 1) - 1).cast("long"))).alias("group")
+    pairs = spread(lines).select("file_name", "line_no", "line", each_group).join(together, "group").select("file_name", "line_no", "line", F.inline("rules"))
+
+    by_rule = ["rule_id", "file_name", "line_no"]
+    by_pass = F.col("exact") | ~F.coalesce(F.contains("line", "old"), F.lit(False))
+    replaced = pairs.where(by_pass).select(*by_rule, F.replace("line", F.col("old"), F.col("new")).alias("line")).unionByName(
+        pairs.where(~by_pass).select(*by_rule, replace_by_rule_columns("line", "old", "new").alias("line"))
+    )
     lines_path = f"{out_dir}/lines"
     replaced.write.parquet(lines_path)
     result = spark.read.parquet(lines_path)
