@@ -56,8 +56,10 @@ def backtest_delay_model(flights: DataFrame, predictors: Sequence[str] = BACKTES
     One pass sums the products of the model's columns by month and by the first
     month that may train on a row; each month's fit adds up those small
     matrices. A second pass scores every row with its month's coefficients.
+    Records without FlightDate belong to no month and are left out.
     """
     spark = flights.sparkSession
+    flights = flights.where("FlightDate is not null")
     month = F.trunc("FlightDate", "month")
     known = F.when(F.col("loaded_at").isNotNull(), F.greatest(month, F.trunc(F.to_date("loaded_at"), "month")))
     rows = m.feature_table(spread(m.usable_rows(flights, BACKTEST_INPUTS).select(

@@ -40,6 +40,13 @@ def test_backtest_equals_a_fit_for_each_month(spark, medium_dir):
         assert r.r2 == pytest.approx(1 - (error**2).sum() / ((y[test] - y[test].mean()) ** 2).sum(), rel=1e-8)
 
 
+def test_backtest_leaves_out_records_without_date(spark, small_dir):
+    flights = read_flights(spark, small_dir)
+    undated = flights.limit(5).withColumn("FlightDate", F.lit(None).cast("date"))
+    months = lambda rows: [(r.month, r.n_train) for r in forecasts.backtest_delay_model(rows).orderBy("month").collect()]
+    assert months(flights.unionByName(undated)) == months(flights)
+
+
 def test_fit_needs_every_coefficient_determined():
     x = np.column_stack([np.ones(20), np.arange(20), np.arange(20) * 2 + 1, np.arange(20) ** 2 % 7]).astype(float)
     assert forecasts.solve_least_squares(x.T @ x) is None
