@@ -16,7 +16,8 @@ from tarmac.workspace import work_root
 MIN_CHANGE, MAX_CHANGE = 45, 240
 FORECAST_AHEAD, RECENT = 60, 180
 DAMPING = 0.85
-DOUBLINGS, REPEATS = 4, 10
+# Flights between two written results, and the sum of what may be missing at the end.
+FLIGHTS, REST = 4, 1e-11
 
 SCHEDULED_SQL = "(FlightDate - DATE '1970-01-01') * 1440 + CRSDepTime // 100 * 60 + CRSDepTime % 100"
 
@@ -136,11 +137,7 @@ def delay_spread(flights: DataFrame) -> DataFrame:
 
     The minutes that late aircraft carry between airports are added up in one
     pass; all further work is on that table, which has at most one row for each
-    route. A score adds up chains of flights of any length. Only airports that
-    are passed delay and pass it on can lie within a chain. Among these, four
-    rounds each double the length covered, and ten more each add chains of 16
-    flights. Every round is written before the next. Beyond 175 flights less
-    than 1e-12 of the scores is left.
+    route. A score adds up chains of flights of any length.
     """
     work_root(flights.sparkSession)
     legs = cleaning.latest_per_leg(flights.select(*LEG_KEY, "record_id", "loaded_at", "Dest", "LateAircraftDelay"))
@@ -151,35 +148,44 @@ def delay_spread(flights: DataFrame) -> DataFrame:
     airports = routes.select(F.inline(F.array(side("Origin", F.col("minutes"), none), side("Dest", none, F.col("minutes")))))
     airports = airports.groupBy("airport").agg(F.sum("minutes_in").alias("minutes_in"), F.sum("minutes_out").alias("minutes_out")).checkpoint()
 
-    into = airports.select(F.col("airport").alias("Dest"), "minutes_in", (F.col("minutes_out") > 0).alias("passes_on"))
-    steps = routes.where("minutes > 0").join(into, "Dest").select(
-        F.col("Origin").alias("airport"), F.col("Dest").alias("next"), "passes_on", (DAMPING * F.col("minutes") / F.col("minutes_in")).alias("share")
-    )
-    own = airports.select("airport", F.lit(1 - DAMPING).alias("score"))
-    ends = steps.where("not passes_on").select("airport", (F.col("share") * (1 - DAMPING)).alias("score"))
-    start = add_up(own.union(ends))
-
-    within = airports.where("minutes_in > 0 and minutes_out > 0").select("airport")
-    chains = first = steps.where("passes_on").select("airport", "next", "share").checkpoint()
-    chains = chains.join(within, "airport", "left_semi")
-    scores = start.join(within, "airport", "left_semi")
-    for _ in range(DOUBLINGS):
-        scores = add_up(scores.union(passed_on(chains, scores))).checkpoint()
-        onward = chains.select(F.col("airport").alias("next"), F.col("next").alias("last"), F.col("share").alias("onward"))
-        chains = chains.join(onward, "next").groupBy("airport", F.col("last").alias("next")).agg(F.sum(F.col("share") * F.col("onward")).alias("share")).checkpoint()
-    short = scores
-    for _ in range(REPEATS):
-        scores = add_up(short.union(passed_on(chains, scores))).checkpoint()
-    return airports.join(add_up(start.union(passed_on(first, scores))), "airport").select("airport", "score", "minutes_in", "minutes_out")
-
-
-def add_up(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("airport").agg(F.sum("score").alias("score"))
-
-
-def passed_on(chains: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each chain adds to the score of the airport that it starts from."""
-    return chains.join(scores.withColumnRenamed("airport", "next"), "next").select("airport", (F.col("share") * F.col("score")).alias("score"))
+    into = airports.select(F.col("airport").alias("Dest"), "minutes_in")
+    shares = routes.where("minutes > 0").join(into, "Dest").select(F.col("Origin").alias("airport"), F.col("Dest").alias("next"), (DAMPING * F.col("minutes") / F.col("minutes_in")).alias("share"))
+    return airports.join(add_up_chains(airports.select("airport"), shares), "airport").select("airport", "score", "minutes_in", "minutes_out")
+
+
+def add_up_chains(airports: DataFrame, shares: DataFrame) -> DataFrame:
+    """Scores that each airport has from itself and, by its `shares`, from the scores of the next ones: airport, score.
+
+    What the last flight added, `rest`, is passed on one flight at a time, so the
+    work of a flight grows with the routes. After every few flights the result is
+    written and, where the rests shrink evenly, carried on in a straight line.
+    That is left out if it would enlarge the rests, so they always shrink by
+    DAMPING a flight. The scores are complete when almost no rest is left.
+    """
+    one, none = F.lit(1.0), F.lit(0.0)
+    kept = airports.select("airport", F.col("airport").alias("next"), none.alias("share"), one.alias("own"))
+    onward = shares.select("airport", "next", "share", none.alias("own")).union(kept).checkpoint()
+    first = F.lit(1 - DAMPING)
+    scores = airports.select(F.col("airport").alias("next"), none.alias("score"), first.alias("rest"), none.alias("old_score"), first.alias("old_rest"))
+    change = F.col("rest") - F.col("old_rest")
+    while True:
+        line = scores.agg(F.try_divide(F.sum(F.col("rest") * change), F.sum(change * change))).first()[0] or 0.0
+        rest, carried_on = scores.agg(F.sum(F.abs("rest")), F.sum(F.abs(F.col("rest") - line * change))).first()
+        if (rest or 0.0) <= REST:
+            return scores.select(F.col("next").alias("airport"), "score")
+        if carried_on > rest:
+            line = 0.0
+        scores = scores.select(
+            "next", (F.col("score") - line * (F.col("score") - F.col("old_score"))).alias("score"), (F.col("rest") - line * change).alias("rest"),
+            F.col("score").alias("old_score"), F.col("rest").alias("old_rest"),
+        )
+        for _ in range(FLIGHTS):
+            own = lambda value: F.sum(F.col("own") * value)
+            scores = onward.join(scores, "next").groupBy("airport").agg(
+                own(F.col("score") + F.col("rest")).alias("score"), F.sum(F.col("share") * F.col("rest")).alias("rest"),
+                own(F.col("old_score")).alias("old_score"), own(F.col("old_rest")).alias("old_rest"),
+            ).withColumnRenamed("airport", "next")
+        scores = scores.checkpoint()
 
 
 def run_aircraft_on_ground(spark: SparkSession, folder: str) -> DataFrame:

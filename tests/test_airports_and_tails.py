@@ -72,6 +72,27 @@ def test_scores_solve_their_equation(spark, medium_dir):
     assert [(found[a].minutes_in, found[a].minutes_out) for a in names] == list(zip(into, m.sum(1)))
 
 
+def test_scores_write_no_more_rows_than_routes_and_airports(spark, monkeypatch):
+    n = 40
+    routes = [(a, (a * k + k) % n) for a in range(n) for k in (1, 3, 7)]
+    flights = legs_of(spark, *((1, f"A{a}", f"A{b}", "N1", 900, 60, 0, 5 + a % 4, 0) for a, b in routes))
+    written, checkpoint = [], type(flights).checkpoint
+
+    def counted(rows, *args):
+        written.append((kept := checkpoint(rows, *args)).count())
+        return kept
+
+    monkeypatch.setattr(type(flights), "checkpoint", counted)
+    found = {r.airport: r.score for r in airports.delay_spread(flights).collect()}
+    m = np.zeros((n, n))
+    for a, b in routes:
+        m[a, b] += 5 + a % 4
+    into = m.sum(0)
+    expected = np.linalg.solve(np.eye(n) - 0.85 * m / np.where(into > 0, into, 1), np.full(n, 0.15))
+    assert [found[f"A{a}"] for a in range(n)] == pytest.approx(expected.tolist(), rel=1e-9)
+    assert max(written) <= len(set(routes)) + n
+
+
 def test_runs_cross_days_and_end_with_a_leg_in_time(spark):
     flights = legs_of(
         spark,
