@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import LEG_KEY
 from tarmac.operators import cleaning
-from tarmac.operators.timeline import day_of, following, running_totals, scheduled_departure
+from tarmac.operators.timeline import day_of, following, running_totals, scheduled_departure, totals_in_day
 from tarmac.plans.legs import PLACEHOLDER_TAILS
 from tarmac.plans.store import LATEST_PER_LEG_SQL
 from tarmac.sources.tables import read_flights
@@ -87,13 +87,14 @@ def feasible_connections(flights: DataFrame) -> DataFrame:
     kept if both legs were flown and at least 45 minutes were left after the
     actual arrival. Legs without a scheduled duration have no row.
 
-    Trips are never listed. Departures are added up by airport and by route;
-    a leg's count is the difference of two totals, less the flights back.
+    Trips are never listed. Departures are added up within an airport's day,
+    those of flights back apart; a leg's count is the difference of two totals.
     """
     columns = [*LEG_KEY, "record_id", "loaded_at", "Cancelled", "CRSDepTime", "CRSElapsedTime", "ArrDelay", "Dest"]
     legs = cleaning.latest_per_leg(flights.select(*columns)).withColumn("minute", scheduled_departure())
-    airport, route = F.array("Origin"), F.array("Origin", "Dest")
-    departures = legs.select("minute", F.lit(1).cast("long").alias("planned"), (F.col("Cancelled") == 0).cast("long").alias("flown"), F.explode(F.array(airport, route)).alias("place"))
+    departures = legs.select(
+        F.col("Origin").alias("place"), F.col("Dest").alias("other"), "minute", F.lit(1).cast("long").alias("planned"), (F.col("Cancelled") == 0).cast("long").alias("flown")
+    )
 
     arrival = F.col("minute") + F.col("CRSElapsedTime")
     last, first = arrival + MAX_CHANGE, arrival + MIN_CHANGE
@@ -101,13 +102,13 @@ def feasible_connections(flights: DataFrame) -> DataFrame:
     ask = lambda minute, planned, flown: F.struct(minute.alias("minute"), planned.cast("long").alias("of_planned"), flown.cast("long").alias("of_flown"))
     any_caught = F.coalesce(caught <= last, F.lit(False)).cast("long")
     asks = F.array(ask(last, F.lit(1), any_caught), ask(first - 1, F.lit(-1), F.lit(0)), ask(F.coalesce(caught, first) - 1, F.lit(0), -any_caught))
-    onward, back = F.array("Dest"), F.array("Dest", "Origin")
-    places = F.array(F.struct(onward.alias("place"), F.lit(1).alias("sign")), F.struct(back.alias("place"), F.lit(-1).alias("sign")))
-    asked = legs.where("CRSElapsedTime > 0").withColumn("asks", asks).select("record_id", "asks", F.inline(places)).select("record_id", "place", "sign", F.inline("asks"))
-    totals = running_totals(departures, asked, ["planned", "flown"])
-    return asked.join(totals, ["place", "minute"]).groupBy("record_id").agg(
-        F.sum(F.col("sign") * F.col("of_planned") * F.col("planned")).alias("n_trips"), F.sum(F.col("sign") * F.col("of_flown") * F.col("flown")).alias("n_kept")
+    asked = legs.where("CRSElapsedTime > 0 and minute is not null").select(
+        "record_id", F.col("Dest").alias("place"), F.col("Origin").alias("other"), day_of(first - 1).alias("day"), F.inline(asks)
     )
+    totals = totals_in_day(departures, asked, ["planned", "flown"], reach=MAX_CHANGE - MIN_CHANGE + 1, apart="other")
+    return totals.groupBy("place", "day", "record_id").agg(
+        F.sum(F.col("of_planned") * F.col("planned")).alias("n_trips"), F.sum(F.col("of_flown") * F.col("flown")).alias("n_kept")
+    ).select("record_id", "n_trips", "n_kept")
 
 
 def delays_before_departure(flights: DataFrame) -> DataFrame:
@@ -124,8 +125,10 @@ def delays_before_departure(flights: DataFrame) -> DataFrame:
     now = F.col("scheduled") - FORECAST_AHEAD
     ask = lambda minute, sign: F.struct(minute.alias("minute"), F.lit(sign).alias("sign"))
     itself = F.coalesce((F.col("delay") <= -FORECAST_AHEAD) & (F.col("delay") > -FORECAST_AHEAD - RECENT), F.lit(False))
-    asked = legs.select("record_id", "place", F.when(itself, F.col("delay")).alias("own"), F.inline(F.array(ask(now, 1), ask(now - RECENT, -1))))
-    found = asked.join(running_totals(departed, asked, ["n", "delay"]), ["place", "minute"]).groupBy("record_id").agg(
+    asked = legs.where("scheduled is not null").select(
+        "record_id", "place", F.when(itself, F.col("delay")).alias("own"), day_of(now - RECENT).alias("day"), F.inline(F.array(ask(now, 1), ask(now - RECENT, -1)))
+    )
+    found = totals_in_day(departed, asked, ["n", "delay"], reach=RECENT).groupBy("place", "day", "record_id").agg(
         F.sum(F.col("sign") * F.col("n")).alias("n"), F.sum(F.col("sign") * F.col("delay")).alias("delay"), F.max("own").alias("own")
     )
     n = F.col("n") - F.col("own").isNotNull().cast("long")

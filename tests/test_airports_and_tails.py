@@ -55,6 +55,14 @@ def test_connections_at_the_limits(spark):
     assert (found[1], found[8]) == ((4, 2), (4, 0)) and 9 not in found
 
 
+@pytest.mark.parametrize("counted", [airports.feasible_connections, airports.delays_before_departure])
+def test_legs_are_shuffled_once_to_be_merged_and_once_to_be_counted(spark, counted):
+    found = counted(legs_of(spark, (1, "A", "B", "N1", 2200, 60, 0, 10, 0), (1, "B", "C", "N2", 2345, 60, 0, 0, 0)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = [part.split("#")[0] for part in plan.split("Exchange hashpartitioning(")[1:]]
+    assert keys.count("place") == 1 and set(keys) == {"FlightDate", "place"}
+
+
 def test_scores_solve_their_equation(spark, medium_dir):
     flights = read_flights(spark, medium_dir)
     passed = defaultdict(int)
