@@ -47,7 +47,8 @@ class WordTokenizer:
     Holds for vocabularies that drop white space, lower letters and mark the end
     of each run of letters. A-Z are lowered first unless a text may hold special
     tokens. The ids of all words met lie end to end in one array, in which word
-    k begins at begin[k].
+    k begins at begin[k]. Words are found by their hashes, which are kept in order
+    beside the words' numbers, so that a whole batch is looked up in one pass.
     """
 
     def __init__(self, vocabulary: str):
@@ -59,7 +60,7 @@ class WordTokenizer:
         tokens = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(tokens.values()) + 1, bool)
         self.ends[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
-        self.known: dict[int, int] = {}
+        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.letters: dict[str, bytes] = {"": b""}
         self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -93,22 +94,25 @@ class WordTokenizer:
         ids = dict(zip(others, self.encode_each(others)))
         return [self.letters[h] + ids[r] for h, r in zip(heads, rests)]
 
-    def learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         ids = self.encode_words(words)
-        self.known.update(zip(hashes, range(len(self.begin) - 1, len(self.begin) - 1 + len(ids))))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.number = np.insert(self.number, at, np.arange(len(ids)) + len(self.begin) - 1)
         self.begin = np.append(self.begin, self.begin[-1] + np.cumsum([len(x) // 4 for x in ids]))
         self.ids = np.append(self.ids, np.frombuffer(b"".join(ids), "<u4"))
 
     def forget(self) -> None:
         """Drop the later half of the words: those that came first are met most often."""
-        self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        kept = self.number < REMEMBERED // 2
+        self.hashes, self.number = self.hashes[kept], self.number[kept]
         self.letters = dict(islice(self.letters.items(), REMEMBERED // 2))
-        self.begin = self.begin[: len(self.known) + 1]
+        self.begin = self.begin[: len(self.number) + 1]
         self.ids = self.ids[: self.begin[-1]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds; a null text is empty."""
-        if len(self.known) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED:
             self.forget()
         words = find_words(texts)
         hashes = span_hashes(words.data, words.start, words.end, LOWER_CODES)
@@ -116,12 +120,12 @@ class WordTokenizer:
         if special.any():
             hashes[special] = span_hashes(words.data, words.start, words.end)[special]
         distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if new := [k for k, key in enumerate(keys) if key not in self.known]:
+        new = np.searchsorted(self.hashes, distinct) == np.searchsorted(self.hashes, distinct, "right")
+        if new.any():
             data, at = words.data.tobytes(), first[new]
             found = [data[a:b] if as_is else data[a:b].lower() for a, b, as_is in zip(words.start[at].tolist(), words.end[at].tolist(), special[at].tolist())]
-            self.learn([keys[k] for k in new], found)
-        place = np.array([self.known[key] for key in keys], np.int64)[number]
+            self.learn(distinct[new], found)
+        place = self.number[np.searchsorted(self.hashes, distinct)][number]
         count = self.begin[place + 1] - self.begin[place]
         bounds = np.append(0, np.cumsum(count))
         return self.ids[np.arange(bounds[-1]) + np.repeat(self.begin[place] - bounds[:-1], count)], bounds[words.bounds]
