@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -61,11 +60,12 @@ class WordTokenizer:
         self.ends = np.zeros(max(tokens.values()) + 1, bool)
         self.ends[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
         self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.letters: dict[str, bytes] = {"": b""}
         self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """A thousand at a time, as the library's results take far more memory than the ids."""
+        parts = (texts[low : low + 1000] for low in range(0, len(texts), 1000))
+        return [np.array(e.ids, "<u4").tobytes() for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def encode_letters(self, words: list[str]) -> list[bytes]:
         """Encode runs of letters together and part them where a token ends a word."""
@@ -85,14 +85,14 @@ class WordTokenizer:
         texts = [w.decode() for w in words]
         heads = [t.rstrip(MARKS) for t in texts]
         heads = [h if h.lower().isalpha() else "" for h in heads]
-        new = list(set(heads).difference(self.letters))
+        new, letters = list(set(heads).difference([""])), {"": b""}
         for low in range(0, len(new), 1000):
             own = new[low : low + 1000]
-            self.letters.update(zip(own, self.encode_letters(own)))
+            letters.update(zip(own, self.encode_letters(own)))
         rests = [t[len(h) :] for t, h in zip(texts, heads)]
         others = list(set(rests))
         ids = dict(zip(others, self.encode_each(others)))
-        return [self.letters[h] + ids[r] for h, r in zip(heads, rests)]
+        return [letters[h] + ids[r] for h, r in zip(heads, rests)]
 
     def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         ids = self.encode_words(words)
@@ -106,7 +106,6 @@ class WordTokenizer:
         """Drop the later half of the words: those that came first are met most often."""
         kept = self.number < REMEMBERED // 2
         self.hashes, self.number = self.hashes[kept], self.number[kept]
-        self.letters = dict(islice(self.letters.items(), REMEMBERED // 2))
         self.begin = self.begin[: len(self.number) + 1]
         self.ids = self.ids[: self.begin[-1]]
 
@@ -333,6 +332,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, windo
             data, step = found.astype(width).tobytes(), np.dtype(width).itemsize
             ids = [data[a:b] + end for a, b in zip((step * bounds[:-1]).tolist(), (step * bounds[1:]).tolist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["own"], pa.array(ids, pa.binary())], ["doc_id", "own", "ids"])
+            # Workers live on for later stages, which would otherwise run beside what Arrow keeps of texts that are done.
+            pa.default_memory_pool().release_unused()
 
     # Repeated rows differ in their own number, so that a large group of them can be dealt out.
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("own"))
