@@ -2,7 +2,8 @@
 
 Arrivals and departures of an aircraft at an airport are two streams, joined by
 time. Spark keeps each side until nothing that could match it may still arrive,
-so what is kept does not grow with the history of the flights.
+so what is kept does not grow with the history of the flights. It compares a new
+row with all that are kept under its key, so the day is part of the key.
 """
 
 from __future__ import annotations
@@ -52,16 +53,20 @@ def missed_turnarounds(records: DataFrame, lateness: str = LATENESS) -> DataFram
     aircraft = F.upper(F.trim("TailNum"))
     flown = records.where((F.col("Cancelled") == 0) & ~aircraft.isin(*PLACEHOLDER_TAILS)).withColumn("aircraft", aircraft)
     planned = scheduled_departure()
+    arrival = planned + F.col("CRSElapsedTime")
+    day = lambda minute: F.floor(minute / 1440)
+    # The days on which a departure can be missed: mostly one, two for arrivals around midnight.
+    days = F.sequence(day(arrival), day(arrival + F.least(F.lit(60 * NEXT_HOURS), F.col("ArrDelay") + TURN_MINUTES)))
     arrivals = flown.where("ArrDelay > 0 and CRSElapsedTime is not null").select(
-        "record_id", "aircraft", F.col("Dest").alias("airport"), moment(planned + F.col("CRSElapsedTime")).alias("arrives"),
-        (planned + F.col("CRSElapsedTime") + F.col("ArrDelay") + TURN_MINUTES).alias("ready"),
+        "record_id", "aircraft", F.col("Dest").alias("airport"), moment(arrival).alias("arrives"),
+        (arrival + F.col("ArrDelay") + TURN_MINUTES).alias("ready"), F.explode(days).alias("day"),
     ).withWatermark("arrives", lateness)
     departures = flown.select(
         F.col("record_id").alias("next_record_id"), F.col("aircraft").alias("next_aircraft"), "Origin", "FlightDate", "CRSDepTime",
-        moment(planned).alias("departs"), planned.alias("minute"),
+        moment(planned).alias("departs"), planned.alias("minute"), day(planned).alias("next_day"),
     ).withWatermark("departs", lateness)
     missed = arrivals.join(departures, F.expr(
-        "aircraft = next_aircraft and airport = Origin and record_id <> next_record_id and ready > minute"
+        "aircraft = next_aircraft and airport = Origin and day = next_day and record_id <> next_record_id and ready > minute"
         f" and departs >= arrives and departs <= arrives + interval {NEXT_HOURS} hours"
     ))
     found = missed.select("record_id", "next_record_id", "aircraft", "Origin", "FlightDate", "CRSDepTime", (F.col("ready") - F.col("minute")).alias("minutes_short"), "departs")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -202,3 +203,13 @@ def test_missed_turnarounds_are_reported_once_across_a_stop(spark, scratch):
         turnarounds.stream_missed_turnarounds(stream, f"{scratch}/out", f"{scratch}/ck")
     found = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert len(expected) > 20 and len(found) == len(expected) and set(found) == expected
+
+
+def test_missed_turnarounds_compare_legs_of_the_same_days_only(spark):
+    """The day is part of the join's key, or each new leg would be compared with the aircraft's whole history at the airport."""
+    schema = "record_id long, FlightDate date, Origin string, Dest string, TailNum string, CRSDepTime int, CRSElapsedTime int, ArrDelay int, Cancelled int"
+    legs = [(1, date(2025, 3, 1), "A", "B", "N1", 2200, 90, 60, 0), (2, date(2025, 3, 2), "B", "A", "N1", 30, 90, -5, 0)]
+    missed = turnarounds.missed_turnarounds(spark.createDataFrame(legs, schema))
+    assert [(r.record_id, r.next_record_id, r.minutes_short) for r in missed.collect()] == [(1, 2, 30)]
+    plan = missed._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"Join \[aircraft#\d+, airport#\d+, day#\d+L\]", plan)
