@@ -43,31 +43,33 @@ def totals_in_day(events: DataFrame, asked: DataFrame, values: Sequence[str], re
     return rows.select("asked", *asked.columns, *totals).where("asked").drop("asked")
 
 
-def running_totals(events: DataFrame, moments: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Totals of `values` over all events of a place up to and including each of its moments.
+def running_totals(events: DataFrame, values: Sequence[str]) -> DataFrame:
+    """`events` with each of `values` as its total over all events of the place up to and including the row's minute.
 
-    Both tables have the columns place and minute; the result has one row for
-    each place and minute that either of them names. Events are added up by
-    minute before they are dealt out, and each day starts from the total of the
-    days before, so a busy place is never put in order by one task.
+    Events have the columns place and minute, neither of them missing. A row
+    that only asks for the totals brings zeros. Each day of a place starts from
+    one row with the total of the days before, so a busy place is never put in
+    order by one task.
     """
-    nothing = [F.lit(0).cast(events.schema[v].dataType).alias(v) for v in values]
-    sums = lambda rows, *keys: rows.groupBy("place", *keys).agg(*(F.sum(v).alias(v) for v in values))
-    minutes = sums(events.select("place", "minute", *values).unionByName(moments.select("place", "minute", *nothing)), "minute").withColumn("day", day_of("minute"))
+    events = events.withColumn("day", day_of("minute"))
     before = Window.partitionBy("place").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums(minutes, "day").select("place", "day", *(F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_before") for v in values))
+    days = events.groupBy("place", "day").agg(*(F.sum(v).alias(v) for v in values))
+    carried = days.select("place", "day", (F.col("day") * DAY).alias("minute"), *(F.sum(v).over(before).alias(v) for v in values), F.lit(True).alias("carried"))
     in_day = Window.partitionBy("place", "day").orderBy("minute")
-    return minutes.join(carried, ["place", "day"]).select("place", "minute", *((F.sum(v).over(in_day) + F.col(f"{v}_before")).alias(v) for v in values))
+    totals = [F.sum(v).over(in_day).alias(v) if v in values else v for v in events.columns if v != "day"]
+    return events.unionByName(carried, allowMissingColumns=True).select(*totals, "carried").where("carried is null").drop("carried")
 
 
-def following(legs: DataFrame, day: str, leg: str) -> DataFrame:
-    """Adds `next`, the same aircraft's next value of the struct `leg` in order.
+def following(legs: DataFrame, day: str, order: Sequence[str], value: str) -> DataFrame:
+    """Adds `next`, the `value` of the same aircraft's next leg in `order`.
 
-    `legs` has the column aircraft, and `day` must not fall as `leg` rises. A
-    day's last leg is followed by the first one of the aircraft's next day, so
-    no task orders more than one day of an aircraft.
+    `legs` has the column aircraft; `value` is never missing, and `day` must not
+    fall in `order`. Legs are linked within each day first. Then the first and
+    last legs of an aircraft's days are linked with each other, so no task
+    orders more than these or one day of an aircraft.
     """
-    by_day = Window.partitionBy("aircraft").orderBy(day)
-    days = legs.groupBy("aircraft", day).agg(F.min(leg).alias("first")).select("aircraft", day, F.lead("first").over(by_day).alias("next_day"))
-    in_day = Window.partitionBy("aircraft", day).orderBy(leg)
-    return legs.join(days, ["aircraft", day]).withColumn("next", F.coalesce(F.lead(leg).over(in_day), "next_day")).drop("next_day")
+    in_day = Window.partitionBy("aircraft", day).orderBy(*order)
+    between = F.lag(value).over(in_day).isNotNull() & F.lead(value).over(in_day).isNotNull()
+    linked = legs.select("*", F.lead(value).over(in_day).alias("next_in_day"), F.when(between, F.col(day)).alias("inner_day"))
+    across = Window.partitionBy("aircraft", "inner_day").orderBy(*order)
+    return linked.withColumn("next", F.coalesce("next_in_day", F.lead(value).over(across))).drop("next_in_day", "inner_day")

@@ -69,15 +69,18 @@ def aircraft_on_ground(flights: DataFrame) -> DataFrame:
         cleaning.latest_per_leg(flights.select(*columns))
         .where((F.col("Cancelled") != 1) & F.col("DepDelay").isNotNull() & ~aircraft.isin(*PLACEHOLDER_TAILS))
         .select("record_id", "Origin", "Dest", "ActualElapsedTime", aircraft.alias("aircraft"), (scheduled_departure() + F.col("DepDelay")).alias("minute"))
-        .withColumn("day", day_of("minute")).withColumn("leg", F.struct("minute", "record_id"))
+        .where("minute is not null").withColumn("day", day_of("minute"))
     )
-    arrives = F.greatest("minute", F.col("minute") + F.col("ActualElapsedTime"))
-    stays = following(legs, "day", "leg").select("Dest", F.when(F.col("ActualElapsedTime").isNotNull(), arrives).alias("begins"), F.col("next.minute").alias("ends"))
-    stays = stays.where("begins is not null and (ends is null or begins < ends)")
-    event = lambda minute, n: F.struct(F.col(minute).alias("minute"), F.lit(n).cast("long").alias("n_on_ground"))
-    events = stays.select(F.col("Dest").alias("place"), F.inline(F.array(event("begins", 1), event("ends", -1)))).where("minute is not null")
-    asked = legs.select("record_id", F.col("Origin").alias("place"), "minute")
-    return asked.join(running_totals(events, asked, ["n_on_ground"]), ["place", "minute"]).select("record_id", F.col("place").alias("Origin"), "n_on_ground")
+    arrives = F.when(F.col("ActualElapsedTime").isNotNull(), F.greatest("minute", F.col("minute") + F.col("ActualElapsedTime")))
+    stays = F.col("next").isNull() | (arrives < F.col("next"))
+    event = lambda place, minute, n, asks: F.struct(F.col(place).alias("place"), minute.alias("minute"), F.lit(n).cast("long").alias("n_on_ground"), asks.alias("record_id"))
+    nobody = F.lit(None).cast("long")
+    events = following(legs, "day", ["minute", "record_id"], "minute").select(F.inline(F.array(
+        event("Dest", F.when(stays, arrives), 1, nobody),
+        event("Dest", F.when(arrives < F.col("next"), F.col("next")), -1, nobody),
+        event("Origin", F.col("minute"), 0, F.col("record_id")),
+    ))).where("place is not null and minute is not null")
+    return running_totals(events, ["n_on_ground"]).where("record_id is not null").select("record_id", F.col("place").alias("Origin"), "n_on_ground")
 
 
 def feasible_connections(flights: DataFrame) -> DataFrame:

@@ -38,6 +38,37 @@ def test_aircraft_stand_from_arrival_to_departure(spark):
     assert sorted(map(tuple, airports.aircraft_on_ground(flights).collect())) == [(1, "A", 0), (2, "B", 1), (3, "B", 0), (4, "B", 0), (6, "C", 1)]
 
 
+def shuffle_keys(found):
+    """First keys of all shuffles that a finished query wrote; one that was read again counts once."""
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [part.split("#")[0] for part in plan.split("- Exchange hashpartitioning(")[1:]]
+
+
+def test_aircraft_stand_over_several_days_beside_incomplete_legs(spark):
+    flights = legs_of(
+        spark,
+        (1, "A", "B", "N1", 900, 60, 0, 0, 0), (1, "B", "A", "N1", 1100, 60, 0, 0, 0), (1, "A", "B", "N1", 1300, 60, 0, 0, 0),  # then stands at B until the 6th
+        (1, "C", "B", "N2", 900, 60, 0, 0, 0),
+        (1, "C", "B", "N2", 900, 60, 0, 0, 0),  # leaves at the same minute: only this leg leads to B
+        (2, "C", None, "N3", 900, 60, 0, 0, 0),
+        (3, None, "B", "N3", 900, 60, 0, 0, 0),  # no airport to ask for, but it arrives
+        (4, "C", "B", "N4", None, 60, 0, 0, 0),
+        (4, "C", "B", None, 900, 60, 0, 0, 0),
+        (5, "B", "C", "N5", 900, 60, 0, 0, 0),  # N1, N2 and N3 stand there
+        (6, "B", "C", "N1", 900, 60, 0, 0, 0),
+        (7, "B", "C", "N5", 900, 60, 0, 0, 0),
+    )
+    counts = {1: 0, 2: 1, 3: 0, 4: 0, 5: 0, 6: 0, 10: 3, 11: 2, 12: 2}
+    found = airports.aircraft_on_ground(flights.union(flights))
+    assert sorted((r.record_id, r.n_on_ground) for r in found.collect()) == sorted(counts.items())
+
+
+def test_aircraft_on_ground_merges_and_links_legs_once(spark):
+    keys = shuffle_keys(airports.aircraft_on_ground(legs_of(spark, (1, "A", "B", "N1", 2200, 60, 0, 10, 0), (1, "B", "C", "N1", 2345, 60, 0, 0, 0))))
+    assert (keys.count("FlightDate"), keys.count("aircraft")) == (1, 2)
+
+
 def test_connections_at_the_limits(spark):
     flights = legs_of(
         spark,
