delay_runs: find runs in two window passes instead of joining day totals to the legs

Symptom: The query shuffled about five times the size of the flights it read, and read and merged the flights twice.
Evidence: For 2,400,000 records (0.09 GB) it wrote and read 456 MB of shuffle data. Counts for each day were made from one merge of the legs and joined to a second one, and the late legs were then shuffled again to be grouped.
Fix: Legs in time now split an aircraft's day into parts. Parts are summed up where the day is put in order, and only these sums move on, to be joined up over several days.
Effect: at 1 GB of input CPU 848 -> 477 s, shuffle 4.92 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 789 -> 671 MB; at 6 GB of input CPU 3725 -> 2145 s, shuffle 30.51 -> 14.10 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.02 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 805 MB; with hot keys, at 1 GB of input CPU 920 -> 485 s, shuffle 4.58 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 755 -> 638 MB.

@@ -49,32 +49,41 @@ WHERE abs(length(t.tail) - length(u.tail)) <= 1 AND (
 def delay_runs(flights: DataFrame) -> DataFrame:
     """Unbroken runs of late arrivals of each aircraft: first_record_id, last_record_id, n_legs, total_delay, ended.
 
-    A run is named by the legs in time before it, which are counted day by day
-    and carried on, so no task orders more than one day of an aircraft. Only a
-    leg's latest delivery counts; cancelled legs and placeholder tail numbers
-    are left out. `ended` tells whether the aircraft has a leg after the run.
+    Only a leg's latest delivery counts; cancelled legs and placeholder tail
+    numbers are left out. `ended` tells whether the aircraft has a leg after the run.
+
+    Each leg in time starts a new part of its aircraft's day, and late legs
+    belong to the part they fall in. Only the first and last parts of days can
+    belong to runs over several days, so no task orders more than these or one
+    day of an aircraft.
     """
     columns = [*LEG_KEY, "record_id", "loaded_at", "TailNum", "Cancelled", "CRSDepTime", "ArrDelay"]
     aircraft = F.upper(F.trim("TailNum"))
+    late = F.coalesce(F.col("ArrDelay") > 0, F.lit(False))
+    in_day = Window.partitionBy("aircraft", "FlightDate").orderBy("CRSDepTime", "record_id")
     legs = (
         cleaning.latest_per_leg(flights.select(*columns))
-        .where((F.col("Cancelled") != 1) & ~aircraft.isin(*PLACEHOLDER_TAILS))
-        .select(aircraft.alias("aircraft"), "FlightDate", "ArrDelay", F.struct("FlightDate", "CRSDepTime", "record_id").alias("leg"))
-        .withColumn("in_time", (~F.coalesce(F.col("ArrDelay") > 0, F.lit(False))).cast("long"))
-    )
-    by_day = Window.partitionBy("aircraft").orderBy("FlightDate")
-    days = legs.groupBy("aircraft", "FlightDate").agg(F.sum("in_time").alias("day_in_time"), F.max("leg").alias("day_last"))
-    days = days.select(
-        "aircraft", "FlightDate", (F.sum("day_in_time").over(by_day) - F.col("day_in_time")).alias("before"), F.max("day_last").over(Window.partitionBy("aircraft")).alias("last")
-    )
-    in_day = Window.partitionBy("aircraft", "FlightDate").orderBy("leg")
-    runs = legs.join(days, ["aircraft", "FlightDate"]).withColumn("run", F.col("before") + F.sum("in_time").over(in_day)).where("in_time = 0")
-    found = runs.groupBy("aircraft", "run").agg(
-        F.min("leg").alias("first"), F.max("leg").alias("end"), F.count("*").alias("n_legs"), F.sum("ArrDelay").alias("total_delay"), F.max("last").alias("last")
+        .where((F.col("Cancelled") != 1) & ~aircraft.isin(*PLACEHOLDER_TAILS) & F.col("FlightDate").isNotNull())
+        .select(aircraft.alias("aircraft"), "FlightDate", "CRSDepTime", "record_id", "ArrDelay")
+        .select(
+            "*", F.count_if(~late).over(in_day).alias("part"), F.when(late, F.row_number().over(in_day)).alias("late_at"),
+            F.count_if(~late).over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last_part"),
+        )
     )
-    return found.select(
-        F.col("first.record_id").alias("first_record_id"), F.col("end.record_id").alias("last_record_id"), "n_legs", "total_delay", (F.col("end") != F.col("last")).alias("ended")
+    parts = legs.groupBy("aircraft", "FlightDate", "part", "last_part").agg(
+        F.min_by("record_id", "late_at").alias("first"), F.max_by("record_id", "late_at").alias("end"), F.count("late_at").alias("n"), F.sum(F.when(late, F.col("ArrDelay"))).alias("delay")
     )
+    inner = (F.col("part") > 0) & (F.col("part") < F.col("last_part"))
+    parts = parts.where(~inner | (F.col("n") > 0)).select("aircraft", F.when(inner, F.col("FlightDate")).alias("inner_day"), "FlightDate", "part", "first", "end", "n", "delay")
+
+    across = Window.partitionBy("aircraft", "inner_day").orderBy("FlightDate", "part")
+    goes_on = F.col("inner_day").isNotNull() | F.lead("part").over(across).isNotNull()
+    runs = parts.select("*", F.count_if(F.col("part") > 0).over(across).alias("run"), goes_on.alias("goes_on"))
+    late_on = F.when(F.col("n") > 0, F.col("FlightDate"))
+    return runs.groupBy("aircraft", "inner_day", "run").agg(
+        F.min_by("first", late_on).alias("first_record_id"), F.max_by("end", late_on).alias("last_record_id"),
+        F.sum("n").alias("n_legs"), F.sum("delay").alias("total_delay"), F.every("goes_on").alias("ended"),
+    ).where("n_legs > 0").select("first_record_id", "last_record_id", "n_legs", "total_delay", "ended")
 
 
 def tail_number() -> Column:

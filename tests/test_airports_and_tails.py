@@ -141,6 +141,23 @@ def test_runs_cross_days_and_end_with_a_leg_in_time(spark):
     assert sorted(map(tuple, tails.delay_runs(flights).collect())) == [(1, 3, 3, 13, True), (5, 5, 1, 2, False)]
 
 
+def test_runs_join_late_days_and_skip_incomplete_legs(spark):
+    flights = legs_of(
+        spark,
+        (1, "A", "B", "N1", 900, 60, 0, 0, 0), (1, "B", "A", "N1", 1100, 60, 0, 1, 0), (1, "A", "B", "N1", 1300, 60, 0, 0, 0), (1, "B", "A", "N1", 1500, 60, 0, 2, 0),
+        (2, "A", "B", "N1", 900, 60, 0, 3, 0), (2, "B", "A", "N1", 1100, 60, 0, 4, 0),  # late all day
+        (4, "A", "B", "N1", None, 60, 0, 5, 0),  # without a time it comes first
+        (4, "B", "A", "N1", 0, 60, 0, -5, 0), (4, "A", "B", "N1", 5, 60, 0, None, 0),
+        (5, "A", "B", "N1", 900, 60, 0, 6, 0), (5, "A", "B", None, 900, 60, 0, 7, 0), (6, "B", "A", "N1", 900, 60, 0, 8, 0),
+    )
+    assert sorted(map(tuple, tails.delay_runs(flights.union(flights)).collect())) == [(2, 2, 1, 1, True), (4, 7, 4, 14, True), (10, 12, 2, 14, False)]
+
+
+def test_runs_merge_legs_once_and_never_join_them(spark):
+    keys = shuffle_keys(tails.delay_runs(legs_of(spark, (1, "A", "B", "N1", 2200, 60, 0, 10, 0), (1, "B", "C", "N1", 2345, 60, 0, 0, 0))))
+    assert sorted(keys) == ["FlightDate", "aircraft", "aircraft"]
+
+
 def test_similar_tails_by_every_kind_of_edit(spark):
     often = [(1, "A", "B", "N77É", 900, 60, 0, 0, 0)] * 20
     once = [(1, "A", "B", tail, 900, 60, 0, 0, 0) for tail in ("n7É", "N77ÉX", "M77É", "N77", " n77É", "N7É7", "", None, "N777")]
