feasible_connections: merge legs once and ask with fewer rows

Symptom: The query spilled to disk where departures and arrivals of an airport's day are put in order, and merged the flights twice.
Evidence: For 24,000,000 records on six cores with a heap of 3.5 GB it spilled 946 MB to disk (7,080 MB in memory), with up to 478 MB held in a task. Each leg brought three rows that ask for totals, and a null filter on one side only kept Spark from sharing the merge.
Fix: One row of a leg now asks for both ends of its time to change; only late legs whose passengers can still catch a flight bring a second one. Legs without a departure time are left out before the legs are used twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 859 s, shuffle 4.39 -> 2.47 GB, spill 0.29 -> 0.17 GB, read 1.04 -> 0.52 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 1342 -> 1476 MB; at 6 GB of input CPU 5035 -> 3665 s, shuffle 26.74 -> 15.06 GB, spill 0.66 -> 0.19 GB, read 6.23 -> 3.11 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1376 -> 1409 MB; with hot keys, at 1 GB of input CPU 875 -> 684 s, shuffle 4.07 -> 2.28 GB, spill 0.29 -> 0.16 GB, read 1.04 -> 0.52 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1342 -> 1409 MB.

@@ -5,7 +5,7 @@ Minutes count from 1970-01-01 00:00, all clock times in one time zone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,23 +23,30 @@ def day_of(minute: Column | str) -> Column:
     return F.floor(F.col(minute) / DAY if isinstance(minute, str) else minute / DAY)
 
 
-def totals_in_day(events: DataFrame, asked: DataFrame, values: Sequence[str], reach: int = 0, apart: str | None = None) -> DataFrame:
+def totals_in_day(
+    events: DataFrame, asked: DataFrame, values: Sequence[str], reach: int = 0, apart: str | None = None, ahead: Mapping[str, int] | None = None
+) -> DataFrame:
     """Adds to each row of `asked` the totals of `values` over the events of its place up to and including its minute.
 
     Totals count from the start of the row's day, so those of one place and day
-    can be subtracted from each other. A row's minute may lie up to `reach`
-    minutes after its day. Events that are equal to the row in the column
-    `apart` are left out. Events have the columns place and minute; `asked` has
-    day as well.
+    can be subtracted from each other. A row may ask for up to `reach` minutes
+    after its day. Events that are equal to the row in the column `apart` are
+    left out. Events have the columns place and minute; `asked` has day as well.
+
+    With `ahead`, one row asks for several moments: for each of its names there
+    are totals that end in this name and count so many minutes further.
 
     All rows of a place and day meet once. What is grouped by these and more
     columns afterwards is not shuffled again.
     """
     days = F.sequence(day_of(F.col("minute") - reach), day_of("minute"))
     rows = events.withColumn("day", F.explode(days)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    up_to = lambda *keys: Window.partitionBy("place", "day", *keys).orderBy("minute")
-    total = lambda v, *keys: F.coalesce(F.sum(v).over(up_to(*keys)), F.lit(0))
-    totals = [(total(v) - total(v, apart) if apart else total(v)).alias(v) for v in values]
+    up_to = lambda further, *keys: Window.partitionBy("place", "day", *keys).orderBy("minute").rangeBetween(Window.unboundedPreceding, further)
+    total = lambda v, further, *keys: F.coalesce(F.sum(v).over(up_to(further, *keys)), F.lit(0))
+    totals = [
+        (total(v, further) - total(v, further, apart) if apart else total(v, further)).alias(v + name)
+        for v in values for name, further in (ahead or {"": 0}).items()
+    ]
     return rows.select("asked", *asked.columns, *totals).where("asked").drop("asked")
 
 

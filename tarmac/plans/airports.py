@@ -94,24 +94,27 @@ def feasible_connections(flights: DataFrame) -> DataFrame:
     those of flights back apart; a leg's count is the difference of two totals.
     """
     columns = [*LEG_KEY, "record_id", "loaded_at", "Cancelled", "CRSDepTime", "CRSElapsedTime", "ArrDelay", "Dest"]
-    legs = cleaning.latest_per_leg(flights.select(*columns)).withColumn("minute", scheduled_departure())
+    # Without the filter here, Spark would add it to one use of the legs only and merge them twice.
+    legs = cleaning.latest_per_leg(flights.select(*columns)).withColumn("minute", scheduled_departure()).where("minute is not null")
     departures = legs.select(
         F.col("Origin").alias("place"), F.col("Dest").alias("other"), "minute", F.lit(1).cast("long").alias("planned"), (F.col("Cancelled") == 0).cast("long").alias("flown")
     )
 
     arrival = F.col("minute") + F.col("CRSElapsedTime")
-    last, first = arrival + MAX_CHANGE, arrival + MIN_CHANGE
-    caught = F.when((F.col("Cancelled") == 0) & F.col("ArrDelay").isNotNull(), F.greatest(first, first + F.col("ArrDelay")))
-    ask = lambda minute, planned, flown: F.struct(minute.alias("minute"), planned.cast("long").alias("of_planned"), flown.cast("long").alias("of_flown"))
-    any_caught = F.coalesce(caught <= last, F.lit(False)).cast("long")
-    asks = F.array(ask(last, F.lit(1), any_caught), ask(first - 1, F.lit(-1), F.lit(0)), ask(F.coalesce(caught, first) - 1, F.lit(0), -any_caught))
-    asked = legs.where("CRSElapsedTime > 0 and minute is not null").select(
-        "record_id", F.col("Dest").alias("place"), F.col("Origin").alias("other"), day_of(first - 1).alias("day"), F.inline(asks)
+    late = F.when((F.col("Cancelled") == 0) & F.col("ArrDelay").isNotNull(), F.greatest("ArrDelay", F.lit(0)))
+    late = F.when(late <= MAX_CHANGE - MIN_CHANGE, late)
+    ask = lambda minute, late: F.struct(minute.alias("minute"), late.alias("late"))
+    # A leg asks at its scheduled arrival. If it is late, a second row with the negative delay asks at the actual one.
+    asks = F.array_compact(F.array(ask(arrival, late), F.when(late > 0, ask(arrival + late, -late))))
+    asked = legs.where("CRSElapsedTime > 0").select(
+        "record_id", F.col("Dest").alias("place"), F.col("Origin").alias("other"), day_of(arrival + MIN_CHANGE - 1).alias("day"), F.inline(asks)
     )
-    totals = totals_in_day(departures, asked, ["planned", "flown"], reach=MAX_CHANGE - MIN_CHANGE + 1, apart="other")
-    return totals.groupBy("place", "day", "record_id").agg(
-        F.sum(F.col("of_planned") * F.col("planned")).alias("n_trips"), F.sum(F.col("of_flown") * F.col("flown")).alias("n_kept")
-    ).select("record_id", "n_trips", "n_kept")
+    totals = totals_in_day(
+        departures, asked, ["planned", "flown"], reach=MAX_CHANGE - MIN_CHANGE + 1, apart="other", ahead={"_too_soon": MIN_CHANGE - 1, "_in_time": MAX_CHANGE}
+    )
+    trips = F.when(F.col("late") < 0, 0).otherwise(F.col("planned_in_time") - F.col("planned_too_soon"))
+    kept = F.when(F.col("late") >= 0, F.col("flown_in_time")).otherwise(0) - F.when(F.col("late") <= 0, F.col("flown_too_soon")).otherwise(0)
+    return totals.groupBy("place", "day", "record_id").agg(F.sum(trips).alias("n_trips"), F.sum(kept).alias("n_kept")).select("record_id", "n_trips", "n_kept")
 
 
 def delays_before_departure(flights: DataFrame) -> DataFrame:

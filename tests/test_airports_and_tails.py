@@ -86,6 +86,26 @@ def test_connections_at_the_limits(spark):
     assert (found[1], found[8]) == ((4, 2), (4, 0)) and 9 not in found
 
 
+def test_connections_of_late_and_incomplete_legs_over_midnight(spark):
+    flights = legs_of(
+        spark,
+        *((1, "A", "B", "N1", 2200, 60, 0, late, 0) for late in (-20, 0, 1, 195, 196, None)),  # records 1 to 6 arrive at 23:00
+        (1, "A", "B", "N1", 2200, 60, 0, 0, 1),
+        (1, "A", "B", "N1", None, 60, 0, 0, 0),
+        (1, "A", None, "N1", 2200, 60, 0, 0, 0),
+        (1, "B", "C", "N2", 2345, 60, 0, 0, 0), (2, "B", "C", "N2", 300, 60, 0, 0, 0),  # after 45 and 240 minutes
+        (2, "B", None, "N2", 100, 60, 0, 0, 0), (2, "B", "C", "N2", None, 60, 0, 0, 0),
+    )
+    found = {r.record_id: (r.n_trips, r.n_kept) for r in airports.feasible_connections(flights.union(flights)).collect()}
+    assert {k: v for k, v in found.items() if k < 8} == {1: (3, 3), 2: (3, 3), 3: (3, 2), 4: (3, 1), 5: (3, 0), 6: (3, 0), 7: (3, 0)}
+    assert 8 not in found and found[9] == (0, 0)
+
+
+def test_connections_merge_legs_once(spark):
+    found = airports.feasible_connections(legs_of(spark, (1, "A", "B", "N1", 2200, 60, 0, 0, 0), (1, "B", "C", "N2", 2345, 60, 0, 0, 0)))
+    assert shuffle_keys(found).count("FlightDate") == 1
+
+
 @pytest.mark.parametrize("counted", [airports.feasible_connections, airports.delays_before_departure])
 def test_legs_are_shuffled_once_to_be_merged_and_once_to_be_counted(spark, counted):
     found = counted(legs_of(spark, (1, "A", "B", "N1", 2200, 60, 0, 10, 0), (1, "B", "C", "N2", 2345, 60, 0, 0, 0)))
